@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from .plans import quality
 from .warehouse import Warehouse
 
 
@@ -50,3 +51,97 @@ def dim_products(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def fact_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     return Warehouse(spark, source_dir).fact
+
+
+# -- data quality ----------------------------------------------------------
+
+def key_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = Warehouse(spark, source_dir)
+    return quality.key_profile(wh.bronze, wh.silver)
+
+
+def duplicate_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = Warehouse(spark, source_dir)
+    return quality.duplicate_key_groups(wh.bronze, wh.silver)
+
+
+def distinct_values(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = Warehouse(spark, source_dir)
+    return quality.coded_domains(wh.bronze, wh.silver)
+
+
+def preview_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.preview_rows(Warehouse(spark, source_dir).bronze["crm_cust_info"])
+
+
+def null_key_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.null_key_rows(Warehouse(spark, source_dir).bronze["crm_cust_info"])
+
+
+def whitespace_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = Warehouse(spark, source_dir)
+    return quality.whitespace_rows(wh.bronze, wh.silver)
+
+
+def bad_cost_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = Warehouse(spark, source_dir)
+    return quality.bad_cost_rows(wh.bronze, wh.silver)
+
+
+def invalid_validity_ranges(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.invalid_validity_ranges(Warehouse(spark, source_dir).silver)
+
+
+def bad_due_dates(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.bad_due_dates(Warehouse(spark, source_dir).bronze)
+
+
+def date_order_violations(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = Warehouse(spark, source_dir)
+    return quality.date_order_violations(wh.bronze, wh.silver)
+
+
+def sales_inconsistencies(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = Warehouse(spark, source_dir)
+    return quality.sales_inconsistencies(wh.bronze, wh.silver)
+
+
+def birthdate_out_of_range(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = Warehouse(spark, source_dir)
+    return quality.birthdate_out_of_range_rows(wh.bronze, wh.as_of)
+
+
+def unmatched_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = Warehouse(spark, source_dir)
+    return quality.unmatched_sales(wh.silver, wh.gold)
+
+
+def orphan_erp_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.orphan_erp_customers(Warehouse(spark, source_dir).silver)
+
+
+def unknown_category_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = Warehouse(spark, source_dir)
+    return quality.unknown_category_products(wh.silver, wh.bronze)
+
+
+def join_fanout_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = Warehouse(spark, source_dir)
+    return quality.join_fanout_keys(wh.silver, wh.bronze)
+
+
+def repeated_sales_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.repeated_sales_lines(Warehouse(spark, source_dir).bronze)
+
+
+def column_null_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.column_null_profile(Warehouse(spark, source_dir).bronze)
+
+
+def gender_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.gender_conflicts(Warehouse(spark, source_dir).silver)
+
+
+def quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = Warehouse(spark, source_dir)
+    return quality.quality_report(wh.bronze, wh.silver, wh.as_of)

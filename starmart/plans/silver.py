@@ -200,3 +200,12 @@ FROM erp_loc_a101
 SILVER_CATEGORIES_SQL = """
 SELECT id, cat, subcat, maintenance, TIMESTAMP '2025-01-01 00:00:00' AS dwh_create_date FROM erp_px_cat_g1v2
 """
+
+
+def silver_sql(select: str) -> str:
+    """A DuckDB query over the bronze tables with the six silver tables as CTEs
+    ``sc`` (customers), ``sp`` (products), ``ss`` (sales), ``sd`` (demographics),
+    ``sl`` (locations) and ``sk`` (categories)."""
+    return (f"WITH sc AS ({SILVER_CUSTOMERS_SQL}), sp AS ({SILVER_PRODUCTS_SQL}), ss AS ({SILVER_SALES_SQL}), "
+            f"sd AS ({SILVER_DEMOGRAPHICS_SQL}), sl AS ({SILVER_LOCATIONS_SQL}), sk AS ({SILVER_CATEGORIES_SQL})\n"
+            f"{select}")
