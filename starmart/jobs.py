@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .plans import quality
+from .plans import quality, reports
 from .warehouse import Warehouse
 
 
@@ -145,3 +145,124 @@ def gender_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
 def quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
     wh = Warehouse(spark, source_dir)
     return quality.quality_report(wh.bronze, wh.silver, wh.as_of)
+
+
+# -- reports over the star --------------------------------------------------
+
+def sales_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.sales_by_month(Warehouse(spark, source_dir).fact)
+
+
+def sales_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.sales_by_year(Warehouse(spark, source_dir).fact)
+
+
+def running_total_sales_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.running_total_sales_by_month(Warehouse(spark, source_dir).fact)
+
+
+def moving_average_price_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.moving_average_price_by_month(Warehouse(spark, source_dir).fact)
+
+
+def new_customers_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.new_customers_by_month(Warehouse(spark, source_dir).fact)
+
+
+def customer_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.customer_cohort_retention(Warehouse(spark, source_dir).fact)
+
+
+def shipping_lead_times(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.shipping_lead_times(Warehouse(spark, source_dir).silver["crm_sales_details"])
+
+
+def sales_by_country(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = Warehouse(spark, source_dir)
+    return reports.sales_by_country(wh.fact, wh.dim_customers)
+
+
+def sales_by_gender_and_marital_status(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = Warehouse(spark, source_dir)
+    return reports.sales_by_gender_and_marital_status(wh.fact, wh.dim_customers)
+
+
+def customers_by_country(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.customers_by_country(Warehouse(spark, source_dir).dim_customers)
+
+
+def customer_age_bands(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = Warehouse(spark, source_dir)
+    return reports.customer_age_bands(wh.fact, wh.dim_customers, wh.as_of)
+
+
+def order_count_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.order_count_distribution(Warehouse(spark, source_dir).fact)
+
+
+def top_customers_by_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = Warehouse(spark, source_dir)
+    return reports.top_customers_by_revenue(wh.fact, wh.dim_customers)
+
+
+def customer_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = Warehouse(spark, source_dir)
+    return reports.customer_report(wh.fact, wh.dim_customers)
+
+
+def top_products_by_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = Warehouse(spark, source_dir)
+    return reports.top_products_by_revenue(wh.fact, wh.dim_products)
+
+
+def bottom_products_by_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = Warehouse(spark, source_dir)
+    return reports.bottom_products_by_revenue(wh.fact, wh.dim_products)
+
+
+def top_products_per_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = Warehouse(spark, source_dir)
+    return reports.top_products_per_category(wh.fact, wh.dim_products)
+
+
+def sales_by_product_line(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = Warehouse(spark, source_dir)
+    return reports.sales_by_product_line(wh.fact, wh.dim_products)
+
+
+def category_margin(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = Warehouse(spark, source_dir)
+    return reports.category_margin(wh.fact, wh.dim_products)
+
+
+def category_share_of_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = Warehouse(spark, source_dir)
+    return reports.category_share_of_sales(wh.fact, wh.dim_products)
+
+
+def sales_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = Warehouse(spark, source_dir)
+    return reports.sales_by_category(wh.fact, wh.dim_products)
+
+
+def product_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = Warehouse(spark, source_dir)
+    return reports.product_report(wh.fact, wh.dim_products)
+
+
+def product_yearly_performance(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = Warehouse(spark, source_dir)
+    return reports.product_yearly_performance(wh.fact, wh.dim_products)
+
+
+def order_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.order_totals(Warehouse(spark, source_dir).silver["crm_sales_details"])
+
+
+def product_cost_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.product_cost_changes(Warehouse(spark, source_dir).bronze["crm_prd_info"])
+
+
+def fact_sales_as_of_version(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = Warehouse(spark, source_dir)
+    return reports.fact_sales_as_of_version(wh.silver["crm_sales_details"], wh.silver["crm_prd_info"])
