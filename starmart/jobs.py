@@ -9,7 +9,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .plans import quality, reports
+import uuid
+
+from . import __version__
+from .plans import ingest, pipeline, quality, reports
+from .sources import SnapshotStore, read_table, warehouse_dir
 from .warehouse import Warehouse
 
 
@@ -266,3 +270,44 @@ def product_cost_changes(spark: SparkSession, source_dir: str) -> DataFrame:
 def fact_sales_as_of_version(spark: SparkSession, source_dir: str) -> DataFrame:
     wh = Warehouse(spark, source_dir)
     return reports.fact_sales_as_of_version(wh.silver["crm_sales_details"], wh.silver["crm_prd_info"])
+
+
+# -- ingestion and loads ----------------------------------------------------
+
+def _store(spark: SparkSession, source_dir: str) -> SnapshotStore:
+    return SnapshotStore(spark, warehouse_dir(spark, source_dir))
+
+
+def csv_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
+    return ingest.csv_rejects(read_table(spark, source_dir, "extract_lines"))
+
+
+def rejects_by_reason(spark: SparkSession, source_dir: str) -> DataFrame:
+    return ingest.rejects_by_reason(read_table(spark, source_dir, "extract_lines"))
+
+
+def load_bronze(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Loads the delivery into a fresh set of bronze snapshots and reports the counts."""
+    lines = read_table(spark, source_dir, "extract_lines")
+    return pipeline.load_bronze(lines, _store(spark, source_dir), uuid.uuid4().hex[:16])
+
+
+def load_silver(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Refreshes silver from the source tables taken as the bronze layer."""
+    wh = Warehouse(spark, source_dir)
+    return pipeline.load_silver(wh.bronze, _store(spark, source_dir), uuid.uuid4().hex[:16], wh.as_of)
+
+
+def build_gold(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Builds and publishes the star from the silver layer of the source tables."""
+    wh = Warehouse(spark, source_dir)
+    return pipeline.build_gold(wh.silver, _store(spark, source_dir), uuid.uuid4().hex[:16])
+
+
+def warehouse_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Delivery to bronze, silver, gold and quality report; a rerun over the same
+    delivery and date resumes the same run."""
+    wh = Warehouse(spark, source_dir)
+    run_id = pipeline.run_id_for(source_dir, wh.as_of, __version__)
+    lines = read_table(spark, source_dir, "extract_lines")
+    return pipeline.warehouse_refresh(lines, _store(spark, source_dir), run_id, wh.as_of)

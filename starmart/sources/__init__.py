@@ -1,6 +1,7 @@
 """Sources and sinks: stored tables, CSV ingestion with quarantine, layer snapshots."""
 
 from .session import ensure_checkpoint_dir, shared_dir, warehouse_dir
+from .snapshots import LoadError, SnapshotStore
 from .tables import read_bronze, read_table, table_path
 
-__all__ = ["ensure_checkpoint_dir", "read_bronze", "read_table", "shared_dir", "table_path", "warehouse_dir"]
+__all__ = ["LoadError", "SnapshotStore", "ensure_checkpoint_dir", "read_bronze", "read_table", "shared_dir", "table_path", "warehouse_dir"]
