@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 import uuid
 
 from . import __version__
-from .plans import ingest, pipeline, quality, reports
+from .plans import ingest, merges, pipeline, quality, reports, silver
 from .sources import SnapshotStore, read_table, warehouse_dir
 from .warehouse import Warehouse
 
@@ -311,3 +311,63 @@ def warehouse_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     run_id = pipeline.run_id_for(source_dir, wh.as_of, __version__)
     lines = read_table(spark, source_dir, "extract_lines")
     return pipeline.warehouse_refresh(lines, _store(spark, source_dir), run_id, wh.as_of)
+
+
+# -- applying a delivery to stored tables -----------------------------------
+
+def _delivered(spark: SparkSession, source_dir: str, table: str, *keep: str) -> DataFrame:
+    from .sources.csv_lines import accepted_rows, parse_lines
+    return accepted_rows(parse_lines(read_table(spark, source_dir, "extract_lines")), table, *keep)
+
+
+def customer_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Merges the delivered customer records into the customer table and stores the result.
+
+    The stored table keeps the winning raw records; the cleaned table is derived
+    from them, so applying the same delivery again changes nothing."""
+    wh = Warehouse(spark, source_dir)
+    store = _store(spark, source_dir)
+    run = uuid.uuid4().hex[:16]
+    delivered = _delivered(spark, source_dir, "crm_cust_info")
+    merged = merges.merged_customer_records(wh.bronze["crm_cust_info"], delivered)
+    raw = spark.read.parquet(store.write(merged, "merged", "crm_cust_info", run))
+    cleaned = silver.clean_customers(raw, wh.as_of)
+    return spark.read.parquet(store.write(cleaned, "silver", "crm_cust_info", run))
+
+
+def product_version_merge(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Applies the delivered product versions by version id and stores the cleaned table."""
+    wh = Warehouse(spark, source_dir)
+    store = _store(spark, source_dir)
+    run = uuid.uuid4().hex[:16]
+    delivered = _delivered(spark, source_dir, "crm_prd_info")
+    merged = merges.merged_product_versions(wh.bronze["crm_prd_info"], delivered)
+    raw = spark.read.parquet(store.write(merged, "merged", "crm_prd_info", run))
+    return spark.read.parquet(store.write(silver.silver_products(raw, wh.as_of), "silver", "crm_prd_info", run))
+
+
+def sales_incremental_append(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Appends the delivered sales lines, cleaned, to a stored silver sales table.
+
+    The table starts as the cleaned bulk extract; each append adds only lines
+    whose file and line number it does not hold yet, as new files, so earlier
+    rows are never rewritten and a repeated delivery adds nothing."""
+    wh = Warehouse(spark, source_dir)
+    path = f"{warehouse_dir(spark, source_dir)}/appended/crm_sales_details"
+    stored = _read_or_none(spark, path)
+    if stored is None:
+        merges.cleaned_sales_with_source(wh.bronze["crm_sales_details"], wh.as_of) \
+            .write.mode("append").parquet(path)
+        stored = spark.read.parquet(path)
+    delivered = _delivered(spark, source_dir, "crm_sales_details", "file_name", "line_no")
+    fresh = merges.new_sales_lines(delivered, stored)
+    merges.cleaned_sales_with_source(fresh, wh.as_of).write.mode("append").parquet(path)
+    return merges.sales_without_source(spark.read.parquet(path))
+
+
+def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+    from pyspark.sql.utils import AnalysisException
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        return None

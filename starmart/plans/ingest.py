@@ -75,7 +75,7 @@ def _classified_sql() -> str:
                        f"WHEN {bad} THEN 'bad_value' WHEN {long} THEN 'too_long' END")
     return f"""
 classified AS (
-  SELECT file_name, line_no, received_at, table_name, CASE {' '.join(reasons)} END AS reason FROM (
+  SELECT file_name, line_no, received_at, table_name, f, CASE {' '.join(reasons)} END AS reason FROM (
     SELECT file_name, line_no, received_at, CASE split_part(file_name, '/', 2) {tables} END AS table_name,
       string_split(regexp_replace(line, '\\r$', ''), ',') AS f
     FROM extract_lines WHERE line_no <> 1) l
@@ -98,3 +98,25 @@ SELECT t.table_name, CAST(count(c.table_name) FILTER (WHERE c.reason IS NULL) AS
 FROM (VALUES {', '.join(f"('{t}')" for t in BRONZE)}) t(table_name)
 LEFT JOIN classified c ON c.table_name = t.table_name GROUP BY 1
 """
+
+
+def accepted_sql(table: str, *keep: str) -> str:
+    """DuckDB select of the typed rows of ``table`` accepted from the ``classified`` CTE."""
+    cols = list(keep)
+    for i, f in enumerate(BRONZE[table].fields, start=1):
+        v = f"nullif(f[{i}], '')"
+        if isinstance(f.dataType, T.IntegerType):
+            cols.append(f"TRY_CAST(trim({v}, ' ') AS INTEGER) AS {f.name}")
+        elif isinstance(f.dataType, T.LongType):
+            cols.append(f"TRY_CAST(trim({v}, ' ') AS BIGINT) AS {f.name}")
+        elif isinstance(f.dataType, T.DateType):
+            cols.append(f"CAST({v} AS DATE) AS {f.name}")
+        elif isinstance(f.dataType, T.TimestampNTZType):
+            cols.append(f"CAST({v} AS TIMESTAMP) AS {f.name}")
+        else:
+            cols.append(f"{v} AS {f.name}")
+    return f"SELECT {', '.join(cols)} FROM classified WHERE table_name = '{table}' AND reason IS NULL"
+
+
+def classified_cte() -> str:
+    return _classified_sql()

@@ -149,3 +149,19 @@ def _counts_sql() -> tuple[str, str]:
 
 
 LOAD_SILVER_SQL, BUILD_GOLD_SQL = _counts_sql()
+
+
+def _refresh_sql() -> str:
+    from .gold import star_sql
+    from .ingest import accepted_sql, classified_cte
+    bronze = ", ".join(f"{t} AS ({accepted_sql(t)})" for t in BRONZE_TABLES)
+    silver_ctes = {"crm_cust_info": "sc", "crm_prd_info": "sp", "crm_sales_details": "ss", "erp_cust_az12": "sd",
+                   "erp_loc_a101": "sl", "erp_px_cat_g1v2": "sk"}
+    select = "\nUNION ALL ".join(
+        [f"SELECT 'bronze' AS layer, '{t}' AS table_name, (SELECT count(*) FROM {t}) AS rows" for t in BRONZE_TABLES]
+        + [f"SELECT 'silver', '{t}', (SELECT count(*) FROM {c})" for t, c in silver_ctes.items()]
+        + [f"SELECT 'gold', '{t}', (SELECT count(*) FROM {t})" for t in GOLD_TABLES])
+    return f"WITH {classified_cte()}, {bronze}, " + star_sql(select).removeprefix("WITH ")
+
+
+WAREHOUSE_REFRESH_SQL = _refresh_sql()
