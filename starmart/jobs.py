@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 import uuid
 
 from . import __version__
+from . import streaming
 from .plans import ingest, merges, pipeline, quality, reports, silver
 from .sources import SnapshotStore, read_table, warehouse_dir
 from .warehouse import Warehouse
@@ -371,3 +372,43 @@ def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
         return spark.read.parquet(path)
     except AnalysisException:
         return None
+
+
+# -- streaming ---------------------------------------------------------------
+
+def _stream_dirs(spark: SparkSession, source_dir: str, name: str) -> tuple[str, str]:
+    base = f"{warehouse_dir(spark, source_dir)}/streams/{name}"
+    return f"{base}/output", f"{base}/checkpoint"
+
+
+def _source_stream(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
+    from .sources import table_path
+    return streaming.stream_table(spark, table_path(source_dir, table), read_table(spark, source_dir, table).schema)
+
+
+def stream_silver_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Runs the cleaning stream over every order line available and returns the silver rows."""
+    sink, checkpoint = _stream_dirs(spark, source_dir, "silver_sales")
+    streaming.silver_sales_stream(_source_stream(spark, source_dir, "crm_sales_details"), sink,
+                                  checkpoint).awaitTermination()
+    return spark.read.parquet(sink).drop("dwh_create_date")
+
+
+def stream_daily_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    sink, checkpoint = _stream_dirs(spark, source_dir, "daily_sales")
+    streaming.daily_sales(_source_stream(spark, source_dir, "crm_sales_details"), sink, checkpoint).awaitTermination()
+    return streaming.latest_per_key(spark, sink, ["order_date"])
+
+
+def stream_arrival_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    sink, checkpoint = _stream_dirs(spark, source_dir, "arrival_counts")
+    streaming.arrival_counts(_source_stream(spark, source_dir, "extract_lines"), sink, checkpoint).awaitTermination()
+    return streaming.latest_per_key(spark, sink, ["source_file", "window_start"])
+
+
+def stream_extract_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
+    base, checkpoint = _stream_dirs(spark, source_dir, "extract_ingest")
+    accepted, rejected = f"{base}/accepted", f"{base}/rejected"
+    streaming.extract_ingest(_source_stream(spark, source_dir, "extract_lines"), accepted, rejected,
+                             checkpoint).awaitTermination()
+    return spark.read.parquet(accepted).drop(streaming.sales.BATCH_COLUMN)
