@@ -13,7 +13,7 @@ import uuid
 
 from . import __version__
 from . import streaming
-from .plans import ingest, merges, pipeline, quality, reports, silver
+from .plans import analytics, ingest, merges, pipeline, quality, reports, silver
 from .sources import SnapshotStore, read_table, warehouse_dir
 from .warehouse import Warehouse
 
@@ -412,3 +412,37 @@ def stream_extract_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
     streaming.extract_ingest(_source_stream(spark, source_dir, "extract_lines"), accepted, rejected,
                              checkpoint).awaitTermination()
     return spark.read.parquet(accepted).drop(streaming.sales.BATCH_COLUMN)
+
+
+# -- exploratory analytics ----------------------------------------------------
+
+def approx_distinct_customers_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.approx_distinct_customers_by_month(Warehouse(spark, source_dir).fact)
+
+
+def approx_sales_quantiles_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = Warehouse(spark, source_dir)
+    return analytics.approx_sales_quantiles_by_category(wh.fact, wh.dim_products)
+
+
+def heavy_hitter_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.heavy_hitter_products(Warehouse(spark, source_dir).silver["crm_sales_details"])
+
+
+def stratified_sales_sample(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = Warehouse(spark, source_dir)
+    return analytics.stratified_sales_sample(wh.fact, wh.dim_products)
+
+
+def frequent_product_sets(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.frequent_product_sets(Warehouse(spark, source_dir).silver["crm_sales_details"])
+
+
+def customer_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = Warehouse(spark, source_dir)
+    return analytics.customer_clusters(wh.fact, wh.as_of)
+
+
+def monthly_sales_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = Warehouse(spark, source_dir)
+    return analytics.monthly_sales_forecast(wh.fact, wh.dim_products)
