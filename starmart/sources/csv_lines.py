@@ -66,7 +66,7 @@ def split_fields(line: Column) -> Column:
 
 
 def _field(fields: Column, i: int) -> Column:
-    raw = F.element_at(fields, i + 1)
+    raw = F.try_element_at(fields, F.lit(i + 1))
     return F.when(raw != "", raw)
 
 
