@@ -12,10 +12,17 @@ def int_to_date(c: ColumnOrName) -> Column:
     """``yyyyMMdd`` integer to date.
 
     NULL when the value is NULL, 0, its decimal text (minus sign included) is
-    not eight characters long, or it is not a real calendar date.
+    not eight characters long, or it is not a real calendar date. Decoded with
+    integer arithmetic rather than a date-format parse: eight-character values
+    that can be dates are exactly 10000101..99991231, and the nested conditions
+    build a date only from a valid month and a day within that month.
     """
-    s = col(c).cast("string")
-    return F.when((col(c) != 0) & (F.length(s) == 8), F.try_to_date(s, "yyyyMMdd"))
+    v = col(c)
+    year, month, day = (v / 10000).cast("int"), ((v / 100) % 100).cast("int"), v % 100
+    first = F.make_date(year, month, F.lit(1))
+    in_month = (day >= 1) & (day <= F.dayofmonth(F.last_day(first)))
+    return F.when(v.between(10000101, 99991231) & month.between(1, 12),
+                  F.when(in_month, F.date_add(first, day - 1)))
 
 
 def date_to_int(c: ColumnOrName) -> Column:

@@ -9,6 +9,7 @@ projections that run inside the scan's stage.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -127,9 +128,28 @@ BUILDERS = {
 }
 
 
-def build_silver(bronze: dict[str, DataFrame], as_of: dt.datetime) -> dict[str, DataFrame]:
-    """All six silver tables from the six bronze tables."""
-    return {name: BUILDERS[name](bronze[name], as_of) for name in BUILDERS}
+class SilverTables(Mapping):
+    """The six silver tables, each derived from its bronze table when first used."""
+
+    def __init__(self, bronze: Mapping[str, DataFrame], as_of: dt.datetime):
+        self._bronze, self._as_of = bronze, as_of
+        self._built: dict[str, DataFrame] = {}
+
+    def __getitem__(self, name: str) -> DataFrame:
+        if name not in self._built:
+            self._built[name] = BUILDERS[name](self._bronze[name], self._as_of)
+        return self._built[name]
+
+    def __iter__(self):
+        return iter(BUILDERS)
+
+    def __len__(self) -> int:
+        return len(BUILDERS)
+
+
+def build_silver(bronze: Mapping[str, DataFrame], as_of: dt.datetime) -> Mapping[str, DataFrame]:
+    """All six silver tables from the six bronze tables, built on first use."""
+    return SilverTables(bronze, as_of)
 
 
 # Reference SQL (DuckDB) for each silver table over the bronze tables of the

@@ -36,6 +36,7 @@ class SnapshotStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._runs: dict[str, dict[tuple[str, str], str]] = {}
 
     @property
     def log_path(self) -> str:
@@ -58,8 +59,15 @@ class SnapshotStore:
         return self._latest(layer, table)
 
     def committed_path(self, layer: str, table: str, run_id: str) -> str | None:
-        """Snapshot written for ``table`` by run ``run_id``, if that write completed."""
-        return self._latest(layer, table, run_id)
+        """Snapshot written for ``table`` by run ``run_id``, if that write completed.
+
+        A run's commit records are read from the log once per store and kept up
+        to date by :meth:`write`."""
+        if run_id not in self._runs:
+            rows = self.commits().where(F.col("run_id") == run_id) \
+                .orderBy("committed_at", "path").select("layer", "table_name", "path").collect()
+            self._runs[run_id] = {(r.layer, r.table_name): r.path for r in rows}
+        return self._runs[run_id].get((layer, table))
 
     def read(self, layer: str, table: str) -> DataFrame:
         path = self.current_path(layer, table)
@@ -77,4 +85,6 @@ class SnapshotStore:
         record = self.spark.createDataFrame(
             [(layer, table, path, run_id, dt.datetime.now(dt.timezone.utc))], COMMIT_SCHEMA)
         record.coalesce(1).write.mode("append").parquet(self.log_path)
+        if run_id in self._runs:
+            self._runs[run_id][(layer, table)] = path
         return path

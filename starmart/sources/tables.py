@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ..schemas import BRONZE_TABLES
@@ -16,6 +18,27 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
-def read_bronze(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    """The six bronze tables stored under ``root``."""
-    return {name: read_table(spark, root, name) for name in BRONZE_TABLES}
+class LazyTables(Mapping):
+    """Tables under a folder, each read on first access."""
+
+    def __init__(self, spark: SparkSession, root: str, names: tuple[str, ...]):
+        self._spark, self._root, self._names = spark, root, names
+        self._read: dict[str, DataFrame] = {}
+
+    def __getitem__(self, name: str) -> DataFrame:
+        if name not in self._names:
+            raise KeyError(name)
+        if name not in self._read:
+            self._read[name] = read_table(self._spark, self._root, name)
+        return self._read[name]
+
+    def __iter__(self) -> Iterator[str]:
+        return iter(self._names)
+
+    def __len__(self) -> int:
+        return len(self._names)
+
+
+def read_bronze(spark: SparkSession, root: str) -> Mapping[str, DataFrame]:
+    """The six bronze tables stored under ``root``, each read when first used."""
+    return LazyTables(spark, root, BRONZE_TABLES)

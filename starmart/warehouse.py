@@ -9,6 +9,7 @@ fact and every report over the star reuse one materialised copy.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Mapping
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,33 +31,52 @@ class Warehouse:
     """Bronze, silver and gold views of the source tables stored under ``source_dir``."""
 
     def __init__(self, spark: SparkSession, source_dir: str, as_of: dt.datetime | None = None,
-                 bronze: dict[str, DataFrame] | None = None):
+                 bronze: Mapping[str, DataFrame] | None = None):
         self.spark = spark
         self.source_dir = source_dir
         self.as_of = run_as_of(spark) if as_of is None else as_of
         self._bronze = bronze
 
     @cached_property
-    def bronze(self) -> dict[str, DataFrame]:
+    def bronze(self) -> Mapping[str, DataFrame]:
         return self._bronze if self._bronze is not None else read_bronze(self.spark, self.source_dir)
 
     @cached_property
-    def silver(self) -> dict[str, DataFrame]:
+    def silver(self) -> Mapping[str, DataFrame]:
         return silver.build_silver(self.bronze, self.as_of)
 
     @cached_property
-    def gold(self) -> dict[str, DataFrame]:
+    def dim_customers(self) -> DataFrame:
         ensure_checkpoint_dir(self.spark)
-        return gold.build_gold(self.silver)
+        s = self.silver
+        return gold.dim_customers(s["crm_cust_info"], s["erp_cust_az12"], s["erp_loc_a101"])
 
-    @property
+    @cached_property
+    def dim_products(self) -> DataFrame:
+        ensure_checkpoint_dir(self.spark)
+        return gold.dim_products(self.silver["crm_prd_info"], self.silver["erp_px_cat_g1v2"])
+
+    @cached_property
     def fact(self) -> DataFrame:
-        return self.gold["fact_sales"]
+        return gold.fact_sales(self.silver["crm_sales_details"], self.dim_products, self.dim_customers)
 
     @property
-    def dim_customers(self) -> DataFrame:
-        return self.gold["dim_customers"]
+    def gold(self) -> Mapping[str, DataFrame]:
+        """The star; each table is built when first used."""
+        return _GoldTables(self)
 
-    @property
-    def dim_products(self) -> DataFrame:
-        return self.gold["dim_products"]
+
+class _GoldTables(Mapping):
+    _NAMES = {"dim_customers": "dim_customers", "dim_products": "dim_products", "fact_sales": "fact"}
+
+    def __init__(self, warehouse: Warehouse):
+        self._warehouse = warehouse
+
+    def __getitem__(self, name: str) -> DataFrame:
+        return getattr(self._warehouse, self._NAMES[name])
+
+    def __iter__(self):
+        return iter(self._NAMES)
+
+    def __len__(self) -> int:
+        return len(self._NAMES)
