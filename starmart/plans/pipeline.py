@@ -32,9 +32,9 @@ def run_id_for(*parts: object) -> str:
     return hashlib.sha1("|".join(str(p) for p in parts).encode()).hexdigest()[:16]
 
 
-def _ensure(store: SnapshotStore, layer: str, table: str, run_id: str, build) -> str:
+def _ensure(store: SnapshotStore, layer: str, table: str, run_id: str, build, partition_by=()) -> str:
     """Path of ``layer.table`` written by ``run_id``, writing it now unless already committed."""
-    return store.committed_path(layer, table, run_id) or store.write(build(), layer, table, run_id)
+    return store.committed_path(layer, table, run_id) or store.write(build(), layer, table, run_id, partition_by)
 
 
 def _rows(spark: SparkSession, path: str) -> DataFrame:
@@ -42,10 +42,11 @@ def _rows(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_bronze(lines: DataFrame, store: SnapshotStore, run_id: str) -> dict[str, str]:
-    """Parses a delivery once into a staging snapshot, then writes the six bronze
-    tables and the quarantine from it. Returns the snapshot path of each."""
+    """Classifies a delivery once into a staging snapshot partitioned by target
+    table, then writes each bronze table from its own partition, and the
+    quarantine. Returns the snapshot path of each."""
     spark = lines.sparkSession
-    staged = _ensure(store, STAGING, PARSED_LINES, run_id, lambda: parse_lines(lines))
+    staged = _ensure(store, STAGING, PARSED_LINES, run_id, lambda: parse_lines(lines), ("table_name",))
     parsed = spark.read.parquet(staged)
     paths = {t: _ensure(store, "bronze", t, run_id, lambda t=t: accepted_rows(parsed, t)) for t in BRONZE_TABLES}
     paths[REJECTS] = _ensure(store, "bronze", REJECTS, run_id, lambda: rejected_lines(parsed))

@@ -13,9 +13,10 @@ applies, when:
   datetime is not ``yyyy-MM-dd HH:mm:ss``;
 * ``too_long``: a text field exceeds the warehouse's text length.
 
-Validation and typing are column expressions over the split line, so the whole
-parse is one projection that runs inside the scan's stage. The same rules apply
-to CSV files read from storage (:func:`read_csv_lines`).
+Routing (target table, header removal, field split) is one cheap projection
+over the delivery; validation and typing are column expressions per table, so
+each table's checks compile to compact generated code. The same rules apply to
+CSV files read from storage (:func:`read_csv_files`).
 """
 
 from __future__ import annotations
@@ -33,14 +34,6 @@ _DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 # Seconds may carry a fraction: deliveries write ``2014-08-26 00:00:00.000000``.
 _DATETIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](\.[0-9]{1,6})?$"
 
-# Short type codes of the columns, per bronze table, in column order.
-_TYPE_CODES = {T.IntegerType: "int", T.LongType: "bigint", T.DateType: "date", T.TimestampNTZType: "datetime",
-               T.StringType: "text"}
-
-
-def type_codes(schema: T.StructType) -> list[str]:
-    return [_TYPE_CODES[type(f.dataType)] for f in schema.fields]
-
 
 def source_folder(file_name: Column) -> Column:
     """The folder after ``source_crm/`` or ``source_erp/`` in a delivered file's path."""
@@ -70,38 +63,41 @@ def _field(fields: Column, i: int) -> Column:
     return F.when(raw != "", raw)
 
 
-def valid_value(value: Column, code: Column | str) -> Column:
-    """True when a non-empty field is acceptable for its column's type code."""
-    code = F.lit(code) if isinstance(code, str) else code
-    trimmed = F.trim(value)
-    return (
-        F.when(code == "int", trimmed.rlike(_INT_PATTERN) & trimmed.try_cast("int").isNotNull())
-        .when(code == "bigint", trimmed.rlike(_INT_PATTERN) & trimmed.try_cast("bigint").isNotNull())
-        .when(code == "date", value.rlike(_DATE_PATTERN) & F.try_to_date(value, "yyyy-MM-dd").isNotNull())
-        .when(code == "datetime", value.rlike(_DATETIME_PATTERN)
-              & F.try_to_date(F.substring(value, 1, 10), "yyyy-MM-dd").isNotNull())
-        .otherwise(F.length(value) <= MAX_TEXT_LENGTH)
-    )
+def valid_value(value: Column, data_type: T.DataType) -> Column:
+    """True when a non-empty field is acceptable for a column of ``data_type``."""
+    if isinstance(data_type, (T.IntegerType, T.LongType)):
+        trimmed = F.trim(value)
+        return trimmed.rlike(_INT_PATTERN) & trimmed.try_cast(data_type).isNotNull()
+    if isinstance(data_type, T.DateType):
+        return value.rlike(_DATE_PATTERN) & F.try_to_date(value, "yyyy-MM-dd").isNotNull()
+    if isinstance(data_type, T.TimestampNTZType):
+        return value.rlike(_DATETIME_PATTERN) & F.try_to_date(F.substring(value, 1, 10), "yyyy-MM-dd").isNotNull()
+    return F.length(value) <= MAX_TEXT_LENGTH
 
 
-def reject_reason(fields: Column, codes: Column) -> Column:
-    """First failing rule for a split line whose columns have the type ``codes``, NULL when it loads.
+def reject_reason(fields: Column, schema: T.StructType) -> Column:
+    """First failing rule for a split line of ``schema``'s table, NULL when it loads.
 
-    One array expression serves every table: the fields are zipped with the
-    table's type codes, which keeps the generated code small."""
-    pairs = F.arrays_zip(fields.alias("v"), codes.alias("t"))
+    The field checks are only reached when the field count is right, and each
+    field is looked up once, which keeps the generated code small enough for
+    the JIT compiler."""
+    bad_value, too_long = [], []
+    for i, f in enumerate(schema.fields):
+        value = F.try_element_at(fields, F.lit(i + 1))
+        if isinstance(f.dataType, T.StringType):
+            too_long.append(F.length(value) > MAX_TEXT_LENGTH)
+        else:
+            bad_value.append((value != "") & ~valid_value(value, f.dataType))
 
-    def failing(text: bool):
-        def check(p: Column) -> Column:
-            kind = (p["t"] == "text") if text else (p["t"] != "text")
-            return (p["v"] != "") & kind & ~valid_value(p["v"], p["t"])
-        return check
+    def any_of(checks: list[Column]) -> Column:
+        out = F.lit(False)
+        for c in checks:
+            out = out | c
+        return out
 
-    bad_value = F.exists(pairs, failing(text=False))
-    too_long = F.exists(pairs, failing(text=True))
-    return (F.when(F.size(fields) != F.size(codes), F.lit("field_count"))
-            .when(bad_value, F.lit("bad_value"))
-            .when(too_long, F.lit("too_long")))
+    return (F.when(F.size(fields) != len(schema.fields), F.lit("field_count"))
+            .when(any_of(bad_value), F.lit("bad_value"))
+            .when(any_of(too_long), F.lit("too_long")))
 
 
 def _typed(value: Column, data_type: T.DataType) -> Column:
@@ -121,28 +117,42 @@ def typed_columns(fields: Column, schema: T.StructType) -> list[Column]:
             for i, f in enumerate(schema.fields)]
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
-    """Classifies delivered data lines (headers dropped).
+def route_lines(lines: DataFrame) -> DataFrame:
+    """Data lines of a delivery with their target table and split fields.
 
-    Returns ``table_name, file_name, line_no, received_at, fields, reason`` with
-    ``reason`` NULL for lines that load. Lines of unknown folders are dropped.
-    A header is line 1 of its file or, where line numbers are unknown, a line
-    holding exactly the table's column names.
+    Returns ``table_name, file_name, line_no, received_at, fields``. Headers
+    are dropped: line 1 of a file or, where line numbers are unknown, a line
+    holding exactly the table's column names. Lines of unknown folders are
+    dropped.
     """
     table = target_table(F.col("file_name"))
-    fields = split_fields(F.col("line"))
-    codes = _by_table(F.col("table_name"), {
-        name: F.array(*[F.lit(c) for c in type_codes(schema)]) for name, schema in BRONZE.items()})
     header = _by_table(table, {name: F.lit(",".join(schema.fieldNames())) for name, schema in BRONZE.items()})
     is_header = F.coalesce(F.col("line_no") == 1,
                            F.regexp_replace(F.col("line"), "\r$", "") == header, F.lit(False))
-    data = lines.where(~is_header).select(
-        table.alias("table_name"), "file_name", "line_no", "received_at", fields.alias("fields"))
-    return data.where(F.col("table_name").isNotNull()).withColumn("reason", reject_reason(F.col("fields"), codes))
+    routed = lines.where(~is_header).select(
+        table.alias("table_name"), "file_name", "line_no", "received_at", split_fields(F.col("line")).alias("fields"))
+    return routed.where(F.col("table_name").isNotNull())
+
+
+def classify(routed: DataFrame, table: str) -> DataFrame:
+    """Routed lines of one table with their ``reason`` (NULL for lines that load)."""
+    mine = routed.where(F.col("table_name") == table)
+    return mine.withColumn("reason", reject_reason(F.col("fields"), BRONZE[table]))
+
+
+def parse_lines(lines: DataFrame) -> DataFrame:
+    """Every data line of a delivery classified in one pass: ``table_name,
+    file_name, line_no, received_at, fields, reason``.
+
+    The per-table checks sit in the branches of one ``CASE`` on the table name,
+    which code generation compiles branch by branch."""
+    reason = _by_table(F.col("table_name"),
+                       {name: reject_reason(F.col("fields"), schema) for name, schema in BRONZE.items()})
+    return route_lines(lines).withColumn("reason", reason)
 
 
 def accepted_rows(parsed: DataFrame, table: str, *keep: str) -> DataFrame:
-    """Typed rows of one bronze table from :func:`parse_lines` output."""
+    """Typed rows of one bronze table from classified lines."""
     rows = parsed.where((F.col("table_name") == table) & F.col("reason").isNull())
     return rows.select(*keep, *typed_columns(F.col("fields"), BRONZE[table]))
 

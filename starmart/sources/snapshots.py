@@ -75,11 +75,14 @@ class SnapshotStore:
             raise LookupError(f"{layer}.{table} has no committed snapshot under {self.root}")
         return self.spark.read.parquet(path)
 
-    def write(self, df: DataFrame, layer: str, table: str, run_id: str) -> str:
+    def write(self, df: DataFrame, layer: str, table: str, run_id: str, partition_by: tuple[str, ...] = ()) -> str:
         """Writes ``df`` as a new snapshot of ``layer.table`` and commits it."""
         path = f"{self.root}/{layer}/{table}/{run_id}-{uuid.uuid4().hex[:12]}"
         try:
-            df.write.mode("errorifexists").parquet(path)
+            writer = df.write.mode("errorifexists")
+            if partition_by:
+                writer = writer.partitionBy(*partition_by)
+            writer.parquet(path)
         except Exception as e:
             raise LoadError(layer, table, e) from e
         record = self.spark.createDataFrame(

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ..plans import silver
-from ..sources.csv_lines import accepted_rows, parse_lines, rejected_lines, source_folder
+from ..sources.csv_lines import accepted_rows, classify, parse_lines, rejected_lines, route_lines, source_folder
 
 BATCH_COLUMN = "batch_id"
 
@@ -103,7 +103,7 @@ def extract_ingest(lines: DataFrame, accepted_sink: str, rejected_sink: str, che
     mine = lines.where(source_folder(F.col("file_name")) == folder)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        parsed = parse_lines(batch).persist()
+        parsed = classify(route_lines(batch), table).persist()
         try:
             accepted_rows(parsed, table, "file_name", "line_no").write.mode("overwrite") \
                 .parquet(f"{accepted_sink}/{BATCH_COLUMN}={batch_id}")

@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 from starmart import functions as sf
 from starmart.plans import gold, silver
 from starmart.sources.csv_lines import (
-    accepted_rows, parse_lines, reject_reason, split_fields, type_codes, typed_columns,
+    accepted_rows, parse_lines, reject_reason, split_fields, typed_columns,
 )
 
 AS_OF = dt.datetime(2025, 1, 1)
@@ -156,8 +156,7 @@ def test_csv_fields_are_typed_and_rejected_by_position(spark, ending):
     }
     df = spark.createDataFrame([(line + ending,) for line in cases], "line string")
     fields = split_fields(F.col("line"))
-    codes = F.array(*[F.lit(c) for c in type_codes(CSV_SCHEMA)])
-    out = df.select("line", reject_reason(fields, codes).alias("reason"),
+    out = df.select("line", reject_reason(fields, CSV_SCHEMA).alias("reason"),
                     F.struct(*typed_columns(fields, CSV_SCHEMA)).alias("row")).collect()
     for r in out:
         reason, row = cases[r.line.removesuffix("\r") if ending else r.line]
