@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,6 +38,17 @@ def _ensure(store: SnapshotStore, layer: str, table: str, run_id: str, build, pa
     return store.committed_path(layer, table, run_id) or store.write(build(), layer, table, run_id, partition_by)
 
 
+def _ensure_all(store: SnapshotStore, layer: str, run_id: str, builders: dict) -> dict[str, str]:
+    """Writes independent tables of one layer concurrently, as separate Spark jobs.
+
+    Small tables then share the cluster instead of queueing behind each other.
+    The first failure is raised, naming its table; tables that completed stay
+    committed, so a restart resumes after them."""
+    with ThreadPoolExecutor(max_workers=max(1, len(builders))) as pool:
+        futures = {t: pool.submit(_ensure, store, layer, t, run_id, b) for t, b in builders.items()}
+        return {t: f.result() for t, f in futures.items()}
+
+
 def _rows(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).agg(F.count(F.lit(1)).cast("bigint").alias("rows"))
 
@@ -48,9 +60,9 @@ def write_bronze(lines: DataFrame, store: SnapshotStore, run_id: str) -> dict[st
     spark = lines.sparkSession
     staged = _ensure(store, STAGING, PARSED_LINES, run_id, lambda: parse_lines(lines), ("table_name",))
     parsed = spark.read.parquet(staged)
-    paths = {t: _ensure(store, "bronze", t, run_id, lambda t=t: accepted_rows(parsed, t)) for t in BRONZE_TABLES}
-    paths[REJECTS] = _ensure(store, "bronze", REJECTS, run_id, lambda: rejected_lines(parsed))
-    return paths
+    builders = {t: (lambda t=t: accepted_rows(parsed, t)) for t in BRONZE_TABLES}
+    builders[REJECTS] = lambda: rejected_lines(parsed)
+    return _ensure_all(store, "bronze", run_id, builders)
 
 
 def bronze_report(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
@@ -70,8 +82,8 @@ def load_bronze(lines: DataFrame, store: SnapshotStore, run_id: str) -> DataFram
 def write_silver(bronze: dict[str, DataFrame], store: SnapshotStore, run_id: str,
                  as_of: dt.datetime) -> dict[str, str]:
     """Writes the six silver tables; the steps are independent of each other."""
-    return {t: _ensure(store, "silver", t, run_id, lambda t=t: silver.BUILDERS[t](bronze[t], as_of))
-            for t in BRONZE_TABLES}
+    return _ensure_all(store, "silver", run_id,
+                       {t: (lambda t=t: silver.BUILDERS[t](bronze[t], as_of)) for t in BRONZE_TABLES})
 
 
 def load_silver(bronze: dict[str, DataFrame], store: SnapshotStore, run_id: str, as_of: dt.datetime) -> DataFrame:
@@ -90,12 +102,11 @@ def write_gold(silver_tables: dict[str, DataFrame], store: SnapshotStore, run_id
     three always agree on their surrogate keys."""
     spark = next(iter(silver_tables.values())).sparkSession
     ensure_checkpoint_dir(spark)
-    paths = {
-        "dim_customers": _ensure(store, "gold", "dim_customers", run_id, lambda: gold.dim_customers(
-            silver_tables["crm_cust_info"], silver_tables["erp_cust_az12"], silver_tables["erp_loc_a101"])),
-        "dim_products": _ensure(store, "gold", "dim_products", run_id, lambda: gold.dim_products(
-            silver_tables["crm_prd_info"], silver_tables["erp_px_cat_g1v2"])),
-    }
+    paths = _ensure_all(store, "gold", run_id, {
+        "dim_customers": lambda: gold.dim_customers(
+            silver_tables["crm_cust_info"], silver_tables["erp_cust_az12"], silver_tables["erp_loc_a101"]),
+        "dim_products": lambda: gold.dim_products(silver_tables["crm_prd_info"], silver_tables["erp_px_cat_g1v2"]),
+    })
     paths["fact_sales"] = _ensure(store, "gold", "fact_sales", run_id, lambda: gold.fact_sales(
         silver_tables["crm_sales_details"], spark.read.parquet(paths["dim_products"]),
         spark.read.parquet(paths["dim_customers"])))

@@ -11,6 +11,7 @@ lets a restarted run skip the tables it already completed.
 from __future__ import annotations
 
 import datetime as dt
+import threading
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,6 +38,9 @@ class SnapshotStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self._runs: dict[str, dict[tuple[str, str], str]] = {}
+        # Tables may be written from several threads at once; appends to the
+        # commit log share one output folder, so they are made one at a time.
+        self._commit_lock = threading.Lock()
 
     @property
     def log_path(self) -> str:
@@ -63,11 +67,12 @@ class SnapshotStore:
 
         A run's commit records are read from the log once per store and kept up
         to date by :meth:`write`."""
-        if run_id not in self._runs:
-            rows = self.commits().where(F.col("run_id") == run_id) \
-                .orderBy("committed_at", "path").select("layer", "table_name", "path").collect()
-            self._runs[run_id] = {(r.layer, r.table_name): r.path for r in rows}
-        return self._runs[run_id].get((layer, table))
+        with self._commit_lock:
+            if run_id not in self._runs:
+                rows = self.commits().where(F.col("run_id") == run_id) \
+                    .orderBy("committed_at", "path").select("layer", "table_name", "path").collect()
+                self._runs[run_id] = {(r.layer, r.table_name): r.path for r in rows}
+            return self._runs[run_id].get((layer, table))
 
     def read(self, layer: str, table: str) -> DataFrame:
         path = self.current_path(layer, table)
@@ -85,9 +90,10 @@ class SnapshotStore:
             writer.parquet(path)
         except Exception as e:
             raise LoadError(layer, table, e) from e
-        record = self.spark.createDataFrame(
-            [(layer, table, path, run_id, dt.datetime.now(dt.timezone.utc))], COMMIT_SCHEMA)
-        record.coalesce(1).write.mode("append").parquet(self.log_path)
-        if run_id in self._runs:
-            self._runs[run_id][(layer, table)] = path
+        with self._commit_lock:
+            record = self.spark.createDataFrame(
+                [(layer, table, path, run_id, dt.datetime.now(dt.timezone.utc))], COMMIT_SCHEMA)
+            record.coalesce(1).write.mode("append").parquet(self.log_path)
+            if run_id in self._runs:
+                self._runs[run_id][(layer, table)] = path
         return path
