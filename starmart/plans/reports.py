@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import join_key, month_start, product_number, whole_years_between
-from ..operators import fits_broadcast, left_lookup
+from ..operators import left_lookup
 from .silver import product_version_order
 
 Layers = dict[str, DataFrame]
@@ -330,20 +330,21 @@ def product_cost_changes(bronze_products: DataFrame) -> DataFrame:
 def fact_sales_as_of_version(sales: DataFrame, products: DataFrame) -> DataFrame:
     """Each cleaned line joined to the product version valid on its order date.
 
-    An equi-join on the product number with the validity range as a join
-    condition; versions are few per product, so the version side is broadcast
-    when its size allows and hot products cost nothing extra."""
+    An equi-join on the product number with the validity range as an extra
+    join condition. Versions are few per product, so the version table is
+    broadcast when its size allows; otherwise the products that sell
+    everywhere are salted across buckets."""
     versions = products.select(
         join_key("prd_key").alias("_pn"), F.col("prd_start_dt").alias("_start"), F.col("prd_end_dt").alias("_end"),
         F.col("prd_id").alias("product_id"), "cat_id", F.col("prd_cost").alias("product_cost"),
         F.col("prd_line").alias("product_line"))
-    if fits_broadcast(versions):
-        versions = F.broadcast(versions)
-    lines = sales.select("sls_ord_num", "sls_prd_key", "sls_order_dt", "sls_sales", "sls_quantity", "sls_price",
-                         join_key("sls_prd_key").alias("_key"))
-    cond = ((lines["_key"] == versions["_pn"]) & (versions["_start"] <= lines["sls_order_dt"])
-            & (versions["_end"].isNull() | (versions["_end"] >= lines["sls_order_dt"])))
-    joined = lines.join(versions, cond, "left")
+    lines = sales.select("sls_ord_num", "sls_prd_key", "sls_order_dt", "sls_sales", "sls_quantity", "sls_price")
+
+    def valid_on_order_date(left: DataFrame, right: DataFrame) -> Column:
+        return ((right["_start"] <= left["sls_order_dt"])
+                & (right["_end"].isNull() | (right["_end"] >= left["sls_order_dt"])))
+
+    joined = left_lookup(lines, versions, join_key("sls_prd_key"), "_pn", condition=valid_on_order_date)
     return joined.select(
         F.col("sls_ord_num").alias("order_number"), F.col("sls_prd_key").alias("product_number"),
         F.col("sls_order_dt").alias("order_date"), F.col("sls_sales").alias("sales_amount"),
