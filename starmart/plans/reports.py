@@ -34,6 +34,15 @@ def _count() -> Column:
     return F.count(F.lit(1))
 
 
+def _attach(top: DataFrame, dim: DataFrame, key: str, *columns: str) -> DataFrame:
+    """Dimension columns for a handful of ranked rows.
+
+    The ranked rows are broadcast into a scan of the dimension, so a large
+    dimension is never shuffled for them. Their keys come from the dimension,
+    so the inner join keeps every ranked row."""
+    return dim.select(key, *columns).join(F.broadcast(top), key)
+
+
 def _ranked(df: DataFrame, order: list[Column], n: int) -> DataFrame:
     """The first ``n`` rows by ``order`` with their rank 1..n.
 
@@ -174,8 +183,7 @@ def top_customers_by_revenue(fact: DataFrame, customers: DataFrame, n: int = 10)
     per_customer = fact.where(F.col("customer_key").isNotNull()).groupBy("customer_key").agg(
         _sum0("sales_amount").alias("total_sales"), F.count_distinct("order_number").alias("orders"))
     top = _ranked(per_customer, [F.col("total_sales").desc(), F.col("customer_key").asc()], n)
-    names = customers.select("customer_key", "first_name", "last_name")
-    return top.join(names, "customer_key", "left").select(
+    return _attach(top, customers, "customer_key", "first_name", "last_name").select(
         F.col("rank").cast("int"), "customer_key", "first_name", "last_name", "total_sales", "orders")
 
 
@@ -209,13 +217,13 @@ def _with_product(df: DataFrame, products: DataFrame, *columns: str) -> DataFram
 
 def top_products_by_revenue(fact: DataFrame, products: DataFrame, n: int = 5) -> DataFrame:
     top = _ranked(_product_revenue(fact), [F.col("total_sales").desc(), F.col("product_key").asc()], n)
-    return _with_product(top, products, "product_name").select(
+    return _attach(top, products, "product_key", "product_name").select(
         F.col("rank").cast("int"), "product_key", "product_name", "total_sales")
 
 
 def bottom_products_by_revenue(fact: DataFrame, products: DataFrame, n: int = 5) -> DataFrame:
     bottom = _ranked(_product_revenue(fact), [F.col("total_sales").asc(), F.col("product_key").asc()], n)
-    return _with_product(bottom, products, "product_name").select(
+    return _attach(bottom, products, "product_key", "product_name").select(
         F.col("rank").cast("int"), "product_key", "product_name", "total_sales")
 
 
