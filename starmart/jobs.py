@@ -446,3 +446,11 @@ def customer_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
 def monthly_sales_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
     wh = Warehouse(spark, source_dir)
     return analytics.monthly_sales_forecast(wh.fact, wh.dim_products)
+
+
+def sales_by_weekday(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.sales_by_weekday(Warehouse(spark, source_dir).fact)
+
+
+def repeat_purchase_rate(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.repeat_purchase_rate(Warehouse(spark, source_dir).fact)

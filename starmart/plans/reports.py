@@ -132,6 +132,31 @@ def shipping_lead_times(sales: DataFrame) -> DataFrame:
     )
 
 
+def sales_by_weekday(fact: DataFrame) -> DataFrame:
+    """Lines, revenue and orders per weekday of order date (1 = Sunday ... 7 = Saturday)."""
+    return _dated(fact).groupBy(F.dayofweek("order_date").alias("weekday")).agg(
+        _count().alias("lines"),
+        _sum("sales_amount").alias("total_sales"),
+        F.count_distinct("order_number").alias("orders"),
+    )
+
+
+def repeat_purchase_rate(fact: DataFrame, months: int = 12) -> DataFrame:
+    """Per yearly cohort (year of first order), the customers who order again on a
+    later day within ``months`` months of their first order."""
+    dated = fact.where(F.col("customer_key").isNotNull() & F.col("order_date").isNotNull()) \
+        .select("customer_key", "order_date").distinct()
+    first = dated.groupBy("customer_key").agg(F.min("order_date").alias("first_order"))
+    later = dated.join(first, "customer_key").where(F.col("order_date") > F.col("first_order")) \
+        .groupBy("customer_key").agg(F.min("order_date").alias("next_order"))
+    per_customer = first.join(later, "customer_key", "left").select(
+        F.year("first_order").alias("cohort_year"),
+        (F.col("next_order") <= F.add_months("first_order", months)).alias("_repeat"))
+    return per_customer.groupBy("cohort_year").agg(
+        _count().alias("customers"), F.count_if(F.col("_repeat")).alias("repeat_customers")
+    ).withColumn("repeat_rate", F.col("repeat_customers") / F.col("customers"))
+
+
 # -- per customer -----------------------------------------------------------
 
 def _customer_totals(fact: DataFrame) -> DataFrame:
@@ -579,3 +604,21 @@ SELECT ss.sls_ord_num AS order_number, ss.sls_prd_key AS product_number, ss.sls_
 FROM ss LEFT JOIN sp ON upper(rtrim(sp.prd_key, ' ')) = upper(rtrim(ss.sls_prd_key, ' '))
   AND sp.prd_start_dt <= ss.sls_order_dt AND (sp.prd_end_dt IS NULL OR sp.prd_end_dt >= ss.sls_order_dt)
 """)
+
+SALES_BY_WEEKDAY_SQL = _star("""
+SELECT CAST(dayofweek(order_date) + 1 AS INTEGER) AS weekday, count(*) AS lines,
+  CAST(sum(sales_amount) AS BIGINT) AS total_sales, count(DISTINCT order_number) AS orders
+FROM fact_sales WHERE order_date IS NOT NULL GROUP BY 1
+""")
+
+REPEAT_PURCHASE_RATE_SQL = _star("""
+, d AS (SELECT DISTINCT customer_key, order_date FROM fact_sales
+           WHERE customer_key IS NOT NULL AND order_date IS NOT NULL),
+f AS (SELECT customer_key, min(order_date) AS first_order FROM d GROUP BY 1),
+n AS (SELECT d.customer_key, min(d.order_date) AS next_order FROM d JOIN f USING (customer_key)
+      WHERE d.order_date > f.first_order GROUP BY 1)
+SELECT CAST(year(f.first_order) AS INTEGER) AS cohort_year, count(*) AS customers,
+  count(*) FILTER (WHERE n.next_order <= f.first_order + INTERVAL 12 MONTH) AS repeat_customers,
+  count(*) FILTER (WHERE n.next_order <= f.first_order + INTERVAL 12 MONTH) / count(*) AS repeat_rate
+FROM f LEFT JOIN n USING (customer_key) GROUP BY 1
+""")

@@ -23,7 +23,7 @@ QUERIES = [
     "top_customers_by_revenue", "customer_report", "top_products_by_revenue", "bottom_products_by_revenue",
     "top_products_per_category", "sales_by_product_line", "category_margin", "category_share_of_sales",
     "sales_by_category", "product_report", "product_yearly_performance", "order_totals", "product_cost_changes",
-    "fact_sales_as_of_version",
+    "fact_sales_as_of_version", "sales_by_weekday", "repeat_purchase_rate",
     "csv_rejects", "rejects_by_reason", "load_bronze", "load_silver", "build_gold", "warehouse_refresh",
     "customer_upsert", "product_version_merge", "sales_incremental_append",
     "stream_silver_sales", "stream_daily_sales", "stream_arrival_counts", "stream_extract_ingest",
