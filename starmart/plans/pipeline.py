@@ -90,11 +90,11 @@ def load_silver(bronze: dict[str, DataFrame], store: SnapshotStore, run_id: str,
     """Refreshes silver and reports rows read from bronze and written to silver per table."""
     spark = next(iter(bronze.values())).sparkSession
     paths = write_silver(bronze, store, run_id, as_of)
-    return union_all([
-        bronze[t].agg(F.count(F.lit(1)).cast("bigint").alias("rows_read"))
-        .join(_rows(spark, paths[t]).withColumnRenamed("rows", "rows_written"))
-        .select(F.lit(t).alias("table_name"), "rows_read", "rows_written")
-        for t in BRONZE_TABLES])
+    read = union_all([bronze[t].agg(F.count(F.lit(1)).cast("bigint").alias("rows_read"))
+                      .select(F.lit(t).alias("table_name"), "rows_read") for t in BRONZE_TABLES])
+    written = union_all([_rows(spark, paths[t]).select(F.lit(t).alias("table_name"), F.col("rows").alias("rows_written"))
+                         for t in BRONZE_TABLES])
+    return read.join(written, "table_name")
 
 
 def write_gold(silver_tables: dict[str, DataFrame], store: SnapshotStore, run_id: str) -> dict[str, str]:
