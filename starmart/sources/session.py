@@ -35,12 +35,11 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
 def warehouse_dir(spark: SparkSession, source: str) -> str:
     """Root of the tables written for one source folder.
 
-    ``starmart.warehouse.dir`` names it directly; otherwise it is a folder under
-    the shared checkpoint folder, named after the source so that runs over
-    different sources never share snapshots.
+    A folder named after the source, under ``starmart.warehouse.dir`` if set,
+    else under the shared checkpoint folder, so that runs over different
+    sources never share snapshots, merged tables or stream checkpoints.
     """
     configured = spark.conf.get("starmart.warehouse.dir", None)
-    if configured:
-        return configured.rstrip("/")
+    root = configured.rstrip("/") if configured else f"{shared_dir(spark)}/starmart"
     digest = hashlib.sha1(source.rstrip("/").encode()).hexdigest()[:12]
-    return f"{shared_dir(spark)}/starmart/{digest}"
+    return f"{root}/{digest}"
