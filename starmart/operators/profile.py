@@ -34,12 +34,16 @@ def distinct_values(df: DataFrame, column: str) -> DataFrame:
 
 def column_profile(df: DataFrame, table_name: str) -> DataFrame:
     """One row per column: total rows, NULLs, distinct non-NULL values, and for text
-    columns blanks and padded values. One pass over the table computes every column."""
+    columns blanks and padded values.
+
+    The counts of every column come from one aggregate. Distinct values are
+    counted per column by a grouping on that column alone, which reads one
+    column and reduces its values inside each task, instead of one aggregate
+    with a distinct count per column, which would copy every row once per column."""
     aggs = [F.count(F.lit(1)).alias("_total")]
     for f in df.schema.fields:
         c = F.col(f.name)
         aggs.append(F.count_if(c.isNull()).alias(f"{f.name}__nulls"))
-        aggs.append(F.count_distinct(c).alias(f"{f.name}__distinct"))
         if isinstance(f.dataType, T.StringType):
             aggs.append(F.count_if(is_blank(c)).alias(f"{f.name}__blank"))
             aggs.append(F.count_if(~is_blank(c) & is_padded(c)).alias(f"{f.name}__padded"))
@@ -48,15 +52,21 @@ def column_profile(df: DataFrame, table_name: str) -> DataFrame:
     for f in df.schema.fields:
         text = isinstance(f.dataType, T.StringType)
         rows.append(F.struct(
-            F.lit(table_name).alias("table_name"),
             F.lit(f.name).alias("column_name"),
             F.col("_total").cast("bigint").alias("total_rows"),
             F.col(f"{f.name}__nulls").cast("bigint").alias("null_count"),
-            F.col(f"{f.name}__distinct").cast("bigint").alias("distinct_count"),
             (F.col(f"{f.name}__blank") if text else F.lit(None)).cast("bigint").alias("blank_count"),
             (F.col(f"{f.name}__padded") if text else F.lit(None)).cast("bigint").alias("padded_count"),
         ))
-    return wide.select(F.inline(F.array(*rows)))
+    counts = wide.select(F.inline(F.array(*rows)))
+    distinct = union_all([
+        df.where(F.col(f.name).isNotNull()).groupBy(f.name).agg(F.lit(1).alias("_one"))
+        .agg(F.count(F.lit(1)).cast("bigint").alias("distinct_count"))
+        .select(F.lit(f.name).alias("column_name"), "distinct_count")
+        for f in df.schema.fields])
+    return counts.join(distinct, "column_name").select(
+        F.lit(table_name).alias("table_name"), "column_name", "total_rows", "null_count", "distinct_count",
+        "blank_count", "padded_count")
 
 
 def union_all(frames: Sequence[DataFrame]) -> DataFrame:
