@@ -14,7 +14,7 @@ import uuid
 from . import __version__
 from . import streaming
 from .plans import analytics, ingest, merges, pipeline, quality, reports, silver
-from .sources import SnapshotStore, read_table, warehouse_dir
+from .sources import SnapshotStore, publish_views, read_table, warehouse_dir
 from .warehouse import Warehouse
 
 
@@ -47,15 +47,24 @@ def silver_categories(spark: SparkSession, source_dir: str) -> DataFrame:
 # -- gold -------------------------------------------------------------------
 
 def dim_customers(spark: SparkSession, source_dir: str) -> DataFrame:
-    return Warehouse(spark, source_dir).dim_customers
+    """The customer dimension, also published as the view ``dim_customers``."""
+    df = Warehouse(spark, source_dir).dim_customers
+    publish_views({"dim_customers": df})
+    return df
 
 
 def dim_products(spark: SparkSession, source_dir: str) -> DataFrame:
-    return Warehouse(spark, source_dir).dim_products
+    """The product dimension, also published as the view ``dim_products``."""
+    df = Warehouse(spark, source_dir).dim_products
+    publish_views({"dim_products": df})
+    return df
 
 
 def fact_sales(spark: SparkSession, source_dir: str) -> DataFrame:
-    return Warehouse(spark, source_dir).fact
+    """The sales fact, published as ``fact_sales`` together with both dimensions it was keyed from."""
+    wh = Warehouse(spark, source_dir)
+    publish_views({"dim_customers": wh.dim_customers, "dim_products": wh.dim_products, "fact_sales": wh.fact})
+    return wh.fact
 
 
 # -- data quality ----------------------------------------------------------

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from ..operators import union_all
 from ..schemas import BRONZE_TABLES, GOLD_TABLES
-from ..sources import SnapshotStore, ensure_checkpoint_dir
+from ..sources import SnapshotStore, ensure_checkpoint_dir, publish_views
 from ..sources.csv_lines import accepted_rows, parse_lines, rejected_lines
 from . import gold, quality, silver
 
@@ -113,13 +113,21 @@ def write_gold(silver_tables: dict[str, DataFrame], store: SnapshotStore, run_id
     return paths
 
 
+def publish_gold(spark: SparkSession, paths: dict[str, str]) -> None:
+    """Publishes the written star under its table names for SQL in this session."""
+    publish_views({t: spark.read.parquet(paths[t]) for t in GOLD_TABLES})
+
+
 def gold_report(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
     return union_all([_rows(spark, paths[t]).select(F.lit(t).alias("table_name"), "rows") for t in GOLD_TABLES])
 
 
 def build_gold(silver_tables: dict[str, DataFrame], store: SnapshotStore, run_id: str) -> DataFrame:
     """Builds and publishes the star; reports the rows of each gold table."""
-    return gold_report(next(iter(silver_tables.values())).sparkSession, write_gold(silver_tables, store, run_id))
+    spark = next(iter(silver_tables.values())).sparkSession
+    paths = write_gold(silver_tables, store, run_id)
+    publish_gold(spark, paths)
+    return gold_report(spark, paths)
 
 
 def warehouse_refresh(lines: DataFrame, store: SnapshotStore, run_id: str, as_of: dt.datetime) -> DataFrame:
@@ -135,6 +143,7 @@ def warehouse_refresh(lines: DataFrame, store: SnapshotStore, run_id: str, as_of
     silver_paths = write_silver(bronze, store, run_id, as_of)
     silver_tables = {t: spark.read.parquet(silver_paths[t]) for t in BRONZE_TABLES}
     gold_paths = write_gold(silver_tables, store, run_id)
+    publish_gold(spark, gold_paths)
     _ensure(store, "reports", "quality_report", run_id,
             lambda: quality.quality_report(bronze, silver_tables, as_of))
     return union_all(

@@ -2,6 +2,6 @@
 
 from .session import ensure_checkpoint_dir, shared_dir, warehouse_dir
 from .snapshots import LoadError, SnapshotStore
-from .tables import read_bronze, read_table, table_path
+from .tables import publish_views, read_bronze, read_table, table_path
 
-__all__ = ["LoadError", "SnapshotStore", "ensure_checkpoint_dir", "read_bronze", "read_table", "shared_dir", "table_path", "warehouse_dir"]
+__all__ = ["LoadError", "SnapshotStore", "ensure_checkpoint_dir", "publish_views", "read_bronze", "read_table", "shared_dir", "table_path", "warehouse_dir"]

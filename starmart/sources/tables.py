@@ -42,3 +42,10 @@ class LazyTables(Mapping):
 def read_bronze(spark: SparkSession, root: str) -> Mapping[str, DataFrame]:
     """The six bronze tables stored under ``root``, each read when first used."""
     return LazyTables(spark, root, BRONZE_TABLES)
+
+
+def publish_views(tables: Mapping[str, DataFrame]) -> None:
+    """Publishes each DataFrame under its name for SQL in the same session
+    (``SELECT ... FROM dim_customers``), replacing any earlier view of that name."""
+    for name, df in tables.items():
+        df.createOrReplaceTempView(name)

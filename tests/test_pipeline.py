@@ -60,3 +60,19 @@ def test_merges_are_idempotent(spark, fresh_warehouse):
     assert n > bronze["crm_sales_details"].count()
     a = jobs.customer_upsert(spark, folder).drop("dwh_create_date")
     assert a.count() == a.select("cst_id").distinct().count()
+
+
+def test_gold_is_published_for_sql(spark, fresh_warehouse):
+    rows = {r.table_name: r.rows for r in jobs.build_gold(spark, data_dir("sf0.001")).collect()}
+    for table, n in rows.items():
+        assert spark.sql(f"SELECT count(*) FROM {table}").first()[0] == n
+    keys = spark.sql("SELECT min(customer_key), max(customer_key), count(*) FROM dim_customers").first()
+    assert (keys[0], keys[1]) == (1, keys[2])
+
+
+def test_preview_rows_are_table_rows(spark):
+    folder = data_dir("odd")
+    preview = jobs.preview_rows(spark, folder)
+    table = read_table(spark, folder, "crm_cust_info")
+    assert preview.count() == min(100, table.count())
+    assert preview.exceptAll(table).count() == 0
