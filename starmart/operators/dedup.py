@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def first_per_key(df: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
-    """One row per non-NULL ``key``: the smallest by ``order`` (ascending, NULL first),
-    then by the remaining columns in schema order.
+def first_per_key(df: DataFrame, key: str, order: Sequence[str], last: bool = False) -> DataFrame:
+    """One row per ``key``: the smallest by ``order`` (ascending, NULL first), then
+    by the remaining columns in schema order; with ``last``, the largest instead
+    (descending, NULL last).
 
     Implemented as ``min(struct(order..., rest...))`` per key rather than a
     ranking window: the minimum is a partial aggregate, so each task reduces its
@@ -20,5 +21,6 @@ def first_per_key(df: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
     """
     rest = [c for c in df.columns if c != key and c not in order]
     fields = list(order) + rest
-    packed = F.min(F.struct(*[F.col(c) for c in fields])).alias("_row")
+    pick = F.max if last else F.min
+    packed = pick(F.struct(*[F.col(c) for c in fields])).alias("_row")
     return df.groupBy(key).agg(packed).select(key, *[F.col("_row")[c].alias(c) for c in fields]).select(df.columns)

@@ -31,9 +31,16 @@ def as_of_literal(as_of: dt.datetime) -> Column:
     return F.lit(as_of).cast("timestamp_ntz")
 
 
-def silver_customers(bronze: DataFrame, as_of: dt.datetime) -> DataFrame:
-    """Drops rows without an id, keeps the earliest record per id, trims names, decodes codes."""
-    kept = first_per_key(bronze.where(F.col("cst_id").isNotNull()), "cst_id", CUSTOMER_KEEP_ORDER)
+def silver_customers(bronze: DataFrame, as_of: dt.datetime, keep: str = "earliest") -> DataFrame:
+    """Drops rows without an id, keeps one record per id, trims names, decodes codes.
+
+    ``keep='earliest'`` (the warehouse's rule) keeps the record with the
+    earliest creation date, a missing date counting as earliest;
+    ``keep='latest'`` keeps the most recent one, a missing date counting as oldest."""
+    if keep not in ("earliest", "latest"):
+        raise ValueError("keep must be 'earliest' or 'latest'")
+    kept = first_per_key(bronze.where(F.col("cst_id").isNotNull()), "cst_id", CUSTOMER_KEEP_ORDER,
+                         last=keep == "latest")
     return clean_customers(kept, as_of)
 
 

@@ -1,7 +1,7 @@
 """Sources and sinks: stored tables, CSV ingestion with quarantine, layer snapshots."""
 
 from .session import ensure_checkpoint_dir, shared_dir, warehouse_dir
-from .snapshots import LoadError, SnapshotStore
+from .snapshots import LoadError, SnapshotStore, load_timings
 from .tables import publish_views, read_bronze, read_table, table_path
 
-__all__ = ["LoadError", "SnapshotStore", "ensure_checkpoint_dir", "publish_views", "read_bronze", "read_table", "shared_dir", "table_path", "warehouse_dir"]
+__all__ = ["LoadError", "SnapshotStore", "load_timings", "ensure_checkpoint_dir", "publish_views", "read_bronze", "read_table", "shared_dir", "table_path", "warehouse_dir"]

@@ -12,13 +12,15 @@ from __future__ import annotations
 
 import datetime as dt
 import threading
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-COMMIT_SCHEMA = "layer string, table_name string, path string, run_id string, committed_at timestamp"
+COMMIT_SCHEMA = ("layer string, table_name string, path string, run_id string, committed_at timestamp, "
+                 "seconds double")
 
 
 class LoadError(RuntimeError):
@@ -83,6 +85,7 @@ class SnapshotStore:
     def write(self, df: DataFrame, layer: str, table: str, run_id: str, partition_by: tuple[str, ...] = ()) -> str:
         """Writes ``df`` as a new snapshot of ``layer.table`` and commits it."""
         path = f"{self.root}/{layer}/{table}/{run_id}-{uuid.uuid4().hex[:12]}"
+        started = time.perf_counter()
         try:
             writer = df.write.mode("errorifexists")
             if partition_by:
@@ -92,8 +95,20 @@ class SnapshotStore:
             raise LoadError(layer, table, e) from e
         with self._commit_lock:
             record = self.spark.createDataFrame(
-                [(layer, table, path, run_id, dt.datetime.now(dt.timezone.utc))], COMMIT_SCHEMA)
+                [(layer, table, path, run_id, dt.datetime.now(dt.timezone.utc), time.perf_counter() - started)],
+                COMMIT_SCHEMA)
             record.coalesce(1).write.mode("append").parquet(self.log_path)
             if run_id in self._runs:
                 self._runs[run_id][(layer, table)] = path
         return path
+
+
+def load_timings(store: SnapshotStore, run_id: str) -> DataFrame:
+    """Seconds each table of a run took to write, per layer, with the layer totals.
+
+    Tables of a layer written concurrently overlap, so a layer total is the
+    sum of its tables' times, not its elapsed time."""
+    tables = store.commits().where(F.col("run_id") == run_id).select("layer", "table_name", "seconds")
+    totals = tables.groupBy("layer").agg(F.sum("seconds").alias("seconds")) \
+        .select("layer", F.lit(None).cast("string").alias("table_name"), "seconds")
+    return tables.unionByName(totals)

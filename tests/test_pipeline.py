@@ -76,3 +76,13 @@ def test_preview_rows_are_table_rows(spark):
     table = read_table(spark, folder, "crm_cust_info")
     assert preview.count() == min(100, table.count())
     assert preview.exceptAll(table).count() == 0
+
+
+def test_load_timings_cover_every_written_table(spark, fresh_warehouse):
+    from starmart.sources import load_timings
+    store = SnapshotStore(spark, fresh_warehouse)
+    pipeline.warehouse_refresh(read_table(spark, data_dir("sf0.001"), "extract_lines"), store, "timed", AS_OF)
+    rows = load_timings(store, "timed").collect()
+    per_table = [r for r in rows if r.table_name is not None]
+    assert {r.layer for r in rows} == {"staging", "bronze", "silver", "gold", "reports"}
+    assert len(per_table) == 1 + 7 + 6 + 3 + 1 and all(r.seconds >= 0 for r in per_table)

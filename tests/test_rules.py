@@ -182,3 +182,11 @@ def test_delivery_lines_route_to_tables_and_skip_headers(spark):
         ("0.csv", 2, "erp_loc_a101", None), ("0.csv", 3, "erp_loc_a101", "field_count"),
         ("1.csv", 2, "erp_loc_a101", None)]
     assert sorted(tuple(r) for r in accepted_rows(parsed, "erp_loc_a101").collect()) == [("CU-1", "DE"), ("CU-3", None)]
+
+
+def test_customer_deduplication_can_keep_latest(spark):
+    d = dt.date
+    rows = [(1, "A", d(2020, 1, 1)), (1, "B", d(2021, 1, 1)), (2, "C", d(2020, 1, 1)), (2, "D", None)]
+    df = spark.createDataFrame([(i, k, "x", "y", "S", "F", c) for i, k, c in rows], CUSTOMERS_DDL)
+    out = {r.cst_id: r.cst_key for r in silver.silver_customers(df, AS_OF, keep="latest").collect()}
+    assert out == {1: "B", 2: "C"}
