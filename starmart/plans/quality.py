@@ -20,6 +20,7 @@ from ..functions import (
 )
 from ..operators import column_profile, distinct_values, duplicate_keys, key_counts, left_lookup, union_all
 from ..schemas import BRONZE_TABLES
+from .silver import clean_sales_expressions
 
 Layers = dict[str, DataFrame]
 
@@ -107,25 +108,45 @@ def bad_due_dates(bronze: Layers) -> DataFrame:
     return bronze["crm_sales_details"].where(bad_int_date("sls_due_dt"))
 
 
+def sales_in_both_layers(raw_sales: DataFrame, columns: dict[str, tuple]) -> DataFrame:
+    """Each raw sales line twice, as bronze values and as cleaned silver values,
+    from one scan: ``layer`` plus, per name, (bronze expression, silver expression).
+
+    Silver sales are a row-wise cleaning of bronze, so checks over both layers
+    need not read the largest table twice."""
+    bronze = F.struct(F.lit("bronze").alias("layer"), *[b.alias(n) for n, (b, _) in columns.items()])
+    silver_ = F.struct(F.lit("silver").alias("layer"), *[v.alias(n) for n, (_, v) in columns.items()])
+    return raw_sales.select(F.inline(F.array(bronze, silver_)))
+
+
+def _dates_in_both_layers(raw_sales: DataFrame) -> DataFrame:
+    cleaned = clean_sales_expressions()
+    keys = {k: (F.col(k), F.col(k)) for k in ("sls_ord_num", "sls_prd_key", "sls_cust_id")}
+    dates = {out: (F.col(raw), date_to_int(cleaned[raw]))
+             for out, raw in (("order_dt", "sls_order_dt"), ("ship_dt", "sls_ship_dt"), ("due_dt", "sls_due_dt"))}
+    return sales_in_both_layers(raw_sales, {**keys, **dates})
+
+
 def date_order_violations(bronze: Layers, silver: Layers) -> DataFrame:
-    """Order dates after ship or due dates: raw integers on bronze, dates on silver."""
-    b = bronze["crm_sales_details"].where(order_after_ship_or_due("sls_order_dt", "sls_ship_dt", "sls_due_dt"))
-    s = silver["crm_sales_details"].where(order_after_ship_or_due("sls_order_dt", "sls_ship_dt", "sls_due_dt"))
-    keys = ["sls_ord_num", "sls_prd_key", "sls_cust_id"]
-    return union_all([
-        b.select(F.lit("bronze").alias("layer"), *keys, F.col("sls_order_dt").alias("order_dt"),
-                 F.col("sls_ship_dt").alias("ship_dt"), F.col("sls_due_dt").alias("due_dt")),
-        s.select(F.lit("silver").alias("layer"), *keys, date_to_int("sls_order_dt").alias("order_dt"),
-                 date_to_int("sls_ship_dt").alias("ship_dt"), date_to_int("sls_due_dt").alias("due_dt")),
-    ])
+    """Order dates after ship or due dates: raw integers on bronze, cleaned dates on
+    silver (compared as ``yyyyMMdd`` numbers, which order like the dates)."""
+    both = _dates_in_both_layers(bronze["crm_sales_details"])
+    return both.where(order_after_ship_or_due("order_dt", "ship_dt", "due_dt"))
+
+
+def _amounts_in_both_layers(raw_sales: DataFrame) -> DataFrame:
+    cleaned = clean_sales_expressions()
+    return sales_in_both_layers(raw_sales, {
+        "sls_sales": (F.col("sls_sales"), cleaned["sls_sales"]),
+        "sls_quantity": (F.col("sls_quntity"), cleaned["sls_quantity"]),
+        "sls_price": (F.col("sls_price"), cleaned["sls_price"]),
+    })
 
 
 def sales_inconsistencies(bronze: Layers, silver: Layers) -> DataFrame:
     """Lines whose amount, quantity and price disagree, sorted for review."""
-    b = bronze["crm_sales_details"].select(
-        F.lit("bronze").alias("layer"), "sls_sales", F.col("sls_quntity").alias("sls_quantity"), "sls_price")
-    s = silver["crm_sales_details"].select(F.lit("silver").alias("layer"), "sls_sales", "sls_quantity", "sls_price")
-    flagged = union_all([b, s]).where(sales_inconsistent("sls_sales", "sls_quantity", "sls_price"))
+    flagged = _amounts_in_both_layers(bronze["crm_sales_details"]).where(
+        sales_inconsistent("sls_sales", "sls_quantity", "sls_price"))
     return flagged.orderBy(*[F.col(c).asc_nulls_first() for c in ("layer", "sls_sales", "sls_quantity", "sls_price")])
 
 
@@ -206,10 +227,16 @@ def gender_conflicts(silver: Layers) -> DataFrame:
 
 def _counts(df: DataFrame, layer: str, table: str, checks: dict) -> DataFrame:
     """One aggregate over ``df`` counting each predicate; one output row per check."""
-    wide = df.agg(*[F.count_if(pred).alias(name) for name, pred in checks.items()])
+    return _layered_counts(df, table, {(layer, name): pred for name, pred in checks.items()})
+
+
+def _layered_counts(df: DataFrame, table: str, checks: dict) -> DataFrame:
+    """One aggregate over ``df`` counting predicates keyed by (layer, check name)."""
+    names = {key: f"_c{i}" for i, key in enumerate(checks)}
+    wide = df.agg(*[F.count_if(pred).alias(names[key]) for key, pred in checks.items()])
     rows = [F.struct(F.lit(layer).alias("layer"), F.lit(table).alias("table_name"),
-                     F.lit(name).alias("check_name"), F.col(name).cast("bigint").alias("violations"))
-            for name in checks]
+                     F.lit(name).alias("check_name"), F.col(names[(layer, name)]).cast("bigint").alias("violations"))
+            for layer, name in checks]
     return wide.select(F.inline(F.array(*rows)))
 
 
@@ -219,10 +246,23 @@ def _duplicate_count(df: DataFrame, key: str, layer: str, table: str) -> DataFra
                          F.lit("duplicate_key").alias("check_name"), F.col("violations").cast("bigint"))
 
 
+def _sales_counts(raw_sales: DataFrame) -> DataFrame:
+    """Bronze and silver sales checks counted in one pass over the raw lines."""
+    cleaned = clean_sales_expressions()
+    c = {k: F.col(k) for k in ("sls_order_dt", "sls_ship_dt", "sls_due_dt", "sls_sales", "sls_quntity", "sls_price")}
+    return _layered_counts(raw_sales, "crm_sales_details", {
+        ("bronze", "bad_due_date"): bad_int_date(c["sls_due_dt"]),
+        ("bronze", "date_order"): order_after_ship_or_due(c["sls_order_dt"], c["sls_ship_dt"], c["sls_due_dt"]),
+        ("bronze", "sales_inconsistent"): sales_inconsistent(c["sls_sales"], c["sls_quntity"], c["sls_price"]),
+        ("silver", "date_order"): order_after_ship_or_due(
+            cleaned["sls_order_dt"], cleaned["sls_ship_dt"], cleaned["sls_due_dt"]),
+        ("silver", "sales_inconsistent"): sales_inconsistent(
+            cleaned["sls_sales"], cleaned["sls_quantity"], cleaned["sls_price"]),
+    })
+
+
 def quality_report(bronze: Layers, silver: Layers, as_of: dt.datetime) -> DataFrame:
     """Violations per layer, table and check: 17 rows, zero counts included."""
-    sales_b = bronze["crm_sales_details"]
-    sales_s = silver["crm_sales_details"]
     frames = [
         _counts(bronze["crm_cust_info"], "bronze", "crm_cust_info",
                 {"null_key": null_key("cst_id"), "untrimmed_lastname": untrimmed("cst_lastname")}),
@@ -234,15 +274,7 @@ def quality_report(bronze: Layers, silver: Layers, as_of: dt.datetime) -> DataFr
         _counts(bronze["crm_prd_info"], "bronze", "crm_prd_info", {"bad_cost": bad_cost("prd_cost")}),
         _counts(silver["crm_prd_info"], "silver", "crm_prd_info",
                 {"bad_cost": bad_cost("prd_cost"), "start_after_end": starts_after_end("prd_start_dt", "prd_end_dt")}),
-        _counts(sales_b, "bronze", "crm_sales_details", {
-            "bad_due_date": bad_int_date("sls_due_dt"),
-            "date_order": order_after_ship_or_due("sls_order_dt", "sls_ship_dt", "sls_due_dt"),
-            "sales_inconsistent": sales_inconsistent("sls_sales", "sls_quntity", "sls_price"),
-        }),
-        _counts(sales_s, "silver", "crm_sales_details", {
-            "date_order": order_after_ship_or_due("sls_order_dt", "sls_ship_dt", "sls_due_dt"),
-            "sales_inconsistent": sales_inconsistent("sls_sales", "sls_quantity", "sls_price"),
-        }),
+        _sales_counts(bronze["crm_sales_details"]),
         _counts(bronze["erp_cust_az12"], "bronze", "erp_cust_az12",
                 {"birthdate_out_of_range": birthdate_out_of_range("bdate", as_of)}),
         _counts(bronze["erp_px_cat_g1v2"], "bronze", "erp_px_cat_g1v2",

@@ -108,7 +108,8 @@ def customer_cohort_retention(fact: DataFrame) -> DataFrame:
     """Customers active per month after their first-order month, per cohort."""
     active = fact.where(F.col("customer_key").isNotNull() & F.col("order_date").isNotNull()) \
         .select("customer_key", month_start("order_date").alias("order_month")).distinct()
-    cohorts = _first_months(fact).withColumnRenamed("first_month", "cohort_month")
+    # The first month is the earliest active month, so the fact is read once.
+    cohorts = active.groupBy("customer_key").agg(F.min("order_month").alias("cohort_month"))
     sizes = cohorts.groupBy("cohort_month").agg(_count().alias("cohort_size"))
     offsets = active.join(cohorts, "customer_key").select(
         "cohort_month", "customer_key",

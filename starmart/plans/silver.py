@@ -80,20 +80,25 @@ def silver_products(bronze: DataFrame, as_of: dt.datetime) -> DataFrame:
     )
 
 
+def clean_sales_expressions() -> dict[str, Column]:
+    """The silver sales values as expressions over the raw bronze columns, by name."""
+    s, q, p = "sls_sales", "sls_quntity", "sls_price"
+    return {
+        "sls_ord_num": F.col("sls_ord_num"),
+        "sls_prd_key": F.col("sls_prd_key"),
+        "sls_cust_id": F.col("sls_cust_id"),
+        "sls_order_dt": int_to_date("sls_order_dt"),
+        "sls_ship_dt": int_to_date("sls_ship_dt"),
+        "sls_due_dt": int_to_date("sls_due_dt"),
+        "sls_sales": repaired_sales(s, q, p),
+        "sls_quantity": F.col(q),
+        "sls_price": repaired_price(s, q, p),
+    }
+
+
 def clean_sales_columns() -> list[Column]:
     """The silver sales projection over raw bronze columns, without the load stamp."""
-    s, q, p = "sls_sales", "sls_quntity", "sls_price"
-    return [
-        F.col("sls_ord_num"),
-        F.col("sls_prd_key"),
-        F.col("sls_cust_id"),
-        int_to_date("sls_order_dt").alias("sls_order_dt"),
-        int_to_date("sls_ship_dt").alias("sls_ship_dt"),
-        int_to_date("sls_due_dt").alias("sls_due_dt"),
-        repaired_sales(s, q, p).alias("sls_sales"),
-        F.col(q).alias("sls_quantity"),
-        repaired_price(s, q, p).alias("sls_price"),
-    ]
+    return [expr.alias(name) for name, expr in clean_sales_expressions().items()]
 
 
 def silver_sales(bronze: DataFrame, as_of: dt.datetime) -> DataFrame:
