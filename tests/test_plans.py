@@ -42,3 +42,9 @@ def test_sales_scan_reads_only_needed_columns(spark):
 def test_filters_reach_the_scan(spark):
     p = plan(jobs.null_key_rows(spark, data_dir("sf0.001")))
     assert "PushedFilters: [IsNull(cst_id)]" in p
+
+
+def test_bronze_and_silver_sales_checks_read_the_lines_once(spark):
+    for name in ("quality_report", "sales_inconsistencies", "date_order_violations"):
+        p = plan(getattr(jobs, name)(spark, data_dir("sf0.001")))
+        assert len(re.findall(r"Location: InMemoryFileIndex[^\n]*crm_sales_details", p)) == 1, name
