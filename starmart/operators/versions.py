@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, Window
 from pyspark.sql import functions as F
 
 
@@ -25,7 +25,3 @@ def validity_end(start: Column, partition: Column, order: Sequence[Column]) -> C
     """
     return F.date_sub(next_value(start, partition, order).cast("date"), 1)
 
-
-def with_previous(df: DataFrame, value: str, partition: Column, order: Sequence[Column],
-                  name: str) -> DataFrame:
-    return df.withColumn(name, previous_value(F.col(value), partition, order))

@@ -108,7 +108,3 @@ GOLD_DDL = {
 
 GOLD_TABLES = tuple(GOLD_DDL)
 
-
-def text_columns(schema: T.StructType) -> list[str]:
-    """Names of the string columns of a schema, in order."""
-    return [f.name for f in schema.fields if isinstance(f.dataType, T.StringType)]

@@ -46,3 +46,9 @@ def reference_sql(name: str) -> str:
 def test_query_matches_reference_sql(spark, fresh_warehouse, name, dataset):
     folder = data_dir(dataset)
     assert_same(getattr(jobs, name)(spark, folder), reference_sql(name), folder, ordered=name in ORDERED)
+
+
+def test_dry_run_load_counts_match_the_load(spark):
+    from starmart.sources import read_table
+    folder = data_dir("odd")
+    assert_same(ingest.load_counts(read_table(spark, folder, "extract_lines")), ingest.LOAD_BRONZE_SQL, folder)
