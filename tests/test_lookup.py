@@ -7,7 +7,7 @@ from starmart.operators.lookup import hot_keys
 
 
 def test_salted_lookup_equals_plain_left_join(spark):
-    # A third of the rows share key 0; some keys are NULL, some match nothing,
+    # Made-up rows for the test. A third of the rows share key 0; some keys are NULL, some match nothing,
     # key 0 and key 5 have two dimension rows each (fan-out).
     facts = spark.range(0, 60_000).select(
         F.when(F.col("id") % 3 == 0, F.lit(0)).when(F.col("id") % 97 == 0, F.lit(None))

@@ -1,4 +1,7 @@
-"""Edge cases of the cleaning rules, joins and CSV parsing on small hand-made rows."""
+"""Edge cases of the cleaning rules, joins and CSV parsing on small hand-made rows.
+
+Every customer, product, sale and delivery line below is made up for the tests.
+"""
 
 import datetime as dt
 
