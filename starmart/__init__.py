@@ -18,4 +18,4 @@ Subpackages:
 * ``streaming``  Structured Streaming versions of the sales loads
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
