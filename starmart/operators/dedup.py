@@ -16,7 +16,8 @@ def first_per_key(df: DataFrame, key: str, order: Sequence[str], last: bool = Fa
     Implemented as ``min(struct(order..., rest...))`` per key rather than a
     ranking window: the minimum is a partial aggregate, so each task reduces its
     rows per key before the shuffle and a key holding a large share of all rows
-    costs no more than any other. Rows with a NULL key form their own group and
+    costs no more than any other. (Spark runs it as a sort-based aggregate,
+    since the buffer is a struct of variable-length values.) Rows with a NULL key form their own group and
     are returned like any other; callers filter them first when they must go.
     """
     rest = [c for c in df.columns if c != key and c not in order]

@@ -128,3 +128,5 @@ def test_customer_clusters_cover_every_buying_customer(spark):
         .select("customer_key").distinct()
     assert clusters.count() == buyers.count() == clusters.select("customer_key").distinct().count()
     assert {r.cluster for r in clusters.select("cluster").distinct().collect()} <= {0, 1, 2, 3}
+    means = [r[1] for r in clusters.groupBy("cluster").agg(F.avg("monetary")).orderBy("cluster").collect()]
+    assert means == sorted(means)

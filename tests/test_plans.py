@@ -48,3 +48,13 @@ def test_bronze_and_silver_sales_checks_read_the_lines_once(spark):
     for name in ("quality_report", "sales_inconsistencies", "date_order_violations"):
         p = plan(getattr(jobs, name)(spark, data_dir("sf0.001")))
         assert len(re.findall(r"Location: InMemoryFileIndex[^\n]*crm_sales_details", p)) == 1, name
+
+
+def test_customer_deduplication_combines_rows_before_the_shuffle(spark):
+    p = plan(jobs.silver_customers(spark, data_dir("sf0.001")))
+    physical = p.split("== Physical Plan ==")[-1]
+    nodes = re.split(r"\n\((\d+)\) ", physical)
+    numbered = {int(nodes[i]): nodes[i + 1] for i in range(1, len(nodes) - 1, 2)}
+    partial = min(n for n, text in numbered.items() if "partial_min" in text)
+    exchange = min(n for n, text in numbered.items() if text.startswith("Exchange"))
+    assert partial < exchange
