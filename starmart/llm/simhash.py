@@ -88,7 +88,9 @@ def close_pairs(a: np.ndarray, b: np.ndarray, distance: int) -> Iterator[tuple[n
         al, ah, bl, bh, differ = pairs
         single = (ah - al == 1) & (bh - bl == 1)
         i, j = al[single], bl[single]
-        near = (np.bitwise_count(a[i] ^ b[j]) <= distance) & (~same | (i != j))
+        near = np.bitwise_count(a[i] ^ b[j]) <= distance
+        if same:
+            near &= i != j
         if near.any():
             yield i[near], j[near]
         al, ah, bl, bh, differ = pairs[:, ~single]
