@@ -31,4 +31,4 @@ def customer_id_from_text(c: ColumnOrName) -> Column:
     """Text customer id as a number: surrounding spaces and leading zeros allowed,
     anything else (signs, letters, inner spaces) gives NULL and so matches nothing."""
     t = F.trim(col(c))
-    return F.when(t.rlike("^[0-9]+$"), t.try_cast("bigint"))
+    return F.when(t.rlike(r"^[0-9]+\z"), t.try_cast("bigint"))

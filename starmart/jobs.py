@@ -11,37 +11,47 @@ from pyspark.sql import DataFrame, SparkSession
 
 import uuid
 
-from . import __version__
 from . import streaming
-from .plans import analytics, ingest, merges, pipeline, quality, reports, silver
+from .plans import analytics, ingest, merges, pipeline, quality, reports
+from .schemas import BRONZE_TABLES
 from .sources import SnapshotStore, publish_views, read_table, warehouse_dir
 from .warehouse import Warehouse
 
 
 # -- silver -----------------------------------------------------------------
 
+def _written(spark: SparkSession, source_dir: str, df: DataFrame, layer: str, table: str) -> DataFrame:
+    """Writes a table to the warehouse, in place of the one before, and returns it."""
+    store = _store(spark, source_dir)
+    return store.open(layer, table, store.write(df, layer, table, uuid.uuid4().hex[:16]))
+
+
+def _written_silver(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
+    return _written(spark, source_dir, Warehouse(spark, source_dir).silver[table], "silver", table)
+
+
 def silver_customers(spark: SparkSession, source_dir: str) -> DataFrame:
-    return Warehouse(spark, source_dir).silver["crm_cust_info"]
+    return _written_silver(spark, source_dir, "crm_cust_info")
 
 
 def silver_products(spark: SparkSession, source_dir: str) -> DataFrame:
-    return Warehouse(spark, source_dir).silver["crm_prd_info"]
+    return _written_silver(spark, source_dir, "crm_prd_info")
 
 
 def silver_sales(spark: SparkSession, source_dir: str) -> DataFrame:
-    return Warehouse(spark, source_dir).silver["crm_sales_details"]
+    return _written_silver(spark, source_dir, "crm_sales_details")
 
 
 def silver_demographics(spark: SparkSession, source_dir: str) -> DataFrame:
-    return Warehouse(spark, source_dir).silver["erp_cust_az12"]
+    return _written_silver(spark, source_dir, "erp_cust_az12")
 
 
 def silver_locations(spark: SparkSession, source_dir: str) -> DataFrame:
-    return Warehouse(spark, source_dir).silver["erp_loc_a101"]
+    return _written_silver(spark, source_dir, "erp_loc_a101")
 
 
 def silver_categories(spark: SparkSession, source_dir: str) -> DataFrame:
-    return Warehouse(spark, source_dir).silver["erp_px_cat_g1v2"]
+    return _written_silver(spark, source_dir, "erp_px_cat_g1v2")
 
 
 # -- gold -------------------------------------------------------------------
@@ -158,7 +168,7 @@ def gender_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
     wh = Warehouse(spark, source_dir)
-    return quality.quality_report(wh.bronze, wh.silver, wh.as_of)
+    return _written(spark, source_dir, quality.quality_report(wh.bronze, wh.silver, wh.as_of), "reports", "quality_report")
 
 
 # -- reports over the star --------------------------------------------------
@@ -309,78 +319,51 @@ def load_silver(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def build_gold(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Builds and publishes the star from the silver layer of the source tables."""
+    """Builds the star that the reports read, unless it is built from the source tables as they are, and publishes it."""
     wh = Warehouse(spark, source_dir)
-    return pipeline.build_gold(wh.silver, _store(spark, source_dir), uuid.uuid4().hex[:16])
+    return pipeline.build_gold(wh.silver, _store(spark, source_dir), wh.run_id("star", BRONZE_TABLES))
 
 
 def warehouse_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     """Delivery to bronze, silver, gold and quality report; a rerun over the same
-    delivery and date resumes the same run."""
+    delivery and date resumes the same run, and a changed delivery starts anew."""
     wh = Warehouse(spark, source_dir)
-    run_id = pipeline.run_id_for(source_dir, wh.as_of, __version__)
     lines = read_table(spark, source_dir, "extract_lines")
-    return pipeline.warehouse_refresh(lines, _store(spark, source_dir), run_id, wh.as_of)
-
+    return pipeline.warehouse_refresh(lines, _store(spark, source_dir), wh.run_id("refresh", ["extract_lines"]), wh.as_of)
 
-# -- applying a delivery to stored tables -----------------------------------
 
-def _delivered(spark: SparkSession, source_dir: str, table: str, *keep: str) -> DataFrame:
-    from .sources.csv_lines import accepted_rows, parse_lines
-    return accepted_rows(parse_lines(read_table(spark, source_dir, "extract_lines")), table, *keep)
+DELIVERIES = ("extract_lines", "next_extract_lines")
 
 
-def customer_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Merges the delivered customer records into the customer table and stores the result.
-
-    The stored table keeps the winning raw records; the cleaned table is derived
-    from them, so applying the same delivery again changes nothing."""
+def apply_deliveries(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Brings the whole warehouse up to date with two deliveries in turn; reports every table's rows after each."""
     wh = Warehouse(spark, source_dir)
-    store = _store(spark, source_dir)
-    run = uuid.uuid4().hex[:16]
-    delivered = _delivered(spark, source_dir, "crm_cust_info")
-    merged = merges.merged_customer_records(wh.bronze["crm_cust_info"], delivered)
-    raw = spark.read.parquet(store.write(merged, "merged", "crm_cust_info", run))
-    cleaned = silver.clean_customers(raw, wh.as_of)
-    return spark.read.parquet(store.write(cleaned, "silver", "crm_cust_info", run))
+    lines = [read_table(spark, source_dir, t) for t in DELIVERIES]
+    run_id = wh.run_id("deliveries", [*BRONZE_TABLES, *DELIVERIES])
+    return pipeline.apply_deliveries(wh.bronze, lines, _store(spark, source_dir), run_id, wh.as_of)
 
 
-def product_version_merge(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Applies the delivered product versions by version id and stores the cleaned table."""
-    wh = Warehouse(spark, source_dir)
-    store = _store(spark, source_dir)
-    run = uuid.uuid4().hex[:16]
-    delivered = _delivered(spark, source_dir, "crm_prd_info")
-    merged = merges.merged_product_versions(wh.bronze["crm_prd_info"], delivered)
-    raw = spark.read.parquet(store.write(merged, "merged", "crm_prd_info", run))
-    return spark.read.parquet(store.write(silver.silver_products(raw, wh.as_of), "silver", "crm_prd_info", run))
+# -- applying a delivery to stored tables -----------------------------------
 
+def customer_upsert(spark: SparkSession, source_dir: str, delivery: str = "extract_lines") -> DataFrame:
+    """Merges the delivered customer records into the silver customer table."""
+    wh = Warehouse(spark, source_dir)
+    return merges.upsert_customers(wh.bronze["crm_cust_info"], read_table(spark, source_dir, delivery),
+                                   _store(spark, source_dir), uuid.uuid4().hex[:16], wh.as_of)
 
-def sales_incremental_append(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Appends the delivered sales lines, cleaned, to a stored silver sales table.
 
-    The table starts as the cleaned bulk extract; each append adds only lines
-    whose file and line number it does not hold yet, as new files, so earlier
-    rows are never rewritten and a repeated delivery adds nothing."""
+def product_version_merge(spark: SparkSession, source_dir: str, delivery: str = "extract_lines") -> DataFrame:
+    """Applies the delivered product versions by version id to the silver product table."""
     wh = Warehouse(spark, source_dir)
-    path = f"{warehouse_dir(spark, source_dir)}/appended/crm_sales_details"
-    stored = _read_or_none(spark, path)
-    if stored is None:
-        merges.cleaned_sales_with_source(wh.bronze["crm_sales_details"], wh.as_of) \
-            .write.mode("append").parquet(path)
-        stored = spark.read.parquet(path)
-    delivered = _delivered(spark, source_dir, "crm_sales_details", "file_name", "line_no")
-    fresh = merges.new_sales_lines(delivered, stored)
-    merges.cleaned_sales_with_source(fresh, wh.as_of).write.mode("append").parquet(path)
-    return merges.sales_without_source(spark.read.parquet(path))
+    return merges.merge_products(wh.bronze["crm_prd_info"], read_table(spark, source_dir, delivery),
+                                 _store(spark, source_dir), uuid.uuid4().hex[:16], wh.as_of)
 
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    from pyspark.sql.utils import AnalysisException
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+def sales_incremental_append(spark: SparkSession, source_dir: str, delivery: str = "extract_lines") -> DataFrame:
+    """Appends the delivered sales lines, cleaned, to the silver sales table."""
+    wh = Warehouse(spark, source_dir)
+    return merges.append_sales(wh.bronze["crm_sales_details"], wh.run_id("sales", ["crm_sales_details"]),
+                               read_table(spark, source_dir, delivery), _store(spark, source_dir), uuid.uuid4().hex[:16], wh.as_of)
 
 
 # -- streaming ---------------------------------------------------------------
@@ -463,3 +446,22 @@ def sales_by_weekday(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def repeat_purchase_rate(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.repeat_purchase_rate(Warehouse(spark, source_dir).fact)
+
+
+def pareto_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.pareto_customers(Warehouse(spark, source_dir).fact)
+
+
+def sales_cube(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = Warehouse(spark, source_dir)
+    return reports.sales_cube(wh.fact, wh.dim_customers, wh.dim_products)
+
+
+def sales_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = Warehouse(spark, source_dir)
+    return reports.sales_reconciliation(wh.bronze["crm_sales_details"], wh.fact)
+
+
+def product_lifecycle(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = Warehouse(spark, source_dir)
+    return reports.product_lifecycle(wh.bronze["crm_prd_info"], wh.silver["crm_sales_details"], wh.as_of)

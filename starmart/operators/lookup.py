@@ -8,6 +8,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..sources.session import ensure_checkpoint_dir
+
 # A dimension side is broadcast only when it has at most this many rows after
 # projection to the lookup columns. Override with ``starmart.broadcast.maxRows``.
 DEFAULT_MAX_BROADCAST_ROWS = 2_000_000
@@ -30,9 +32,8 @@ def max_broadcast_rows(df: DataFrame) -> int:
 
 
 def fits_broadcast(df: DataFrame, limit: int | None = None) -> bool:
-    """True when ``df`` has at most ``limit`` rows; stops counting early."""
-    limit = max_broadcast_rows(df) if limit is None else limit
-    return df.limit(limit + 1).count() <= limit
+    """True when ``df`` has at most ``limit`` rows. Every task counts its own rows, so none are moved."""
+    return df.count() <= (max_broadcast_rows(df) if limit is None else limit)
 
 
 def hot_keys(df: DataFrame, key: str, min_rows: int, sample: float = HOT_KEY_SAMPLE) -> DataFrame:
@@ -40,8 +41,8 @@ def hot_keys(df: DataFrame, key: str, min_rows: int, sample: float = HOT_KEY_SAM
 
     At most ``sample rows / (min_rows * sample)`` keys qualify, so the result is
     small enough to broadcast whatever the table's size. The estimate only
-    decides where rows are spread, never which rows match, so a missed or extra
-    key changes speed, not results."""
+    decides where rows are spread, so a missed or extra key changes speed, not
+    results, as long as both sides of a join use the same keys."""
     threshold = max(1, int(min_rows * sample))
     sampled = df.select(key).where(F.col(key).isNotNull()).sample(fraction=sample, seed=29)
     return sampled.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= threshold).select(key)
@@ -70,11 +71,12 @@ def salted_left_join(left: DataFrame, right: DataFrame, key: str, hot: DataFrame
     A left row of a hot key goes to the bucket given by a hash of its own
     values (deterministic, so a retried task sends it to the same bucket); the
     right rows of hot keys are copied to every bucket, other keys use bucket 0.
+    Left rows with a NULL key match nothing and are spread in the same way.
     Every left row still meets every right row of its key exactly once."""
     flagged = F.broadcast(hot.withColumn("_hot", F.lit(True)))
     row_hash = F.xxhash64(*[F.col(c) for c in left.columns])
     salted_left = left.join(flagged, key, "left").withColumn(
-        "_salt", F.when(F.col("_hot"), F.pmod(row_hash, F.lit(buckets))).otherwise(F.lit(0)).cast("int")
+        "_salt", F.when(F.col("_hot") | F.col(key).isNull(), F.pmod(row_hash, F.lit(buckets))).otherwise(F.lit(0)).cast("int")
     ).drop("_hot")
     salted_right = right.join(flagged, key, "left").withColumn(
         "_salt", F.explode(F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(F.array(F.lit(0))))
@@ -98,6 +100,8 @@ def left_lookup(left: DataFrame, right: DataFrame, left_key: Column, right_key:
     side = right.withColumnRenamed(right_key, "_lookup_key")
     if fits_broadcast(side, limit):
         return _join(keyed, F.broadcast(side), ["_lookup_key"], condition).drop("_lookup_key")
-    hot = hot_keys(keyed, "_lookup_key", _setting(left, "starmart.skew.hotRows", DEFAULT_HOT_ROWS))
+    # Stored once, because both sides must be salted by the same keys.
+    ensure_checkpoint_dir(left.sparkSession)
+    hot = hot_keys(keyed, "_lookup_key", _setting(left, "starmart.skew.hotRows", DEFAULT_HOT_ROWS)).checkpoint()
     buckets = _setting(left, "starmart.skew.buckets", DEFAULT_SALT_BUCKETS)
     return salted_left_join(keyed, side, "_lookup_key", hot, buckets, condition).drop("_lookup_key")

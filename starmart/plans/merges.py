@@ -1,39 +1,44 @@
-"""Applying a delivery to the stored tables: upsert, version merge and append.
+"""Applying deliveries to the stored tables: upsert, version merge and append.
 
-Spark's plain Parquet tables have no MERGE, so each operation is expressed
-with joins and unions over the stored snapshot and the delivered rows, and the
-result is written as a new snapshot (or, for the append, as new files only).
-All three are idempotent: applying the same delivery again changes nothing.
+Accepted lines go to a log per table that only grows and remembers each line's
+file and number, so a line that comes again is not applied again. The merged
+tables follow from the source table and the log, and each is committed together
+with the log, so an interrupted merge changes neither.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..operators import first_per_key
+from ..schemas import BRONZE
+from ..sources import SnapshotStore
+from ..sources.csv_lines import accepted_rows, parse_lines
+from ..sources.snapshots import PATH_SEPARATOR, Written
 from . import silver
 
-# Lineage columns kept with appended sales so a repeated delivery can be recognised.
-SOURCE_FILE = "_source_file"
-SOURCE_LINE = "_source_line"
+LOG = "delivered"
+LINE = ["file_name", "line_no"]
 
 
 def merged_customer_records(existing: DataFrame, delivered: DataFrame) -> DataFrame:
     """The winning raw record per customer id among the stored and delivered records.
 
     The warehouse keeps the earliest record per id, so merging is taking the
-    first record per id of the union; since that choice is a minimum, merging
-    the same delivery again selects the same records."""
+    first record per id of the union."""
     candidates = existing.unionByName(delivered).where(F.col("cst_id").isNotNull())
     return first_per_key(candidates, "cst_id", silver.CUSTOMER_KEEP_ORDER)
 
 
-def customer_upsert(existing: DataFrame, delivered: DataFrame, as_of: dt.datetime) -> DataFrame:
-    """Cleaned customer table after merging delivered records into the stored ones."""
-    return silver.clean_customers(merged_customer_records(existing, delivered), as_of)
+def latest_versions(log: DataFrame) -> DataFrame:
+    """Of each version id, the rows of the last delivery that had it; rows without an id all stay."""
+    last = log.groupBy("prd_id").agg(F.max("delivery").alias("_last"))
+    known = log.join(last, "prd_id").where(F.col("delivery") == F.col("_last")).drop("_last")
+    return known.unionByName(log.where(F.col("prd_id").isNull()))
 
 
 def merged_product_versions(existing: DataFrame, delivered: DataFrame) -> DataFrame:
@@ -44,30 +49,58 @@ def merged_product_versions(existing: DataFrame, delivered: DataFrame) -> DataFr
     return kept.unionByName(delivered)
 
 
-def product_version_merge(existing: DataFrame, delivered: DataFrame, as_of: dt.datetime) -> DataFrame:
-    """Cleaned product table after the merge, validity ranges recomputed across old and new versions."""
-    return silver.silver_products(merged_product_versions(existing, delivered), as_of)
-
-
-def new_sales_lines(delivered: DataFrame, stored: DataFrame | None) -> DataFrame:
-    """Delivered lines (with ``file_name`` and ``line_no``) not yet in the stored table."""
-    if stored is None:
-        return delivered
-    seen = stored.where(F.col(SOURCE_FILE).isNotNull()).select(
-        F.col(SOURCE_FILE).alias("file_name"), F.col(SOURCE_LINE).alias("line_no"))
-    return delivered.join(seen, ["file_name", "line_no"], "left_anti")
-
-
-def cleaned_sales_with_source(bronze_sales: DataFrame, as_of: dt.datetime) -> DataFrame:
-    """Silver sales rows tagged with their delivered file and line (NULL for bulk rows)."""
-    file_col = F.col("file_name") if "file_name" in bronze_sales.columns else F.lit(None).cast("string")
-    line_col = F.col("line_no") if "line_no" in bronze_sales.columns else F.lit(None).cast("bigint")
-    return bronze_sales.select(*silver.clean_sales_columns(), silver.as_of_literal(as_of).alias("dwh_create_date"),
-                               file_col.alias(SOURCE_FILE), line_col.alias(SOURCE_LINE))
-
-
-def sales_without_source(df: DataFrame) -> DataFrame:
-    return df.drop(SOURCE_FILE, SOURCE_LINE)
+def log_delivery(lines: DataFrame, table: str, store: SnapshotStore, run_id: str,
+                 clean: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> Written:
+    """Adds the accepted lines of ``table`` that are new to its log, as files of their own.
+
+    Returns all of the log's files, not committed yet. ``clean`` turns bronze
+    rows into the rows to keep and leaves the line's file and number."""
+    logged = store.current_path(LOG, table)
+    parts = logged.split(PATH_SEPARATOR) if logged else []
+    fresh = accepted_rows(parse_lines(lines), table, *LINE)
+    if parts:
+        fresh = fresh.join(store.spark.read.parquet(*parts).select(*LINE), LINE, "left_anti")
+        if fresh.isEmpty():
+            return Written(LOG, table, logged, 0.0)
+    part = store.write_files(clean(fresh).withColumn("delivery", F.lit(len(parts) + 1)), LOG, table, run_id)
+    return part._replace(path=PATH_SEPARATOR.join([*parts, part.path]))
+
+
+def upsert_customers(existing: DataFrame, lines: DataFrame, store: SnapshotStore, run_id: str, as_of: dt.datetime) -> DataFrame:
+    """Writes and returns the cleaned customers of the table and all deliveries so far."""
+    table = "crm_cust_info"
+    log = log_delivery(lines, table, store, run_id)
+    delivered = store.open(LOG, table, log.path).select(BRONZE[table].fieldNames())
+    merged = silver.clean_customers(merged_customer_records(existing, delivered), as_of)
+    store.commit(run_id, log, store.write_files(merged, "silver", table, run_id))
+    return store.read("silver", table)
+
+
+def merge_products(existing: DataFrame, lines: DataFrame, store: SnapshotStore, run_id: str, as_of: dt.datetime) -> DataFrame:
+    """Writes and returns the cleaned product versions, validity ranges recomputed across old and new versions."""
+    table = "crm_prd_info"
+    log = log_delivery(lines, table, store, run_id)
+    delivered = latest_versions(store.open(LOG, table, log.path)).select(BRONZE[table].fieldNames())
+    merged = silver.silver_products(merged_product_versions(existing, delivered), as_of)
+    store.commit(run_id, log, store.write_files(merged, "silver", table, run_id))
+    return store.read("silver", table)
+
+
+def append_sales(existing: DataFrame, existing_id: str, lines: DataFrame, store: SnapshotStore, run_id: str,
+                 as_of: dt.datetime) -> DataFrame:
+    """Appends the delivered lines, cleaned, to the silver sales table and returns it.
+
+    The table consists of the cleaned source table and the log's files. Earlier
+    lines are cleaned again only when the source table, which ``existing_id``
+    names, has changed."""
+    table = "crm_sales_details"
+    bulk = store.committed_path("source", table, existing_id) or \
+        store.write(silver.silver_sales(existing, as_of), "source", table, existing_id)
+    log = log_delivery(lines, table, store, run_id, lambda rows: rows.select(
+        *silver.clean_sales_columns(), silver.as_of_literal(as_of).alias("dwh_create_date"), *LINE))
+    whole = log._replace(layer="silver", path=PATH_SEPARATOR.join([bulk, log.path]))
+    store.commit(run_id, log, whole)
+    return store.read("silver", table)
 
 
 # Reference SQL (DuckDB) over the tables and ``extract_lines``, as used by the tests.

@@ -12,15 +12,17 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+from collections.abc import Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions import join_key, remove_dashes, strip_nas_prefix
 from ..operators import union_all
-from ..schemas import BRONZE_TABLES, GOLD_TABLES
-from ..sources import SnapshotStore, ensure_checkpoint_dir, publish_views
-from ..sources.csv_lines import accepted_rows, parse_lines, rejected_lines
+from ..schemas import BRONZE_TABLES, GOLD_TABLES, SOURCE_FILES
+from ..sources import LoadError, SnapshotStore, ensure_checkpoint_dir, publish_views
+from ..sources.csv_lines import accepted_rows, parse_lines, read_csv_files, rejected_lines
 from . import gold, quality, silver
 
 STAGING = "staging"
@@ -53,13 +55,20 @@ def _rows(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).agg(F.count(F.lit(1)).cast("bigint").alias("rows"))
 
 
-def write_bronze(lines: DataFrame, store: SnapshotStore, run_id: str) -> dict[str, str]:
+def write_bronze(lines: DataFrame, store: SnapshotStore, run_id: str, max_rejected: float = 1.0) -> dict[str, str]:
     """Classifies a delivery once into a staging snapshot partitioned by target
     table, then writes each bronze table from its own partition, and the
-    quarantine. Returns the snapshot path of each."""
+    quarantine. Returns the snapshot path of each.
+
+    When more than a share ``max_rejected`` of a table's lines is rejected, the
+    load fails before any table is replaced, naming the table."""
     spark = lines.sparkSession
     staged = _ensure(store, STAGING, PARSED_LINES, run_id, lambda: parse_lines(lines), ("table_name",))
     parsed = spark.read.parquet(staged)
+    if max_rejected < 1:
+        share = F.avg(F.col("reason").isNotNull().cast("int"))
+        for bad in parsed.groupBy("table_name").agg(share.alias("share")).where(F.col("share") > max_rejected).orderBy("table_name").take(1):
+            raise LoadError("bronze", bad.table_name, ValueError(f"{bad.share:.1%} of its lines are rejected; the limit is {max_rejected:.1%}"))
     builders = {t: (lambda t=t: accepted_rows(parsed, t)) for t in BRONZE_TABLES}
     builders[REJECTS] = lambda: rejected_lines(parsed)
     return _ensure_all(store, "bronze", run_id, builders)
@@ -79,6 +88,12 @@ def load_bronze(lines: DataFrame, store: SnapshotStore, run_id: str) -> DataFram
     return bronze_report(lines.sparkSession, write_bronze(lines, store, run_id))
 
 
+def load_csv_files(spark: SparkSession, root: str, store: SnapshotStore, run_id: str, files: Mapping[str, str] = SOURCE_FILES,
+                   max_rejected: float = 1.0) -> DataFrame:
+    """Loads the CSV files under ``root`` into bronze and reports rows loaded and rejected per table."""
+    return bronze_report(spark, write_bronze(read_csv_files(spark, root, files), store, run_id, max_rejected))
+
+
 def write_silver(bronze: dict[str, DataFrame], store: SnapshotStore, run_id: str,
                  as_of: dt.datetime) -> dict[str, str]:
     """Writes the six silver tables; the steps are independent of each other."""
@@ -97,20 +112,25 @@ def load_silver(bronze: dict[str, DataFrame], store: SnapshotStore, run_id: str,
     return read.join(written, "table_name")
 
 
-def write_gold(silver_tables: dict[str, DataFrame], store: SnapshotStore, run_id: str) -> dict[str, str]:
-    """Writes both dimensions, then the fact from the written dimensions, so the
-    three always agree on their surrogate keys."""
-    spark = next(iter(silver_tables.values())).sparkSession
+def write_gold(silver_tables: Mapping[str, DataFrame], store: SnapshotStore, run_id: str) -> dict[str, str]:
+    """Writes both dimensions, then the fact from the written dimensions, and
+    commits the three together, so that readers never see keys of two builds."""
+    done = {t: store.committed_path("gold", t, run_id) for t in GOLD_TABLES}
+    if all(done.values()):
+        return done
+    spark = store.spark
     ensure_checkpoint_dir(spark)
-    paths = _ensure_all(store, "gold", run_id, {
-        "dim_customers": lambda: gold.dim_customers(
-            silver_tables["crm_cust_info"], silver_tables["erp_cust_az12"], silver_tables["erp_loc_a101"]),
-        "dim_products": lambda: gold.dim_products(silver_tables["crm_prd_info"], silver_tables["erp_px_cat_g1v2"]),
-    })
-    paths["fact_sales"] = _ensure(store, "gold", "fact_sales", run_id, lambda: gold.fact_sales(
-        silver_tables["crm_sales_details"], spark.read.parquet(paths["dim_products"]),
-        spark.read.parquet(paths["dim_customers"])))
-    return paths
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        customers = pool.submit(lambda: store.write_files(gold.dim_customers(
+            silver_tables["crm_cust_info"], silver_tables["erp_cust_az12"], silver_tables["erp_loc_a101"]), "gold", "dim_customers", run_id))
+        products = pool.submit(lambda: store.write_files(gold.dim_products(
+            silver_tables["crm_prd_info"], silver_tables["erp_px_cat_g1v2"]), "gold", "dim_products", run_id))
+        written = [customers.result(), products.result()]
+    written.append(store.write_files(gold.fact_sales(
+        silver_tables["crm_sales_details"], spark.read.parquet(written[1].path), spark.read.parquet(written[0].path)),
+        "gold", "fact_sales", run_id))
+    store.commit(run_id, *written)
+    return {w.table: w.path for w in written}
 
 
 def publish_gold(spark: SparkSession, paths: dict[str, str]) -> None:
@@ -122,9 +142,9 @@ def gold_report(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
     return union_all([_rows(spark, paths[t]).select(F.lit(t).alias("table_name"), "rows") for t in GOLD_TABLES])
 
 
-def build_gold(silver_tables: dict[str, DataFrame], store: SnapshotStore, run_id: str) -> DataFrame:
+def build_gold(silver_tables: Mapping[str, DataFrame], store: SnapshotStore, run_id: str) -> DataFrame:
     """Builds and publishes the star; reports the rows of each gold table."""
-    spark = next(iter(silver_tables.values())).sparkSession
+    spark = store.spark
     paths = write_gold(silver_tables, store, run_id)
     publish_gold(spark, paths)
     return gold_report(spark, paths)
@@ -155,6 +175,46 @@ def warehouse_refresh(lines: DataFrame, store: SnapshotStore, run_id: str, as_of
            for t in GOLD_TABLES])
 
 
+# Key by which a delivered row replaces the stored rows of a table, as cleaned in
+# silver; the other tables only grow.
+REPLACE_KEYS = {
+    "crm_prd_info": lambda: F.col("prd_id"),
+    "erp_cust_az12": lambda: join_key(strip_nas_prefix("cid")),
+    "erp_loc_a101": lambda: join_key(remove_dashes("cid")),
+    "erp_px_cat_g1v2": lambda: join_key("id"),
+}
+
+
+def merged_rows(table: str, stored: DataFrame, delivered: DataFrame) -> DataFrame:
+    """The bronze table after a delivery."""
+    if table in REPLACE_KEYS:
+        key = REPLACE_KEYS[table]()
+        keys = delivered.select(key.alias("_key")).distinct()
+        stored = stored.withColumn("_key", key).join(keys, "_key", "left_anti").drop("_key")
+    return stored.unionByName(delivered)
+
+
+def apply_deliveries(bronze: Mapping[str, DataFrame], deliveries: Sequence[DataFrame], store: SnapshotStore, run_id: str,
+                     as_of: dt.datetime) -> DataFrame:
+    """Merges deliveries into the bronze tables one after another, each into the
+    stored result of the one before, and rebuilds silver and gold after each.
+
+    Rerunning with the same ``run_id`` resumes after the last committed table.
+    Returns ``delivery, layer, table_name, rows``."""
+    spark, reports = store.spark, []
+    for n, lines in enumerate(deliveries, start=1):
+        run = f"{run_id}-{n}"
+        parsed = spark.read.parquet(_ensure(store, STAGING, PARSED_LINES, run, lambda: parse_lines(lines), ("table_name",)))
+        builders = {t: (lambda t=t: merged_rows(t, bronze[t], accepted_rows(parsed, t))) for t in BRONZE_TABLES}
+        paths = {"bronze": _ensure_all(store, "bronze", run, builders | {REJECTS: lambda: rejected_lines(parsed)})}
+        bronze = {t: spark.read.parquet(paths["bronze"][t]) for t in BRONZE_TABLES}
+        paths["silver"] = write_silver(bronze, store, run, as_of)
+        paths["gold"] = write_gold({t: spark.read.parquet(p) for t, p in paths["silver"].items()}, store, run)
+        reports += [_rows(spark, path).select(F.lit(n).alias("delivery"), F.lit(layer).alias("layer"), F.lit(t).alias("table_name"), "rows")
+                    for layer, tables in paths.items() for t, path in tables.items() if t != REJECTS]
+    return union_all(reports)
+
+
 # Reference SQL (DuckDB) for the row-count reports, as used by the tests.
 def _counts_sql() -> tuple[str, str]:
     from .gold import star_sql

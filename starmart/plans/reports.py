@@ -16,8 +16,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import join_key, month_start, product_number, whole_years_between
-from ..operators import left_lookup
-from .silver import product_version_order
+from ..operators import dense_number, left_lookup, validity_end
+from ..sources import ensure_checkpoint_dir
+from .gold import FACT_SALES_SQL
+from .silver import SILVER_SALES_SQL, clean_sales_expressions, product_version_order
 
 Layers = dict[str, DataFrame]
 
@@ -386,6 +388,105 @@ def fact_sales_as_of_version(sales: DataFrame, products: DataFrame) -> DataFrame
         "product_id", "cat_id", "product_cost", "product_line")
 
 
+# Ranked customers whose running totals one task adds up.
+PARETO_BLOCK = 100_000
+
+
+def pareto_customers(fact: DataFrame) -> DataFrame:
+    """Customers ranked by revenue with their cumulative share, and how many of them bring 80 percent of it.
+
+    Running totals are added up per block of ranks; a block starts from the sum
+    of the blocks before it, so no task sees all customers."""
+    totals = fact.where(F.col("customer_key").isNotNull()).groupBy("customer_key") \
+        .agg(F.coalesce(F.sum("sales_amount"), F.lit(0)).alias("total_sales"))
+    ensure_checkpoint_dir(fact.sparkSession)
+    ranked = dense_number(totals, [F.desc("total_sales"), F.asc("customer_key")], "rank") \
+        .withColumn("_block", F.floor((F.col("rank") - 1) / PARETO_BLOCK)).checkpoint()
+    blocks = ranked.groupBy("_block").agg(F.sum("total_sales").alias("_sum"))
+    before = Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.withColumn("_before", F.coalesce(F.sum("_sum").over(before), F.lit(0))) \
+        .withColumn("_all", F.sum("_sum").over(Window.partitionBy()))
+    inside = Window.partitionBy("_block").orderBy("rank").rowsBetween(Window.unboundedPreceding, 0)
+    running = ranked.join(F.broadcast(blocks), "_block") \
+        .withColumn("cumulative_sales", F.col("_before") + F.sum("total_sales").over(inside))
+    enough = running.where((F.col("_all") > 0) & (F.col("cumulative_sales") * 5 >= F.col("_all") * 4)) \
+        .agg(F.min("rank").alias("customers_for_80_pct"))
+    share = F.when(F.col("_all") > 0, F.col("cumulative_sales") * 100.0 / F.col("_all"))
+    return running.crossJoin(F.broadcast(enough)).select("rank", "customer_key", "total_sales", "cumulative_sales",
+                                                    share.alias("cumulative_pct"), "customers_for_80_pct")
+
+
+def sales_cube(fact: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+    """Sales by order year, customer country and product category with every subtotal.
+
+    ``all_years``, ``all_countries`` and ``all_categories`` tell a subtotal from
+    a missing value. Lines are first reduced to one row per order, customer and
+    combination, so the eight groupings copy that and not the fact."""
+    country = customers.select("customer_key", "country")
+    category = products.select("product_key", "category")
+    keyed = left_lookup(left_lookup(fact, country, F.col("customer_key"), "customer_key"), category, F.col("product_key"), "product_key")
+    dims = ["order_year", "country", "category"]
+    orders = keyed.withColumn("order_year", F.year("order_date")).groupBy(*dims, "order_number", "customer_key").agg(
+        F.count(F.lit(1)).alias("lines"), F.sum("sales_amount").alias("sales"), F.sum("quantity").alias("quantity"))
+    return orders.cube(*dims).agg(
+        *[(F.grouping(d) == 1).alias(a) for d, a in zip(dims, ("all_years", "all_countries", "all_categories"))],
+        F.sum("lines").alias("lines"), F.sum("sales").alias("total_sales"), F.sum("quantity").alias("total_quantity"),
+        F.count_distinct("order_number").alias("orders"), F.count_distinct("customer_key").alias("customers"))
+
+
+def sales_reconciliation(bronze_sales: DataFrame, fact: DataFrame) -> DataFrame:
+    """Monthly sales in bronze, silver and gold, and how much repairs and join fan-out change them."""
+    cleaned = clean_sales_expressions()
+    raw, repaired = F.col("sls_sales"), cleaned["sls_sales"]
+    zero = F.lit(0).cast("bigint")
+    lines = bronze_sales.select(cleaned["sls_order_dt"].alias("day"), raw.alias("bronze"), repaired.alias("silver"),
+                                zero.cast("int").alias("gold"), F.lit(1).alias("source_lines"), F.lit(0).alias("gold_lines"),
+                                (~raw.eqNullSafe(repaired)).cast("int").alias("repaired_lines"))
+    gold = fact.select(F.col("order_date").alias("day"), F.lit(0).alias("bronze"), F.lit(0).alias("silver"),
+                       F.col("sales_amount").alias("gold"), F.lit(0).alias("source_lines"), F.lit(1).alias("gold_lines"),
+                       F.lit(0).alias("repaired_lines"))
+    sums = lines.unionByName(gold).groupBy(F.trunc("day", "month").alias("order_month")).agg(
+        *[F.coalesce(F.sum(c), zero).alias(c) for c in ("source_lines", "gold_lines", "bronze", "silver", "gold", "repaired_lines")])
+    return sums.select("order_month", "source_lines", "gold_lines", F.col("bronze").alias("bronze_sales"), F.col("silver").alias("silver_sales"),
+                       F.col("gold").alias("gold_sales"), "repaired_lines", (F.col("gold_lines") - F.col("source_lines")).alias("fanout_lines"),
+                       (F.col("silver") - F.col("bronze")).alias("repair_effect"), (F.col("gold") - F.col("silver")).alias("fanout_effect"))
+
+
+def product_lifecycle(bronze_products: DataFrame, sales: DataFrame, as_of: dt.datetime) -> DataFrame:
+    """Per product number its versions, the sales while each was valid and the cost change from version to version.
+
+    ``unversioned_lines`` counts the product's lines that no version covers.
+    Sales are reduced to one row per product and day before they meet the
+    versions."""
+    raw = bronze_products.where(F.col("prd_key").isNotNull()).distinct()
+    partition, order = product_version_order()
+    order = [*order, *[F.col(c).asc_nulls_first() for c in ("prd_nm", "prd_cost", "prd_line", "prd_end_dt")]]
+    history = Window.partitionBy(partition).orderBy(*order)
+    cost = F.coalesce("prd_cost", F.lit(0))
+    versions = raw.select(
+        join_key(product_number("prd_key")).alias("product_number"), F.row_number().over(history).alias("version"),
+        F.col("prd_id").alias("product_id"), F.col("prd_start_dt").cast("date").alias("start_date"),
+        validity_end(F.col("prd_start_dt"), partition, order).alias("end_date"), cost.alias("cost"),
+        (cost - F.lag(cost).over(history)).alias("cost_change"))
+    days = sales.groupBy(join_key("sls_prd_key").alias("_number"), F.col("sls_order_dt").alias("_day")).agg(
+        F.count(F.lit(1)).alias("_lines"), F.sum("sls_sales").alias("_sales"), F.sum("sls_quantity").alias("_quantity"))
+    ensure_checkpoint_dir(sales.sparkSession)
+    numbered = versions.withColumn("_version", F.monotonically_increasing_id()).checkpoint()
+    valid = (F.col("product_number") == F.col("_number")) & (F.col("start_date") <= F.col("_day")) \
+        & (F.col("end_date").isNull() | (F.col("end_date") >= F.col("_day")))
+    covered = numbered.select("_version", "product_number", "start_date", "end_date").join(days, valid)
+    sold = covered.groupBy("_version").agg(*[F.sum(c).alias(c) for c in ("_lines", "_sales", "_quantity")])
+    open_days = days.join(covered.select("_number", "_day").distinct(), ["_number", "_day"], "left_anti") \
+        .groupBy(F.col("_number").alias("product_number")).agg(F.sum("_lines").alias("_open"))
+
+    def total(name: str, to: str) -> Column:
+        return F.coalesce(name, F.lit(0)).cast("bigint").alias(to)
+
+    return numbered.join(sold, "_version", "left").join(open_days, "product_number", "left").select(
+        "product_number", "version", "product_id", "start_date", "end_date", "cost", "cost_change", total("_lines", "lines"),
+        total("_sales", "total_sales"), total("_quantity", "total_quantity"), total("_open", "unversioned_lines"))
+
+
 # Reference SQL (DuckDB) over the bronze tables, as used by the tests.
 def _star(select: str) -> str:
     from .gold import star_sql
@@ -623,3 +724,33 @@ SELECT CAST(year(f.first_order) AS INTEGER) AS cohort_year, count(*) AS customer
   count(*) FILTER (WHERE n.next_order <= f.first_order + INTERVAL 12 MONTH) / count(*) AS repeat_rate
 FROM f LEFT JOIN n USING (customer_key) GROUP BY 1
 """)
+
+PARETO_CUSTOMERS_SQL = _star("""
+SELECT rank, customer_key, total_sales, cumulative_sales, CASE WHEN whole > 0 THEN 100.0 * cumulative_sales / whole END AS cumulative_pct,
+  CASE WHEN whole > 0 THEN min(rank) FILTER (WHERE cumulative_sales * 5 >= whole * 4) OVER () END AS customers_for_80_pct
+FROM (SELECT *, row_number() OVER w AS rank, CAST(sum(total_sales) OVER w AS BIGINT) AS cumulative_sales, sum(total_sales) OVER () AS whole
+  FROM (SELECT customer_key, CAST(coalesce(sum(sales_amount), 0) AS BIGINT) AS total_sales FROM fact_sales
+    WHERE customer_key IS NOT NULL GROUP BY 1) t
+  WINDOW w AS (ORDER BY total_sales DESC, customer_key)) r
+""")
+
+SALES_CUBE_SQL = _star("""
+SELECT year(f.order_date) AS order_year, c.country, p.category, grouping(year(f.order_date)) = 1 AS all_years,
+  grouping(c.country) = 1 AS all_countries, grouping(p.category) = 1 AS all_categories, count(*) AS lines,
+  CAST(sum(sales_amount) AS BIGINT) AS total_sales, CAST(sum(quantity) AS BIGINT) AS total_quantity,
+  count(DISTINCT order_number) AS orders, count(DISTINCT f.customer_key) AS customers
+FROM fact_sales f LEFT JOIN dim_customers c ON f.customer_key = c.customer_key LEFT JOIN dim_products p ON f.product_key = p.product_key
+GROUP BY CUBE (year(f.order_date), c.country, p.category)
+""")
+
+SALES_RECONCILIATION_SQL = f"""
+WITH silver AS ({SILVER_SALES_SQL.replace("FROM crm_sales_details", ", raw FROM (SELECT *, sls_sales AS raw FROM crm_sales_details) d")}),
+fact AS ({FACT_SALES_SQL}), numbered AS (SELECT sls_order_dt, raw AS bronze, sls_sales AS silver FROM silver),
+months AS (SELECT CAST(date_trunc('month', sls_order_dt) AS DATE) AS m, count(*) AS n, coalesce(sum(bronze), 0) AS b, coalesce(sum(silver), 0) AS s,
+  count(*) FILTER (WHERE bronze IS DISTINCT FROM silver) AS r FROM numbered GROUP BY 1),
+golds AS (SELECT CAST(date_trunc('month', order_date) AS DATE) AS m, count(*) AS n, coalesce(sum(sales_amount), 0) AS g FROM fact GROUP BY 1)
+SELECT months.m AS order_month, months.n AS source_lines, golds.n AS gold_lines, CAST(b AS BIGINT) AS bronze_sales, CAST(s AS BIGINT) AS silver_sales,
+  CAST(g AS BIGINT) AS gold_sales, r AS repaired_lines, golds.n - months.n AS fanout_lines, CAST(s - b AS BIGINT) AS repair_effect,
+  CAST(g - s AS BIGINT) AS fanout_effect
+FROM months JOIN golds ON months.m IS NOT DISTINCT FROM golds.m
+"""

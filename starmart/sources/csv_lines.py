@@ -10,7 +10,7 @@ applies, when:
 * ``field_count``: its number of fields differs from the table's columns;
 * ``bad_value``: a non-empty integer field is not a whole number in range
   (surrounding spaces allowed), a date is not a real ``yyyy-MM-dd`` date or a
-  datetime is not ``yyyy-MM-dd HH:mm:ss``;
+  datetime is not ``yyyy-MM-dd HH:mm:ss`` with up to six digits of a fraction;
 * ``too_long``: a text field exceeds the warehouse's text length.
 
 Routing (target table, header removal, field split) is one cheap projection
@@ -21,18 +21,21 @@ CSV files read from storage (:func:`read_csv_files`).
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..schemas import BRONZE, MAX_TEXT_LENGTH, SOURCE_FOLDERS
+from .session import ensure_checkpoint_dir
 
 REASONS = ("field_count", "bad_value", "too_long")
 
-_INT_PATTERN = r"^[+-]?[0-9]+$"
-_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+_INT_PATTERN = r"^[+-]?[0-9]+\z"
+_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 # Seconds may carry a fraction: deliveries write ``2014-08-26 00:00:00.000000``.
-_DATETIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](\.[0-9]{1,6})?$"
+_DATETIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](\.[0-9]{1,6})?\z"
 
 
 def source_folder(file_name: Column) -> Column:
@@ -55,7 +58,7 @@ def target_table(file_name: Column) -> Column:
 
 def split_fields(line: Column) -> Column:
     """One trailing carriage return removed, then split at every comma."""
-    return F.split(F.regexp_replace(line, "\r$", ""), ",", -1)
+    return F.split(F.regexp_replace(line, r"\r\z", ""), ",", -1)
 
 
 def _field(fields: Column, i: int) -> Column:
@@ -120,17 +123,12 @@ def typed_columns(fields: Column, schema: T.StructType) -> list[Column]:
 def route_lines(lines: DataFrame) -> DataFrame:
     """Data lines of a delivery with their target table and split fields.
 
-    Returns ``table_name, file_name, line_no, received_at, fields``. Headers
-    are dropped: line 1 of a file or, where line numbers are unknown, a line
-    holding exactly the table's column names. Lines of unknown folders are
-    dropped.
+    Returns ``table_name, file_name, line_no, received_at, fields``. Line 1 of
+    every file is its header and is dropped, whatever it says; so are lines of
+    unknown folders.
     """
-    table = target_table(F.col("file_name"))
-    header = _by_table(table, {name: F.lit(",".join(schema.fieldNames())) for name, schema in BRONZE.items()})
-    is_header = F.coalesce(F.col("line_no") == 1,
-                           F.regexp_replace(F.col("line"), "\r$", "") == header, F.lit(False))
-    routed = lines.where(~is_header).select(
-        table.alias("table_name"), "file_name", "line_no", "received_at", split_fields(F.col("line")).alias("fields"))
+    routed = lines.where(F.col("line_no") != 1).select(
+        target_table(F.col("file_name")).alias("table_name"), "file_name", "line_no", "received_at", split_fields(F.col("line")).alias("fields"))
     return routed.where(F.col("table_name").isNotNull())
 
 
@@ -165,21 +163,24 @@ def rejected_lines(parsed: DataFrame) -> DataFrame:
 def read_csv_files(spark: SparkSession, root: str, files: dict[str, str]) -> DataFrame:
     """Lines of CSV files under ``root`` in the layout :func:`parse_lines` reads.
 
-    ``files`` maps a bronze table to its file path relative to ``root`` (for
-    instance :data:`starmart.schemas.SOURCE_FILES`). Files are read as text in
-    parallel splits, so a line's number within its file is unknown: it is left
-    NULL and the header is recognised by its text, the table's column names.
-    """
-    frames = []
+    ``files`` maps a bronze table to the path of its file, or folder of files,
+    relative to ``root`` (for instance :data:`starmart.schemas.SOURCE_FILES`).
+    Only a newline ends a line. Large files are read in parallel splits: lines
+    are numbered within their split, and the line counts of a file's earlier
+    splits, one row per split, are added."""
+    read = []
     for table, relative in files.items():
         folder = next(k for k, v in SOURCE_FOLDERS.items() if v == table)
-        system = relative.split("/")[0]
-        frames.append(spark.read.text(f"{root.rstrip('/')}/{relative}").select(
-            F.lit(f"{system}/{folder}/{relative.split('/')[-1]}").alias("file_name"),
-            F.lit(None).cast("bigint").alias("line_no"),
-            F.lit(None).cast("timestamp").alias("received_at"),
-            F.col("value").alias("line")))
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+        meta = F.col("_metadata")
+        name = F.concat(F.lit(f"{relative.split('/')[0]}/{folder}/"), meta["file_name"])
+        read.append(spark.read.option("lineSep", "\n").text(f"{root.rstrip('/')}/{relative}").select(
+            name.alias("file_name"), meta["file_block_start"].alias("_split"), F.monotonically_increasing_id().alias("_id"),
+            meta["file_modification_time"].alias("received_at"), F.col("value").alias("line")))
+    # Stored, so that the numbers given to the lines stay the same in later reads.
+    ensure_checkpoint_dir(spark)
+    lines = reduce(DataFrame.unionByName, read).checkpoint()
+    splits = lines.groupBy("file_name", "_split").agg(F.min("_id").alias("_first"), F.count(F.lit(1)).alias("_lines"))
+    earlier = Window.partitionBy("file_name").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
+    splits = splits.withColumn("_before", F.coalesce(F.sum("_lines").over(earlier), F.lit(0)))
+    return lines.join(splits, ["file_name", "_split"]).select(
+        "file_name", (F.col("_before") + F.col("_id") - F.col("_first") + 1).alias("line_no"), "received_at", "line")

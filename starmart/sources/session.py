@@ -4,7 +4,6 @@ warehouse root for written tables. Both come from the session's settings."""
 from __future__ import annotations
 
 import hashlib
-import tempfile
 
 from pyspark.sql import SparkSession
 
@@ -12,18 +11,13 @@ from pyspark.sql import SparkSession
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    When the session names none and runs in local mode, a fresh temporary
-    folder is used; on a cluster the setting is required, since a machine-local
-    folder would not survive the loss of an executor.
+    It is fixed when the session starts. On a cluster all executors must reach
+    it, since a machine-local folder does not survive the loss of an executor.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
-    if configured:
-        return configured.rstrip("/")
-    if spark.sparkContext.master.startswith("local"):
-        path = tempfile.mkdtemp(prefix="starmart-")
-        spark.conf.set("spark.checkpoint.dir", path)
-        return path
-    raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+    if not configured:
+        raise RuntimeError("start the session with spark.checkpoint.dir set to a folder that all executors share")
+    return configured.rstrip("/")
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> None:

@@ -14,15 +14,29 @@ import datetime as dt
 import threading
 import time
 import uuid
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from ..schemas import GOLD_DDL, SILVER_DDL
+
+# Between the folders of a table that was appended to.
+PATH_SEPARATOR = ";"
+LAYOUTS = {"silver": SILVER_DDL, "gold": GOLD_DDL}
 COMMIT_SCHEMA = ("layer string, table_name string, path string, run_id string, committed_at timestamp, "
                  "seconds double")
 
 
+class Written(NamedTuple):
+    """Files of a table that are written but not committed yet."""
+    layer: str
+    table: str
+    path: str
+    seconds: float
+
+
 class LoadError(RuntimeError):
     """A table of a layer could not be written; its previous snapshot stays current."""
 
@@ -76,14 +90,21 @@ class SnapshotStore:
                 self._runs[run_id] = {(r.layer, r.table_name): r.path for r in rows}
             return self._runs[run_id].get((layer, table))
 
+    def open(self, layer: str, table: str, path: str) -> DataFrame:
+        """A table from its committed path, which may name several folders, in its declared layout if it has one."""
+        reader = self.spark.read
+        if table in LAYOUTS.get(layer, {}):
+            reader = reader.schema(LAYOUTS[layer][table])
+        return reader.parquet(*path.split(PATH_SEPARATOR))
+
     def read(self, layer: str, table: str) -> DataFrame:
         path = self.current_path(layer, table)
         if path is None:
             raise LookupError(f"{layer}.{table} has no committed snapshot under {self.root}")
-        return self.spark.read.parquet(path)
+        return self.open(layer, table, path)
 
-    def write(self, df: DataFrame, layer: str, table: str, run_id: str, partition_by: tuple[str, ...] = ()) -> str:
-        """Writes ``df`` as a new snapshot of ``layer.table`` and commits it."""
+    def write_files(self, df: DataFrame, layer: str, table: str, run_id: str, partition_by: tuple[str, ...] = ()) -> Written:
+        """Writes ``df`` to a new folder that readers don't see until it is committed."""
         path = f"{self.root}/{layer}/{table}/{run_id}-{uuid.uuid4().hex[:12]}"
         started = time.perf_counter()
         try:
@@ -93,14 +114,22 @@ class SnapshotStore:
             writer.parquet(path)
         except Exception as e:
             raise LoadError(layer, table, e) from e
+        return Written(layer, table, path, time.perf_counter() - started)
+
+    def commit(self, run_id: str, *written: Written) -> None:
+        """Makes tables current, all at once: their records are one file of the log."""
+        now = dt.datetime.now(dt.timezone.utc)
         with self._commit_lock:
-            record = self.spark.createDataFrame(
-                [(layer, table, path, run_id, dt.datetime.now(dt.timezone.utc), time.perf_counter() - started)],
-                COMMIT_SCHEMA)
-            record.coalesce(1).write.mode("append").parquet(self.log_path)
+            records = self.spark.createDataFrame([(w.layer, w.table, w.path, run_id, now, w.seconds) for w in written], COMMIT_SCHEMA)
+            records.coalesce(1).write.mode("append").parquet(self.log_path)
             if run_id in self._runs:
-                self._runs[run_id][(layer, table)] = path
-        return path
+                self._runs[run_id] |= {(w.layer, w.table): w.path for w in written}
+
+    def write(self, df: DataFrame, layer: str, table: str, run_id: str, partition_by: tuple[str, ...] = ()) -> str:
+        """Writes ``df`` as a new snapshot of ``layer.table`` and commits it."""
+        written = self.write_files(df, layer, table, run_id, partition_by)
+        self.commit(run_id, written)
+        return written.path
 
 
 def load_timings(store: SnapshotStore, run_id: str) -> DataFrame:

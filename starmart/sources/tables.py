@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+import hashlib
+from collections.abc import Iterable, Iterator, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -49,3 +50,12 @@ def publish_views(tables: Mapping[str, DataFrame]) -> None:
     (``SELECT ... FROM dim_customers``), replacing any earlier view of that name."""
     for name, df in tables.items():
         df.createOrReplaceTempView(name)
+
+
+def files_fingerprint(spark: SparkSession, root: str, names: Iterable[str]) -> str:
+    """A digest of the tables' file names, sizes and modification times, which changes whenever a table does.
+
+    Only the folders are listed; no file is opened."""
+    listed = spark.read.format("binaryFile").option("recursiveFileLookup", True).load([table_path(root, n) for n in names])
+    files = sorted(tuple(map(str, r)) for r in listed.select("path", "length", "modificationTime").collect())
+    return hashlib.sha1(repr(files).encode()).hexdigest()

@@ -78,14 +78,12 @@ def daily_sales(lines: DataFrame, sink: str, checkpoint: str, available_now: boo
     return _start(writer, checkpoint, available_now).start()
 
 
-def arrival_counts(lines: DataFrame, sink: str, checkpoint: str, available_now: bool = True,
-                   lateness: str = "1 day") -> StreamingQuery:
+def arrival_counts(lines: DataFrame, sink: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Data lines received and rejected per source file type and UTC hour of arrival.
 
-    The watermark on the arrival time lets finished hours leave the state;
-    lines arriving more than ``lateness`` behind the newest arrival would be
-    dropped, which a feed read in arrival order never produces."""
-    parsed = parse_lines(lines.withWatermark("received_at", lateness))
+    No watermark: a line counts in its own hour however late its file is read.
+    The state holds one row per file type and hour, which the calendar bounds."""
+    parsed = parse_lines(lines)
     counts = parsed.groupBy(source_folder(F.col("file_name")).alias("source_file"),
                             F.window("received_at", "1 hour").alias("w")).agg(
         F.count(F.lit(1)).alias("lines"), F.count_if(F.col("reason").isNotNull()).alias("rejected"))

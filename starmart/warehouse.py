@@ -1,21 +1,22 @@
 """The warehouse over one folder of source tables.
 
 :class:`Warehouse` reads the six bronze tables of a folder and derives the
-silver and gold layers from them on demand, once per instance. Silver tables
-are lazy DataFrames; the gold dimensions are checkpointed when numbered, so the
-fact and every report over the star reuse one materialised copy.
+silver and gold layers from them on demand. Silver tables are lazy DataFrames;
+the star is written when first used, and every report reads that copy.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .plans import gold, silver
-from .sources import ensure_checkpoint_dir, read_bronze
+from . import __version__
+from .plans import gold, pipeline, silver
+from .schemas import BRONZE_TABLES
+from .sources import SnapshotStore, ensure_checkpoint_dir, files_fingerprint, read_bronze, warehouse_dir
 
 # Reporting date of a run unless the session sets ``starmart.as_of``
 # (``yyyy-MM-dd HH:mm:ss``): it stamps silver rows and bounds birth dates.
@@ -46,37 +47,32 @@ class Warehouse:
         return silver.build_silver(self.bronze, self.as_of)
 
     @cached_property
+    def star(self) -> Mapping[str, DataFrame]:
+        """The gold tables. Those of a source folder are written once and read
+        from there until a source table, the run date or the library changes."""
+        if self._bronze is not None:
+            ensure_checkpoint_dir(self.spark)
+            return gold.build_gold(self.silver)
+        store = SnapshotStore(self.spark, warehouse_dir(self.spark, self.source_dir))
+        paths = pipeline.write_gold(self.silver, store, self.run_id("star", BRONZE_TABLES))
+        return {t: store.open("gold", t, p) for t, p in paths.items()}
+
+    def run_id(self, purpose: str, tables: Iterable[str]) -> str:
+        """The id of a run over the source tables as they are now."""
+        return pipeline.run_id_for(purpose, files_fingerprint(self.spark, self.source_dir, tables), self.as_of, __version__)
+
+    @property
     def dim_customers(self) -> DataFrame:
-        ensure_checkpoint_dir(self.spark)
-        s = self.silver
-        return gold.dim_customers(s["crm_cust_info"], s["erp_cust_az12"], s["erp_loc_a101"])
+        return self.star["dim_customers"]
 
-    @cached_property
+    @property
     def dim_products(self) -> DataFrame:
-        ensure_checkpoint_dir(self.spark)
-        return gold.dim_products(self.silver["crm_prd_info"], self.silver["erp_px_cat_g1v2"])
+        return self.star["dim_products"]
 
-    @cached_property
+    @property
     def fact(self) -> DataFrame:
-        return gold.fact_sales(self.silver["crm_sales_details"], self.dim_products, self.dim_customers)
+        return self.star["fact_sales"]
 
     @property
     def gold(self) -> Mapping[str, DataFrame]:
-        """The star; each table is built when first used."""
-        return _GoldTables(self)
-
-
-class _GoldTables(Mapping):
-    _NAMES = {"dim_customers": "dim_customers", "dim_products": "dim_products", "fact_sales": "fact"}
-
-    def __init__(self, warehouse: Warehouse):
-        self._warehouse = warehouse
-
-    def __getitem__(self, name: str) -> DataFrame:
-        return getattr(self._warehouse, self._NAMES[name])
-
-    def __iter__(self):
-        return iter(self._NAMES)
-
-    def __len__(self) -> int:
-        return len(self._NAMES)
+        return self.star

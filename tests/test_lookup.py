@@ -27,7 +27,7 @@ def test_salted_lookup_equals_plain_left_join(spark):
         assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
 
-def test_star_without_broadcasts_matches_reference(spark):
+def test_star_without_broadcasts_matches_reference(spark, fresh_warehouse):
     from starmart import jobs
     from starmart.plans import gold, reports
 

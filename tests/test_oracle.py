@@ -24,6 +24,7 @@ QUERIES = [
     "top_products_per_category", "sales_by_product_line", "category_margin", "category_share_of_sales",
     "sales_by_category", "product_report", "product_yearly_performance", "order_totals", "product_cost_changes",
     "fact_sales_as_of_version", "sales_by_weekday", "repeat_purchase_rate",
+    "pareto_customers", "sales_cube", "sales_reconciliation",
     "csv_rejects", "rejects_by_reason", "load_bronze", "load_silver", "build_gold", "warehouse_refresh",
     "customer_upsert", "product_version_merge", "sales_incremental_append",
     "stream_silver_sales", "stream_daily_sales", "stream_arrival_counts", "stream_extract_ingest",
@@ -43,7 +44,7 @@ def reference_sql(name: str) -> str:
 
 @pytest.mark.parametrize("dataset", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", QUERIES)
-def test_query_matches_reference_sql(spark, fresh_warehouse, name, dataset):
+def test_query_matches_reference_sql(spark, name, dataset):
     folder = data_dir(dataset)
     assert_same(getattr(jobs, name)(spark, folder), reference_sql(name), folder, ordered=name in ORDERED)
 
