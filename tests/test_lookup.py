@@ -44,3 +44,30 @@ def test_star_without_broadcasts_matches_reference(spark, fresh_warehouse):
     finally:
         spark.conf.unset("starmart.broadcast.maxRows")
         spark.conf.unset("starmart.skew.hotRows")
+
+
+def test_rows_without_a_key_are_spread(spark):
+    facts = spark.range(20_000).select(F.lit(None).cast("bigint").alias("k"), "id")
+    dims = spark.range(10).select(F.col("id").alias("dk"), F.col("id").alias("attr"))
+    old = {k: spark.conf.get(k) for k in ("spark.sql.adaptive.enabled", "spark.sql.autoBroadcastJoinThreshold")}
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        joined = left_lookup(facts, dims, F.col("k"), "dk", limit=0)
+        largest = joined.groupBy(F.spark_partition_id()).count().agg(F.max("count"), F.sum("count")).first()
+    finally:
+        for k, v in old.items():
+            spark.conf.set(k, v)
+    assert largest[1] == 20_000 and largest[0] < 10_000
+
+
+def test_salting_does_not_depend_on_reused_exchanges(spark):
+    facts = spark.range(30_000).select((F.col("id") % 3).alias("k"), "id")
+    dims = spark.range(3).select(F.col("id").alias("dk"), F.col("id").alias("attr"))
+    spark.conf.set("starmart.skew.hotRows", "9990")
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        assert left_lookup(facts, dims, F.col("k"), "dk", limit=0).where(F.col("k").eqNullSafe(F.col("attr"))).count() == 30_000
+    finally:
+        spark.conf.unset("starmart.skew.hotRows")
+        spark.conf.unset("spark.sql.exchange.reuse")

@@ -5,6 +5,8 @@ import io
 import re
 
 from starmart import jobs
+from starmart.plans import quality
+from starmart.sources import read_bronze
 from starmart.warehouse import Warehouse
 
 from .conftest import data_dir
@@ -17,15 +19,20 @@ def plan(df) -> str:
     return out.getvalue()
 
 
+def unwritten(spark) -> Warehouse:
+    """A warehouse whose tables are plans over the source tables, not reads of what was written."""
+    return Warehouse(spark, "", bronze=read_bronze(spark, data_dir("sf0.001")))
+
+
 def test_row_wise_silver_tables_do_not_shuffle(spark):
-    for name in ("silver_sales", "silver_demographics", "silver_locations", "silver_categories"):
-        p = plan(getattr(jobs, name)(spark, data_dir("sf0.001")))
+    for name in ("crm_sales_details", "erp_cust_az12", "erp_loc_a101", "erp_px_cat_g1v2"):
+        p = plan(unwritten(spark).silver[name])
         assert "Exchange" not in p, name
         assert "Python" not in p and "ArrowEval" not in p, name
 
 
 def test_fact_does_not_shuffle_the_sales_lines_for_small_dimensions(spark):
-    p = plan(Warehouse(spark, data_dir("sf0.001")).fact)
+    p = plan(unwritten(spark).fact)
     assert p.count("BroadcastHashJoin") >= 2
     assert "SortMergeJoin" not in p
     assert "Python" not in p
@@ -45,13 +52,16 @@ def test_filters_reach_the_scan(spark):
 
 
 def test_bronze_and_silver_sales_checks_read_the_lines_once(spark):
-    for name in ("quality_report", "sales_inconsistencies", "date_order_violations"):
-        p = plan(getattr(jobs, name)(spark, data_dir("sf0.001")))
+    wh = unwritten(spark)
+    frames = {"quality_report": quality.quality_report(wh.bronze, wh.silver, wh.as_of)}
+    frames |= {name: getattr(jobs, name)(spark, data_dir("sf0.001")) for name in ("sales_inconsistencies", "date_order_violations")}
+    for name, df in frames.items():
+        p = plan(df)
         assert len(re.findall(r"Location: InMemoryFileIndex[^\n]*crm_sales_details", p)) == 1, name
 
 
 def test_customer_deduplication_combines_rows_before_the_shuffle(spark):
-    p = plan(jobs.silver_customers(spark, data_dir("sf0.001")))
+    p = plan(unwritten(spark).silver["crm_cust_info"])
     physical = p.split("== Physical Plan ==")[-1]
     nodes = re.split(r"\n\((\d+)\) ", physical)
     numbered = {int(nodes[i]): nodes[i + 1] for i in range(1, len(nodes) - 1, 2)}
