@@ -324,6 +324,14 @@ def build_gold(spark: SparkSession, source_dir: str) -> DataFrame:
     return pipeline.build_gold(wh.silver, _store(spark, source_dir), wh.run_id("star", BRONZE_TABLES))
 
 
+def layout_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Compares every written silver and gold table with its declared layout."""
+    wh = Warehouse(spark, source_dir)
+    store = _store(spark, source_dir)
+    silver = pipeline.write_silver(wh.bronze, store, wh.run_id("silver", BRONZE_TABLES), wh.as_of)
+    return pipeline.layout_check(store, {"silver": silver, "gold": pipeline.write_gold(wh.silver, store, wh.run_id("star", BRONZE_TABLES))})
+
+
 def warehouse_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     """Delivery to bronze, silver, gold and quality report; a rerun over the same
     delivery and date resumes the same run, and a changed delivery starts anew."""
@@ -464,4 +472,4 @@ def sales_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def product_lifecycle(spark: SparkSession, source_dir: str) -> DataFrame:
     wh = Warehouse(spark, source_dir)
-    return reports.product_lifecycle(wh.bronze["crm_prd_info"], wh.silver["crm_sales_details"], wh.as_of)
+    return reports.product_lifecycle(wh.bronze["crm_prd_info"], wh.silver["crm_sales_details"])

@@ -20,9 +20,10 @@ from pyspark.sql import functions as F
 
 from ..functions import join_key, remove_dashes, strip_nas_prefix
 from ..operators import union_all
-from ..schemas import BRONZE_TABLES, GOLD_TABLES, SOURCE_FILES
+from ..schemas import BRONZE_TABLES, GOLD_TABLES, MAX_TEXT_LENGTH, SOURCE_FILES
 from ..sources import LoadError, SnapshotStore, ensure_checkpoint_dir, publish_views
 from ..sources.csv_lines import accepted_rows, parse_lines, read_csv_files, rejected_lines
+from ..sources.snapshots import LAYOUTS
 from . import gold, quality, silver
 
 STAGING = "staging"
@@ -175,6 +176,28 @@ def warehouse_refresh(lines: DataFrame, store: SnapshotStore, run_id: str, as_of
            for t in GOLD_TABLES])
 
 
+def layout_check(store: SnapshotStore, paths: Mapping[str, Mapping[str, str]]) -> DataFrame:
+    """One row per declared column of the written tables, with the number of texts longer than the warehouse allows.
+
+    Fails, naming the table, when a table's files have other columns or types
+    than declared. ``paths`` holds the tables' folders by layer and name."""
+    spark, reports = store.spark, []
+    for layer, tables in paths.items():
+        for table, path in tables.items():
+            written = spark.read.parquet(path)
+            declared = spark.createDataFrame([], LAYOUTS[layer][table]).dtypes
+            if written.dtypes != declared:
+                raise LoadError(layer, table, ValueError(f"its columns are {written.dtypes}, declared are {declared}"))
+            columns = [F.struct(F.lit(n).alias("position"), F.lit(name).alias("column_name"), F.lit(kind).alias("data_type"),
+                                F.lit(True).alias("matches"), F.when(F.lit(kind == "string"), F.col(f"_{n}")).alias("too_long"))
+                       for n, (name, kind) in enumerate(declared, start=1)]
+            counts = written.agg(*[F.count_if(F.length(name) > MAX_TEXT_LENGTH if kind == "string" else F.lit(False)).alias(f"_{n}")
+                                   for n, (name, kind) in enumerate(declared, start=1)])
+            reports.append(counts.select(F.explode(F.array(*columns)).alias("c"))
+                           .select(F.lit(layer).alias("layer"), F.lit(table).alias("table_name"), "c.*"))
+    return union_all(reports)
+
+
 # Key by which a delivered row replaces the stored rows of a table, as cleaned in
 # silver; the other tables only grow.
 REPLACE_KEYS = {

@@ -452,7 +452,7 @@ def sales_reconciliation(bronze_sales: DataFrame, fact: DataFrame) -> DataFrame:
                        (F.col("silver") - F.col("bronze")).alias("repair_effect"), (F.col("gold") - F.col("silver")).alias("fanout_effect"))
 
 
-def product_lifecycle(bronze_products: DataFrame, sales: DataFrame, as_of: dt.datetime) -> DataFrame:
+def product_lifecycle(bronze_products: DataFrame, sales: DataFrame) -> DataFrame:
     """Per product number its versions, the sales while each was valid and the cost change from version to version.
 
     ``unversioned_lines`` counts the product's lines that no version covers.

@@ -141,9 +141,22 @@ def test_product_lifecycle(spark):
                 (2, "bi-tr-a", "two", 8, "M", dt.datetime(2021, 1, 1), None), (3, "BI-TR-B", "b", None, "M", None, None), (4, None, "c", 1, "M", None, None)]
     sales = [("A", 20200505), ("a ", 20201231), ("A", 20210101), ("A", 20191231), ("A", 0), ("B", 20200101)]
     raw = spark.createDataFrame([("SO", p, "1", d, d, d, 10, 2, 5) for p, d in sales], BRONZE["crm_sales_details"])
-    got = reports.product_lifecycle(spark.createDataFrame(products, BRONZE["crm_prd_info"]), silver.silver_sales(raw, AS_OF), AS_OF).collect()
+    got = reports.product_lifecycle(spark.createDataFrame(products, BRONZE["crm_prd_info"]), silver.silver_sales(raw, AS_OF)).collect()
     day = dt.date
     assert sorted(map(tuple, got)) == [
         ("A", 1, 1, day(2020, 1, 1), day(2020, 12, 31), 5, None, 2, 20, 4, 2),
         ("A", 2, 2, day(2021, 1, 1), None, 8, 3, 1, 10, 2, 2),
         ("B", 1, 3, None, None, 0, None, 0, 0, 0, 1)]
+
+
+def test_written_tables_have_their_declared_layout(spark, fresh_warehouse):
+    folder = data_dir("odd")
+    got = {(r.layer, r.table_name, r.column_name): r for r in jobs.layout_check(spark, folder).collect()}
+    assert len(got) == 69 and all(r.matches for r in got.values())
+    names = read_table(spark, folder, "crm_prd_info").where(F.length("prd_nm") > 50).count()
+    assert got["silver", "crm_prd_info", "prd_nm"].too_long == names
+    assert got["gold", "fact_sales", "quantity"].too_long is None
+    store = SnapshotStore(spark, fresh_warehouse)
+    wrong = store.write(spark.range(1), "silver", "erp_loc_a101", "wrong")
+    with pytest.raises(LoadError, match="erp_loc_a101"):
+        pipeline.layout_check(store, {"silver": {"erp_loc_a101": wrong}})
