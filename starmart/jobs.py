@@ -367,6 +367,13 @@ def product_version_merge(spark: SparkSession, source_dir: str, delivery: str =
                                  _store(spark, source_dir), uuid.uuid4().hex[:16], wh.as_of)
 
 
+def customer_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Writes and returns how each customer's cleaned attributes changed between deliveries."""
+    wh = Warehouse(spark, source_dir)
+    history = merges.customer_history(wh.bronze["crm_cust_info"], [read_table(spark, source_dir, t) for t in DELIVERIES], wh.as_of)
+    return _written(spark, source_dir, history, "history", "customers")
+
+
 def sales_incremental_append(spark: SparkSession, source_dir: str, delivery: str = "extract_lines") -> DataFrame:
     """Appends the delivered sales lines, cleaned, to the silver sales table."""
     wh = Warehouse(spark, source_dir)

@@ -9,9 +9,9 @@ with the log, so an interrupted merge changes neither.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..operators import first_per_key
@@ -49,6 +49,28 @@ def merged_product_versions(existing: DataFrame, delivered: DataFrame) -> DataFr
     return kept.unionByName(delivered)
 
 
+def customer_history(existing: DataFrame, deliveries: Sequence[DataFrame], as_of: dt.datetime) -> DataFrame:
+    """One row per version of a customer's cleaned record, in the order of the deliveries.
+
+    A delivered record that equals the customer's previous one makes no version.
+    ``valid_from`` is the UTC date on which the delivery's first line arrived,
+    NULL for the source table."""
+    def records(rows: DataFrame, source: int) -> DataFrame:
+        return silver.silver_customers(rows, as_of).drop("dwh_create_date").withColumn("_source", F.lit(source))
+
+    found = records(existing, 0).withColumn("valid_from", F.lit(None).cast("date"))
+    for n, lines in enumerate(deliveries, start=1):
+        day = F.date_from_unix_date(F.floor(F.unix_seconds(F.min("received_at")) / 86_400).cast("int"))
+        arrived = F.broadcast(lines.agg(day.alias("valid_from")))
+        found = found.unionByName(records(accepted_rows(parse_lines(lines), "crm_cust_info"), n).crossJoin(arrived))
+    values = [c for c in found.columns if c not in ("cst_id", "_source", "valid_from")]
+    order = Window.partitionBy("cst_id").orderBy("_source")
+    same = F.struct(*values).eqNullSafe(F.lag(F.struct(*values)).over(order))
+    versions = found.withColumn("_same", same).where(~F.col("_same"))
+    return versions.select("cst_id", F.row_number().over(order).alias("version"), *values, "valid_from",
+                           F.date_sub(F.lead("valid_from").over(order), 1).alias("valid_to"))
+
+
 def log_delivery(lines: DataFrame, table: str, store: SnapshotStore, run_id: str,
                  clean: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> Written:
     """Adds the accepted lines of ``table`` that are new to its log, as files of their own.

@@ -160,3 +160,16 @@ def test_written_tables_have_their_declared_layout(spark, fresh_warehouse):
     wrong = store.write(spark.range(1), "silver", "erp_loc_a101", "wrong")
     with pytest.raises(LoadError, match="erp_loc_a101"):
         pipeline.layout_check(store, {"silver": {"erp_loc_a101": wrong}})
+
+
+def test_customer_history(spark):
+    table = spark.createDataFrame([(1, "CU1", " a", "x", "S", "F", None), (2, "CU2", "b", None, "M", "M", None)], BRONZE["crm_cust_info"])
+    deliveries = []
+    for day, rows in ((5, ["1,CU1,a,x,S,F,", "2,CU2,new,,M,M,", "3,CU3,c,x,S,F,"]), (9, ["2,CU2,b,,M,M,", "1,CU1,a,y,S,F,"])):
+        deliveries.append(lines_of(spark, "cust_info", rows).withColumn("received_at", F.lit(f"2024-01-0{day} 23:30:00+00:00").cast("timestamp")))
+    got = merges.customer_history(table, deliveries, AS_OF).collect()
+    fifth, eighth, ninth = (dt.date(2024, 1, n) for n in (5, 8, 9))
+    assert sorted((r.cst_id, r.version, r.cst_firstname, r.cst_lastname, r.valid_from, r.valid_to) for r in got) == [
+        (1, 1, "a", "x", None, eighth), (1, 2, "a", "y", ninth, None),
+        (2, 1, "b", None, None, dt.date(2024, 1, 4)), (2, 2, "new", None, fifth, eighth), (2, 3, "b", None, ninth, None),
+        (3, 1, "c", "x", fifth, None)]
