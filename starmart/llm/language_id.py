@@ -144,7 +144,8 @@ def predict(docs: DataFrame, model: ByteCNN | None, text_col: str = "text", keep
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [judge(t.as_py()) for t in batch.column(batch.num_columns - 1)]
-            yield pa.record_batch([*batch.columns[:-1], pa.array([f[0] for f in found], pa.string()), pa.array([f[1] for f in found], pa.float64())],
+            languages, scores = pa.array([f[0] for f in found], pa.string()), pa.array([f[1] for f in found], pa.float64())
+            yield pa.record_batch([*batch.columns[:-1], languages, scores],
                                   [*batch.schema.names[:-1], "lang_pred", "score"])
 
     fields = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in source.schema.fields[:-1])

@@ -218,7 +218,8 @@ def _encode_giants(docs: DataFrame, sent, chunk: int, longest: int) -> DataFrame
     id_type = chunks.schema["doc_id"].dataType.simpleString()
     encoded = chunks.join(ends, ["row", "no"]).select("row", "no", "doc_id", own.alias("text")) \
         .mapInArrow(encode_chunks, f"row long, no int, doc_id {id_type}, token_ids array<int>, lossless boolean")
-    return encoded.groupBy("row", "doc_id").agg(F.sort_array(F.collect_list(F.struct("no", "token_ids"))).alias("parts"), F.every("lossless").alias("lossless")) \
+    parts = F.sort_array(F.collect_list(F.struct("no", "token_ids")))
+    return encoded.groupBy("row", "doc_id").agg(parts.alias("parts"), F.every("lossless").alias("lossless")) \
         .select("doc_id", F.flatten("parts.token_ids").alias("token_ids"), "lossless")
 
 
