@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 import uuid
 
 from . import streaming
-from .plans import analytics, ingest, merges, pipeline, quality, reports
+from .plans import analytics, changes, ingest, marts, merges, pipeline, quality, reports
 from .schemas import BRONZE_TABLES
 from .sources import SnapshotStore, publish_views, read_table, warehouse_dir
 from .warehouse import Warehouse
@@ -312,6 +312,13 @@ def load_bronze(spark: SparkSession, source_dir: str) -> DataFrame:
     return pipeline.load_bronze(lines, _store(spark, source_dir), uuid.uuid4().hex[:16])
 
 
+def load_csv_files(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """Loads a folder of CSV files into the bronze tables of its warehouse, refusing tables with too many malformed lines.
+
+    ``warehouse`` is the source folder whose warehouse to load, by default ``root`` itself."""
+    return pipeline.load_csv_files(spark, root, _store(spark, warehouse or root), uuid.uuid4().hex[:16])
+
+
 def load_silver(spark: SparkSession, source_dir: str) -> DataFrame:
     """Refreshes silver from the source tables taken as the bronze layer."""
     wh = Warehouse(spark, source_dir)
@@ -374,6 +381,22 @@ def customer_history(spark: SparkSession, source_dir: str) -> DataFrame:
     return _written(spark, source_dir, history, "history", "customers")
 
 
+def delivery_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Writes and returns the feed of records that each delivery adds or changes."""
+    wh, store = Warehouse(spark, source_dir), _store(spark, source_dir)
+    run_id = wh.run_id("deliveries", [*BRONZE_TABLES, *DELIVERIES])
+    parsed = [pipeline.staged_lines(read_table(spark, source_dir, t), store, f"{run_id}-{n}") for n, t in enumerate(DELIVERIES, start=1)]
+    return _written(spark, source_dir, changes.delivery_changes(wh.bronze, parsed, wh.as_of), "history", "delivery_changes")
+
+
+def monthly_sales_mart(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Keeps the stored monthly sales current, recomputing only the months that a delivery touches."""
+    wh = Warehouse(spark, source_dir)
+    deliveries = {wh.run_id("delivery", [t]): read_table(spark, source_dir, t) for t in DELIVERIES}
+    return marts.monthly_sales_mart(wh.bronze["crm_sales_details"], wh.run_id("monthly", ["crm_sales_details"]), deliveries,
+                                    _store(spark, source_dir), wh.as_of)
+
+
 def sales_incremental_append(spark: SparkSession, source_dir: str, delivery: str = "extract_lines") -> DataFrame:
     """Appends the delivered sales lines, cleaned, to the silver sales table."""
     wh = Warehouse(spark, source_dir)

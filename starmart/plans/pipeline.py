@@ -12,7 +12,8 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
-from collections.abc import Mapping, Sequence
+import logging
+from collections.abc import Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,12 +21,14 @@ from pyspark.sql import functions as F
 
 from ..functions import join_key, remove_dashes, strip_nas_prefix
 from ..operators import union_all
-from ..schemas import BRONZE_TABLES, GOLD_TABLES, MAX_TEXT_LENGTH, SOURCE_FILES
+from ..schemas import BRONZE_TABLES, GOLD_TABLES, MAX_TEXT_LENGTH
 from ..sources import LoadError, SnapshotStore, ensure_checkpoint_dir, publish_views
-from ..sources.csv_lines import accepted_rows, parse_lines, read_csv_files, rejected_lines
+from ..sources.csv_lines import accepted_rows, parse_lines, read_csv_files, rejected_lines, target_table
 from ..sources.snapshots import LAYOUTS
 from . import gold, quality, silver
 
+logger = logging.getLogger(__name__)
+
 STAGING = "staging"
 PARSED_LINES = "parsed_lines"
 REJECTS = "rejected_lines"
@@ -56,21 +59,19 @@ def _rows(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).agg(F.count(F.lit(1)).cast("bigint").alias("rows"))
 
 
-def write_bronze(lines: DataFrame, store: SnapshotStore, run_id: str, max_rejected: float = 1.0) -> dict[str, str]:
-    """Classifies a delivery once into a staging snapshot partitioned by target
-    table, then writes each bronze table from its own partition, and the
-    quarantine. Returns the snapshot path of each.
+def staged_lines(lines: DataFrame, store: SnapshotStore, run_id: str) -> DataFrame:
+    """The classified lines of a delivery, written once per run and partitioned by target table."""
+    parsed = parse_lines(lines)
+    return store.spark.read.schema(parsed.schema).parquet(_ensure(store, STAGING, PARSED_LINES, run_id, lambda: parsed, ("table_name",)))
 
-    When more than a share ``max_rejected`` of a table's lines is rejected, the
-    load fails before any table is replaced, naming the table."""
-    spark = lines.sparkSession
-    staged = _ensure(store, STAGING, PARSED_LINES, run_id, lambda: parse_lines(lines), ("table_name",))
-    parsed = spark.read.parquet(staged)
-    if max_rejected < 1:
-        share = F.avg(F.col("reason").isNotNull().cast("int"))
-        for bad in parsed.groupBy("table_name").agg(share.alias("share")).where(F.col("share") > max_rejected).orderBy("table_name").take(1):
-            raise LoadError("bronze", bad.table_name, ValueError(f"{bad.share:.1%} of its lines are rejected; the limit is {max_rejected:.1%}"))
-    builders = {t: (lambda t=t: accepted_rows(parsed, t)) for t in BRONZE_TABLES}
+
+def write_bronze(lines: DataFrame, store: SnapshotStore, run_id: str, tables: Iterable[str] = BRONZE_TABLES) -> dict[str, str]:
+    """Classifies a delivery once, then writes each bronze table from its own
+    partition, and the quarantine. Returns the snapshot path of each.
+
+    ``tables`` are the tables to replace; the quarantine always covers all."""
+    parsed = staged_lines(lines, store, run_id)
+    builders = {t: (lambda t=t: accepted_rows(parsed, t)) for t in tables}
     builders[REJECTS] = lambda: rejected_lines(parsed)
     return _ensure_all(store, "bronze", run_id, builders)
 
@@ -89,10 +90,29 @@ def load_bronze(lines: DataFrame, store: SnapshotStore, run_id: str) -> DataFram
     return bronze_report(lines.sparkSession, write_bronze(lines, store, run_id))
 
 
-def load_csv_files(spark: SparkSession, root: str, store: SnapshotStore, run_id: str, files: Mapping[str, str] = SOURCE_FILES,
-                   max_rejected: float = 1.0) -> DataFrame:
-    """Loads the CSV files under ``root`` into bronze and reports rows loaded and rejected per table."""
-    return bronze_report(spark, write_bronze(read_csv_files(spark, root, files), store, run_id, max_rejected))
+def load_csv_files(spark: SparkSession, root: str, store: SnapshotStore, run_id: str, max_rejected: float = 0.01) -> DataFrame:
+    """Loads the CSV files under ``root`` into bronze and reports ``table_name, files, rows_loaded, rows_rejected, status``.
+
+    A table is refused when more than a share ``max_rejected`` of its lines is
+    rejected: it keeps its contents, while the others are replaced. The report is
+    stored too, and every refused table is logged as an error."""
+    lines = read_csv_files(spark, root)
+    parsed = staged_lines(lines, store, run_id)
+    rejected = F.col("reason").isNotNull()
+    counts = parsed.groupBy("table_name").agg(F.count_if(~rejected).alias("accepted"), F.count_if(rejected).alias("rejected"))
+    files = lines.groupBy(target_table(F.col("file_name")).alias("table_name")).agg(F.count_distinct("file_name").alias("files"))
+    refused = F.col("rejected") > (F.col("accepted") + F.col("rejected")) * max_rejected
+    report = spark.createDataFrame([(t,) for t in BRONZE_TABLES], "table_name string") \
+        .join(files, "table_name", "left").join(counts, "table_name", "left").na.fill(0) \
+        .select("table_name", "files", F.when(refused, 0).otherwise(F.col("accepted")).alias("rows_loaded"),
+                F.col("rejected").alias("rows_rejected"), F.when(refused, "refused").otherwise("loaded").alias("status"))
+    report = spark.read.parquet(_ensure(store, "reports", "csv_load", run_id, lambda: report))
+    found = report.collect()
+    for r in found:
+        if r.status == "refused":
+            logger.error("bronze.%s was not loaded: %d of its lines are malformed", r.table_name, r.rows_rejected)
+    write_bronze(lines, store, run_id, [r.table_name for r in found if r.status == "loaded"])
+    return report
 
 
 def write_silver(bronze: dict[str, DataFrame], store: SnapshotStore, run_id: str,
@@ -227,7 +247,7 @@ def apply_deliveries(bronze: Mapping[str, DataFrame], deliveries: Sequence[DataF
     spark, reports = store.spark, []
     for n, lines in enumerate(deliveries, start=1):
         run = f"{run_id}-{n}"
-        parsed = spark.read.parquet(_ensure(store, STAGING, PARSED_LINES, run, lambda: parse_lines(lines), ("table_name",)))
+        parsed = staged_lines(lines, store, run)
         builders = {t: (lambda t=t: merged_rows(t, bronze[t], accepted_rows(parsed, t))) for t in BRONZE_TABLES}
         paths = {"bronze": _ensure_all(store, "bronze", run, builders | {REJECTS: lambda: rejected_lines(parsed)})}
         bronze = {t: spark.read.parquet(paths["bronze"][t]) for t in BRONZE_TABLES}

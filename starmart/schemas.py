@@ -71,16 +71,6 @@ SOURCE_FOLDERS = {
     "px_cat_g1v2": "erp_px_cat_g1v2",
 }
 
-# Relative file path of each source extract under a source root.
-SOURCE_FILES = {
-    "crm_cust_info": "source_crm/cust_info.csv",
-    "crm_prd_info": "source_crm/prd_info.csv",
-    "crm_sales_details": "source_crm/sales_details.csv",
-    "erp_cust_az12": "source_erp/cust_AZ12.csv",
-    "erp_loc_a101": "source_erp/loc_A101.csv",
-    "erp_px_cat_g1v2": "source_erp/px_cat_g1v2.csv",
-}
-
 SILVER_DDL = {
     "crm_cust_info": "cst_id bigint, cst_key string, cst_firstname string, cst_lastname string, "
                      "cst_marital_status string, cst_gndr string, cst_create_date date, "

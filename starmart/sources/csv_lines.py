@@ -21,8 +21,6 @@ CSV files read from storage (:func:`read_csv_files`).
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -160,25 +158,23 @@ def rejected_lines(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("reason").isNotNull()).select("file_name", "line_no", "table_name", "reason")
 
 
-def read_csv_files(spark: SparkSession, root: str, files: dict[str, str]) -> DataFrame:
-    """Lines of CSV files under ``root`` in the layout :func:`parse_lines` reads.
-
-    ``files`` maps a bronze table to the path of its file, or folder of files,
-    relative to ``root`` (for instance :data:`starmart.schemas.SOURCE_FILES`).
-    Only a newline ends a line. Large files are read in parallel splits: lines
-    are numbered within their split, and the line counts of a file's earlier
-    splits, one row per split, are added."""
-    read = []
-    for table, relative in files.items():
-        folder = next(k for k, v in SOURCE_FOLDERS.items() if v == table)
-        meta = F.col("_metadata")
-        name = F.concat(F.lit(f"{relative.split('/')[0]}/{folder}/"), meta["file_name"])
-        read.append(spark.read.option("lineSep", "\n").text(f"{root.rstrip('/')}/{relative}").select(
-            name.alias("file_name"), meta["file_block_start"].alias("_split"), F.monotonically_increasing_id().alias("_id"),
-            meta["file_modification_time"].alias("received_at"), F.col("value").alias("line")))
+def read_csv_files(spark: SparkSession, root: str) -> DataFrame:
+    """Lines of all CSV files under ``root`` in the layout :func:`parse_lines` reads.
+
+    The files of a table lie in its folder, such as ``source_crm/cust_info/``, or
+    are one file or folder of that name with the ending ``.csv``. Only a newline
+    ends a line. Large files are read in parallel splits: lines are numbered
+    within their split, and the line counts of a file's earlier splits, one row
+    per split, are added."""
+    meta = F.col("_metadata")
+    place = r"^.*/(source_(?:crm|erp))/([^/]+?)(?:\.csv)?(?:/[^/]*)?\z"
+    folder = F.concat_ws("/", *[F.regexp_extract(meta["file_path"], place, n) for n in (1, 2)], meta["file_name"])
+    lines = spark.read.text(root, lineSep="\n", recursiveFileLookup=True, pathGlobFilter="*.csv").select(
+        folder.alias("file_name"), meta["file_block_start"].alias("_split"), F.monotonically_increasing_id().alias("_id"),
+        meta["file_modification_time"].alias("received_at"), F.col("value").alias("line"))
     # Stored, so that the numbers given to the lines stay the same in later reads.
     ensure_checkpoint_dir(spark)
-    lines = reduce(DataFrame.unionByName, read).checkpoint()
+    lines = lines.checkpoint()
     splits = lines.groupBy("file_name", "_split").agg(F.min("_id").alias("_first"), F.count(F.lit(1)).alias("_lines"))
     earlier = Window.partitionBy("file_name").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
     splits = splits.withColumn("_before", F.coalesce(F.sum("_lines").over(earlier), F.lit(0)))

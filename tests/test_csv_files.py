@@ -5,7 +5,7 @@ import tempfile
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starmart.schemas import BRONZE, MAX_TEXT_LENGTH, SOURCE_FILES
+from starmart.schemas import BRONZE, MAX_TEXT_LENGTH, SOURCE_FOLDERS
 from starmart.sources import read_bronze
 from starmart.sources.csv_lines import accepted_rows, parse_lines, read_csv_files
 
@@ -21,12 +21,12 @@ def _blank_to_null(df):
 def test_csv_files_round_trip(spark):
     root = tempfile.mkdtemp(prefix="csv-")
     tables = read_bronze(spark, data_dir("sf0.001"))
-    for table, relative in SOURCE_FILES.items():
+    for folder, table in SOURCE_FOLDERS.items():
         (tables[table].write.option("header", True).option("quote", "\u0000")
          .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
          .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss").option("dateFormat", "yyyy-MM-dd")
-         .option("emptyValue", "").csv(f"{root}/{relative}"))
-    parsed = parse_lines(read_csv_files(spark, root, SOURCE_FILES))
+         .option("emptyValue", "").csv(f"{root}/source_crm/{folder}"))
+    parsed = parse_lines(read_csv_files(spark, root))
     rejected = 0
     for table, schema in BRONZE.items():
         got = accepted_rows(parsed, table)

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starmart import jobs, streaming
-from starmart.plans import merges, pipeline, silver
+from starmart.plans import changes, marts, merges, pipeline, silver
 from starmart.schemas import BRONZE, BRONZE_TABLES
 from starmart.sources import LoadError, SnapshotStore, read_table
 from starmart.sources.csv_lines import accepted_rows, parse_lines
@@ -111,14 +111,67 @@ def test_a_failed_fact_leaves_the_old_star(spark, fresh_warehouse):
 def test_csv_files_are_read_by_position(spark, fresh_warehouse, tmp_path):
     (tmp_path / "source_erp").mkdir()
     (tmp_path / "source_erp/loc_A101.csv").write_bytes(b"Cid,Country\r\nCU1,DE\r\nCU2,FR\r\r\ncid,cntry\n\nCU3\n")
-    files = {"erp_loc_a101": "source_erp/loc_A101.csv"}
     store = SnapshotStore(spark, fresh_warehouse)
-    report = {r.table_name: (r.rows_loaded, r.rows_rejected) for r in pipeline.load_csv_files(spark, str(tmp_path), store, "run", files).collect()}
-    assert report["erp_loc_a101"] == (3, 2) and report["crm_cust_info"] == (0, 0)
-    assert {tuple(r) for r in store.read("bronze", "erp_loc_a101").collect()} == {("CU1", "DE"), ("CU2", "FR\r"), ("cid", "cntry")}
+
+    def load(run, limit):
+        return {r.table_name: tuple(r)[1:] for r in pipeline.load_csv_files(spark, str(tmp_path), store, run, limit).collect()}
+
+    report = load("run", 1.0)
+    assert report["erp_loc_a101"] == (1, 3, 2, "loaded") and report["crm_cust_info"] == (0, 0, 0, "loaded")
+    rows = {("CU1", "DE"), ("CU2", "FR\r"), ("cid", "cntry")}
+    assert {tuple(r) for r in store.read("bronze", "erp_loc_a101").collect()} == rows
     assert {r.line_no for r in store.read("bronze", pipeline.REJECTS).collect()} == {5, 6}
-    with pytest.raises(LoadError, match="erp_loc_a101"):
-        pipeline.load_csv_files(spark, str(tmp_path), store, "strict", files, max_rejected=0.01)
+    assert store.read("bronze", "crm_cust_info").count() == 0
+
+
+def test_a_table_with_too_many_bad_lines_keeps_its_contents(spark, fresh_warehouse, tmp_path):
+    store = SnapshotStore(spark, fresh_warehouse)
+    for folder in ("loc_A101", "px_cat_g1v2"):
+        (tmp_path / "source_erp" / folder).mkdir(parents=True)
+    locations, categories = tmp_path / "source_erp/loc_A101", tmp_path / "source_erp/px_cat_g1v2"
+    (locations / "a.csv").write_text("cid,cntry\n" + "CU1,DE\n" * 99 + "bad\n")
+    (categories / "a.csv").write_text("id,cat,subcat,maintenance\nAA_BB,a,b,Yes\n")
+
+    def load(run):
+        return {r.table_name: tuple(r)[1:] for r in pipeline.load_csv_files(spark, str(tmp_path), store, run).collect()}
+
+    assert load("first")["erp_loc_a101"] == (1, 99, 1, "loaded")
+    (locations / "b.csv").write_text("cid,cntry\nbad\n")
+    (categories / "b.csv").write_text("id,cat,subcat,maintenance\nCC_DD,a,b,Yes\n")
+    second = load("second")
+    assert second["erp_loc_a101"] == (2, 0, 2, "refused") and second["erp_px_cat_g1v2"] == (2, 2, 0, "loaded")
+    assert store.read("bronze", "erp_loc_a101").count() == 99 and store.read("bronze", "erp_px_cat_g1v2").count() == 2
+    assert store.read("bronze", pipeline.REJECTS).count() == 2
+
+
+def test_changed_records(spark):
+    def orders(*rows):
+        return spark.createDataFrame(list(rows), "id string, item string, amount int")
+
+    sources = [orders(("a", "x", 1), ("a", "x", 1), ("b", "x", None), ("c ", "x", 1), (None, "x", 1)),
+               orders(("A", "x", 1), ("b", "x", None), ("d", "x", 1), ("d", "y", 2), (None, "y", 1)),
+               orders(("a ", "x", 1), ("d", "y", 2), ("d", "x", 1), ("C", "x", 2), ("b", "X", None))]
+    got = {tuple(r) for r in changes.changed_records(sources, "id").collect()}
+    assert got == {(1, "A", "changed"), (1, "D", "added"), (2, "C", "changed"), (2, "B", "changed")}
+
+
+def test_monthly_sales_follow_the_deliveries(spark, fresh_warehouse):
+    store = SnapshotStore(spark, fresh_warehouse)
+    table = spark.createDataFrame([("SO0", "A", "1", d, d, d, 5, 1, 5) for d in (20240101, 20240131, 20240301)], BRONZE["crm_sales_details"])
+    deliveries = {name: lines_of(spark, "sales_details", [f"SO1,A,1,{d},{d},{d},{v}" for d in days], f"{name}.csv")
+                  for name, days, v in (("first", ("20240115", "0"), "7,1,7"), ("second", ("0", "20240201"), ",,"))}
+
+    def months(names):
+        got = marts.monthly_sales_mart(table, "table", {n: deliveries[n] for n in names}, store, AS_OF).collect()
+        return {r.order_month and r.order_month.month: tuple(r)[1:] for r in got}
+
+    first = {1: (3, 17, 3, 10, True), 3: (1, 5, 1, 5, False), None: (1, 7, 1, None, True)}
+    second = first | {2: (1, None, None, None, True), None: (2, 7, 1, None, True)}
+    assert [months(["first"]), months(["first", "second"])] == [first, second]
+    commits = store.commits().count()
+    assert months(["first", "second"]) == second and store.commits().count() == commits
+    parts = store.current_path("marts", "monthly_sales").split(";")
+    assert [spark.read.parquet(p).count() for p in parts] == [2, 2, 2]
 
 
 def test_line_ends_inside_fields_are_no_numbers(spark):

@@ -3,12 +3,12 @@
 import pytest
 
 from starmart import jobs, streaming
-from starmart.plans import analytics, gold, ingest, merges, pipeline, quality, reports, silver
+from starmart.plans import analytics, changes, gold, ingest, marts, merges, pipeline, quality, reports, silver
 
 from .conftest import data_dir
 from .oracle import assert_same
 
-SQL_MODULES = (silver, gold, quality, reports, ingest, pipeline, merges, streaming, analytics)
+SQL_MODULES = (silver, gold, quality, reports, ingest, pipeline, merges, changes, marts, streaming, analytics)
 
 QUERIES = [
     "silver_customers", "silver_products", "silver_sales", "silver_demographics", "silver_locations",
@@ -27,6 +27,7 @@ QUERIES = [
     "pareto_customers", "sales_cube", "sales_reconciliation",
     "csv_rejects", "rejects_by_reason", "load_bronze", "load_silver", "build_gold", "warehouse_refresh",
     "customer_upsert", "product_version_merge", "sales_incremental_append",
+    "delivery_changes", "monthly_sales_mart",
     "stream_silver_sales", "stream_daily_sales", "stream_arrival_counts", "stream_extract_ingest",
     "heavy_hitter_products",
 ]
