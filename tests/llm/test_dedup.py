@@ -107,3 +107,12 @@ def test_repeated_passages(spark):
     cut = {r.doc_id: [rows[r.doc_id - 1][1][p.start:p.end] for p in r.removed] for r in got if r.removed}
     assert cut == {2: [passage.upper()], 4: [split], 8: [passage]}
     assert substring_dedup.drop_repeated_passages(docs.limit(0)).count() == 0
+
+
+def test_passages_inside_lines(spark):
+    clauses = [f"Clause {n} has a few words of its own{',.'[n % 2]}" for n in range(8)]
+    passage = " ".join(clauses)
+    rows = [(1, f"It starts here {passage} and goes on."), (2, f"Elsewhere. Another text says {passage} Then it ends."),
+            (3, f"Only a part: {' '.join(clauses[2:4])} That is too short."), (4, f"Own words.\n{passage}\nMore. {passage}")]
+    got = {r.doc_id: r.text for r in substring_dedup.drop_repeated_passages(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()}
+    assert got == {1: rows[0][1], 2: f"Elsewhere. Another text says {clauses[0]} Then it ends.", 3: rows[2][1], 4: f"Own words.\n{clauses[0]} \nMore. "}
