@@ -2,13 +2,16 @@
 
 A document's fingerprint has 64 bits, each the majority of that bit over the
 hashes of its word shingles. Fingerprints at most a few bits apart are linked
-through a self-join of their binary trie: pairs of trie nodes are walked down
+through self-joins of binary tries: pairs of trie nodes are walked down
 together, the bits in which their prefixes differ are added up, and a pair is
 dropped when it has more than the links may have.
 
-The trie is cut into cells a few levels below its root. A pair of cells whose
-prefixes are close enough is one task, and crowded cells are dealt into blocks,
-so the memory of a task is bounded however alike the documents are.
+Fingerprints at most d bits apart are equal in at least one of d + 1 parts. So
+there are d + 1 tries, each with another part's bits first, and in these bits
+nodes must agree. A trie therefore falls into cells that are never compared with
+each other, and a fingerprint is sent to one cell of each trie. Crowded cells are
+dealt into blocks, so the memory of a task is bounded however alike the documents
+are.
 """
 
 from __future__ import annotations
@@ -20,7 +23,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .common import materialize, skewed_join
@@ -32,7 +35,9 @@ SHINGLE_BLOCK = 1 << 16
 # Node pairs walked down at once; more wait on a stack.
 PAIR_BLOCK = 1 << 18
 # Fingerprints of a cell's block.
-CELL_SIZE = 1 << 14
+CELL_SIZE = 1 << 16
+# Levels below a trie's root where it is cut into cells, at most.
+CELL_DEPTH = 16
 
 
 def fingerprint(text: bytes | None, shingle: int) -> int:
@@ -61,13 +66,14 @@ def fingerprints(docs: DataFrame, shingle: int, id_col: str = "doc_id", text_col
         .mapInArrow(run, "doc_id bigint, fingerprint bigint")
 
 
-def close_pairs(a: np.ndarray, b: np.ndarray, distance: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Positions of all pairs of ``a`` and ``b`` at most ``distance`` bits apart.
+def close_pairs(a: np.ndarray, b: np.ndarray, distance: int, shared: int = 0) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Positions of all pairs of ``a`` and ``b`` at most ``distance`` bits apart whose first ``shared`` bits are equal.
 
     Both are sorted arrays of distinct uint64, so a trie node is a range. When
     they are the same array, each pair comes once, and none of a value with itself."""
     same = a is b
     bits = np.arange(63, -1, -1, dtype=np.uint64)
+    limit = np.uint64((1 << 64 - shared) - 1)
 
     def split(values: np.ndarray, low: np.ndarray, high: np.ndarray, depth: int) -> np.ndarray:
         """Where the second child of each node ``low:high`` starts."""
@@ -88,7 +94,8 @@ def close_pairs(a: np.ndarray, b: np.ndarray, distance: int) -> Iterator[tuple[n
         al, ah, bl, bh, differ = pairs
         single = (ah - al == 1) & (bh - bl == 1)
         i, j = al[single], bl[single]
-        near = np.bitwise_count(a[i] ^ b[j]) <= distance
+        unlike = a[i] ^ b[j]
+        near = (np.bitwise_count(unlike) <= distance) & (unlike <= limit)
         if same:
             near &= i != j
         if near.any():
@@ -97,7 +104,9 @@ def close_pairs(a: np.ndarray, b: np.ndarray, distance: int) -> Iterator[tuple[n
         if not len(al) or depth == 64:
             continue
         am, bm = split(a, al, ah, depth), split(b, bl, bh, depth)
-        children = [(al, am, bl, bm, differ), (am, ah, bm, bh, differ), (al, am, bm, bh, differ + 1), (am, ah, bl, bm, differ + 1)]
+        children = [(al, am, bl, bm, differ), (am, ah, bm, bh, differ)]
+        if depth >= shared:
+            children += [(al, am, bm, bh, differ + 1), (am, ah, bl, bm, differ + 1)]
         kept = []
         for k, c in enumerate(children):
             go = (c[0] < c[1]) & (c[2] < c[3]) & (c[4] <= distance)
@@ -131,21 +140,18 @@ def near_links(prints: DataFrame, distance: int, cell_size: int = CELL_SIZE) ->
 
     ``prints`` has distinct ``fingerprint`` and distinct ``node``. Pairs already
     connected within a task are left out, which leaves the components as they are."""
-    count = prints.count()
-    depth = max(3, math.ceil(math.log2(max(count, 1) / cell_size)))
-    prefix = F.shiftrightunsigned("fingerprint", 64 - depth).cast("int")
-    masks = [m for m in range(1 << depth) if m.bit_count() <= distance]
-    crowd = prints.groupBy(prefix.alias("prefix")).count() \
-        .select("prefix", F.ceil(F.col("count") / cell_size).cast("int").alias("blocks"))
-    crowd = materialize(crowd)
-    own = prints.withColumn("prefix", prefix).join(F.broadcast(crowd), "prefix") \
-        .withColumn("cell", F.struct("prefix", F.pmod(F.xxhash64("fingerprint"), F.col("blocks")).cast("int").alias("block")))
-    others = own.select("fingerprint", "node", "cell", F.explode(F.array(*[F.col("prefix").bitwiseXOR(F.lit(m)) for m in masks])).alias("prefix")) \
-        .join(F.broadcast(crowd), "prefix") \
-        .withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    other = F.struct("prefix", "block")
-    dealt = others.select("fingerprint", "node", F.least("cell", other).alias("low"), F.greatest("cell", other).alias("high"),
-                          (F.col("cell") == F.least("cell", other)).alias("is_low"))
+    width = 64 // (distance + 1)
+    depth = min(width, CELL_DEPTH, max(3, math.ceil(math.log2(max(prints.count(), 1) / cell_size))))
+    turned = [F.struct(F.lit(n).alias("trie"), _rotated(F.col("fingerprint"), n * width).alias("fingerprint")) for n in range(distance + 1)]
+    placed = prints.select("node", F.explode(F.array(*turned)).alias("x")).select("node", "x.*") \
+        .withColumn("cell", F.shiftrightunsigned("fingerprint", 64 - depth).cast("int"))
+    # One row per cell, at most 2^CELL_DEPTH for each trie.
+    crowd = materialize(placed.groupBy("trie", "cell").agg(F.ceil(F.count(F.lit(1)) / cell_size).cast("int").alias("blocks")))
+    own = F.pmod(F.xxhash64("fingerprint"), F.col("blocks")).cast("int")
+    dealt = placed.join(F.broadcast(crowd), ["trie", "cell"]).withColumn("own", own) \
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))) \
+        .select("trie", "cell", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"),
+                "fingerprint", "node", (F.col("own") <= F.col("other")).alias("is_low"))
 
     def join(group: pd.DataFrame) -> pd.DataFrame:
         low = group["is_low"].to_numpy(bool)
@@ -158,12 +164,15 @@ def near_links(prints: DataFrame, distance: int, cell_size: int = CELL_SIZE) ->
 
         a, a_nodes = side(low)
         b, b_nodes = (a, a_nodes) if low.all() else side(~low)
-        found = ((a_nodes[i], b_nodes[j]) for i, j in close_pairs(a, b, distance))
+        found = ((a_nodes[i], b_nodes[j]) for i, j in close_pairs(a, b, distance, width))
         return pd.DataFrame(dict(zip("ab", _spanning_links(nodes, found))))
 
-    return dealt.select("fingerprint", "node", "is_low", F.col("low.prefix").alias("p"), F.col("low.block").alias("q"),
-                        F.col("high.prefix").alias("r"), F.col("high.block").alias("s")) \
-        .groupBy("p", "q", "r", "s").applyInPandas(join, "a bigint, b bigint")
+    return dealt.groupBy("trie", "cell", "low", "high").applyInPandas(join, "a bigint, b bigint")
+
+
+def _rotated(bits: Column, places: int) -> Column:
+    """The 64 bits turned left."""
+    return F.shiftleft(bits, places).bitwiseOR(F.shiftrightunsigned(bits, 64 - places)) if places else bits
 
 
 def near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 3, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

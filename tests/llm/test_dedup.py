@@ -80,6 +80,29 @@ def test_trie_join_finds_all_close_pairs():
         got = [(min(p), max(p)) if a is b else p for i, j in simhash.close_pairs(a, b, 3) for p in zip(i.tolist(), j.tolist())]
         near = np.argwhere(np.bitwise_count(a[:, None] ^ b[None]) <= 3).tolist()
         assert sorted(got) == sorted((i, j) for i, j in near if a is not b or i < j)
+    got = [p for i, j in simhash.close_pairs(values, values, 3, shared=16) for p in zip(i.tolist(), j.tolist())]
+    alike = np.argwhere((np.bitwise_count(values[:, None] ^ values[None]) <= 3) & (values[:, None] >> 48 == values[None] >> 48)).tolist()
+    assert sorted((min(p), max(p)) for p in got) == sorted((i, j) for i, j in alike if i < j)
+
+
+def test_links_differ_in_any_bits(spark):
+    random = np.random.default_rng(4)
+    rows = []
+    for group in range(60):
+        base = int(random.integers(0, 1 << 63)) * 2
+        for differing in range(5):  # four bits are too many
+            value = base
+            for bit in random.choice(64, differing, replace=False).tolist():
+                value ^= 1 << bit
+            rows.append(value - (value >> 63 << 64))
+    values = sorted(set(rows))
+    group = {v: v for v in values}
+    for _ in range(5):
+        group = {v: min(group[w] for w in values if ((v ^ w) & (1 << 64) - 1).bit_count() <= 3) for v in values}
+    prints = spark.createDataFrame([(v, v) for v in values], "fingerprint bigint, node bigint")
+    for cell_size in (8, simhash.CELL_SIZE):
+        found = {r.node: r.component for r in connected_components(simhash.near_links(prints, 3, cell_size)).collect()}
+        assert {v: found.get(v, v) for v in values} == group
 
 
 def test_blocks_of_a_crowded_cell_are_all_compared(spark):
