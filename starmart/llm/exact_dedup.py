@@ -70,6 +70,9 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
 
 def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The rows of ``docs`` that stay, with all their columns."""
-    dropped = exact_duplicates(docs, id_col, text_col).where(~F.col("kept")).select(F.col("doc_id").alias(id_col)).distinct()
+    """The rows of ``docs`` that stay, with all their columns.
+
+    Rows that share an id stay or go together, and stay if one of them would."""
+    dropped = exact_duplicates(docs, id_col, text_col).groupBy(F.col("doc_id").alias(id_col)) \
+        .agg(F.bool_or("kept").alias("stays")).where("not stays").select(id_col)
     return docs.join(dropped, id_col, "left_anti")

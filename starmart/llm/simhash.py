@@ -198,6 +198,9 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 3, id_col
 
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
-    """``docs`` with one document of each near-duplicate group, the one with the smallest id."""
-    dropped = near_duplicates(docs, id_col=id_col, **options).where("doc_id <> component_id").select(F.col("doc_id").alias(id_col)).distinct()
+    """``docs`` with one document of each near-duplicate group, the one with the smallest id.
+
+    Rows that share an id stay or go together, and stay if one of them would."""
+    dropped = near_duplicates(docs, id_col=id_col, **options).groupBy(F.col("doc_id").alias(id_col)) \
+        .agg(F.bool_or(F.col("doc_id") == F.col("component_id")).alias("stays")).where("not stays").select(id_col)
     return docs.join(dropped, id_col, "left_anti")

@@ -105,6 +105,12 @@ def test_links_differ_in_any_bits(spark):
         assert {v: found.get(v, v) for v in values} == group
 
 
+def test_rows_that_share_an_id_are_not_lost(spark):
+    docs = spark.createDataFrame([(1, "one text"), (2, "one text"), (2, "quite another text"), (3, "one text")], "doc_id bigint, text string")
+    for drop in (exact_dedup.drop_exact_duplicates, simhash.drop_near_duplicates):
+        assert sorted(r.doc_id for r in drop(docs).collect()) == [1, 2, 2]
+
+
 def test_blocks_of_a_crowded_cell_are_all_compared(spark):
     prints = spark.range(300).select(F.col("id").alias("fingerprint"), F.col("id").alias("node"))
     found = connected_components(simhash.near_links(prints, 1, cell_size=40))
