@@ -158,6 +158,10 @@ def repeated_sales_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.repeated_sales_lines(Warehouse(spark, source_dir).bronze)
 
 
+def return_candidates(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.return_candidates(Warehouse(spark, source_dir).bronze)
+
+
 def column_null_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.column_null_profile(Warehouse(spark, source_dir).bronze)
 

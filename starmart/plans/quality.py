@@ -11,12 +11,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import (
-    bad_cost, bad_int_date, birthdate_out_of_range, customer_id_from_text, date_to_int, join_key, null_key,
-    order_after_ship_or_due, sales_inconsistent, starts_after_end, untrimmed,
+    bad_cost, bad_int_date, birthdate_out_of_range, customer_id_from_text, date_to_int, int_to_date, join_key,
+    null_key, order_after_ship_or_due, sales_inconsistent, starts_after_end, untrimmed,
 )
 from ..operators import column_profile, distinct_values, duplicate_keys, key_counts, left_lookup, union_all
 from ..schemas import BRONZE_TABLES
@@ -209,6 +209,23 @@ def repeated_sales_lines(bronze: Layers) -> DataFrame:
     return counted.where(F.col("copies") > 1)
 
 
+def return_candidates(bronze: Layers) -> DataFrame:
+    """Days on which a customer has lines that look like returns: the negative amount of an
+    earlier or same-day line for the same product.
+
+    Lines are first counted per day, so that a customer who buys a product all the
+    time is a row per day to the window, however many lines there are."""
+    lines = bronze["crm_sales_details"].where(F.col("sls_sales") != 0).select(
+        "sls_cust_id", "sls_prd_key", F.abs(F.col("sls_sales").cast("bigint")).alias("amount"),
+        int_to_date("sls_order_dt").alias("order_date"), (F.col("sls_sales") < 0).alias("returned")).dropna()
+    key = ["sls_cust_id", "sls_prd_key", "amount"]
+    days = lines.groupBy(*key, "order_date").agg(
+        F.count_if("returned").alias("returned_lines"), F.bool_or(~F.col("returned")).alias("sold"))
+    so_far = Window.partitionBy(*key).orderBy("order_date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return days.withColumn("last_sale_date", F.max(F.when(F.col("sold"), F.col("order_date"))).over(so_far)) \
+        .where((F.col("returned_lines") > 0) & F.col("last_sale_date").isNotNull()).drop("sold")
+
+
 def column_null_profile(bronze: Layers) -> DataFrame:
     """Nulls, blanks, padded and distinct values of every column of the six raw tables."""
     return union_all([column_profile(bronze[name], name) for name in BRONZE_TABLES])
@@ -414,6 +431,19 @@ SELECT sls_ord_num, sls_prd_key, sls_cust_id, sls_order_dt, sls_ship_dt, sls_due
 FROM crm_sales_details GROUP BY ALL HAVING count(*) > 1
 """
 
+RETURN_CANDIDATES_SQL = """
+WITH lines AS (
+  SELECT sls_cust_id, sls_prd_key, sls_sales, CASE WHEN length(CAST(sls_order_dt AS VARCHAR)) = 8
+    THEN CAST(try_strptime(CAST(sls_order_dt AS VARCHAR), '%Y%m%d') AS DATE) END AS order_date
+  FROM crm_sales_details)
+SELECT r.sls_cust_id, r.sls_prd_key, -CAST(r.sls_sales AS BIGINT) AS amount, r.order_date,
+  count(DISTINCT r.line) AS returned_lines, max(s.order_date) AS last_sale_date
+FROM (SELECT *, row_number() OVER () AS line FROM lines WHERE sls_sales < 0) r JOIN lines s
+  ON s.sls_cust_id = r.sls_cust_id AND s.sls_prd_key = r.sls_prd_key AND s.sls_sales = -r.sls_sales
+  AND s.order_date <= r.order_date
+GROUP BY ALL
+"""
+
 GENDER_CONFLICTS_SQL = _silver_sql("""
 SELECT sc.cst_id, sc.cst_key, sc.cst_gndr AS crm_gender, sd.gen AS erp_gender
 FROM sc JOIN sd ON upper(rtrim(sc.cst_key, ' ')) = upper(rtrim(sd.cid, ' '))

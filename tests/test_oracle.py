@@ -16,7 +16,7 @@ QUERIES = [
     "key_profile", "duplicate_keys", "distinct_values", "null_key_rows", "whitespace_rows", "bad_cost_rows",
     "invalid_validity_ranges", "bad_due_dates", "date_order_violations", "sales_inconsistencies",
     "birthdate_out_of_range", "unmatched_sales", "orphan_erp_customers", "unknown_category_products",
-    "join_fanout_keys", "repeated_sales_lines", "column_null_profile", "gender_conflicts", "quality_report",
+    "join_fanout_keys", "repeated_sales_lines", "return_candidates", "column_null_profile", "gender_conflicts", "quality_report",
     "sales_by_month", "sales_by_year", "running_total_sales_by_month", "moving_average_price_by_month",
     "new_customers_by_month", "customer_cohort_retention", "shipping_lead_times", "sales_by_country",
     "sales_by_gender_and_marital_status", "customers_by_country", "customer_age_bands", "order_count_distribution",
