@@ -1,20 +1,24 @@
 """Finding licence notices by comparing text with templates.
 
 A stretch of text matches a licence when the Dice coefficient of their sets of
-word bigrams is high enough. Its number of words bounds the coefficient, so
-templates that are much longer or shorter are never compared.
+word bigrams is high enough. It may start and end at any word, so a notice is
+found inside a line, across lines and behind comment signs. A match must hold
+some of a template's longest bigrams, so most texts are never compared.
 """
 
 from __future__ import annotations
 
 import re
 from bisect import bisect_left, bisect_right
+from collections import Counter, defaultdict
 from collections.abc import Iterator, Mapping
+from math import ceil
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+RESERVED = "Proprietary"
 # Notices by which works commonly declare their licence, by SPDX identifier.
 TEMPLATES: dict[str, list[str]] = {
     "Apache-2.0": ["Licensed under the Apache License, Version 2.0.",
@@ -36,53 +40,122 @@ TEMPLATES: dict[str, list[str]] = {
                      "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."],
     "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0.",
                      "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."],
-    "Proprietary": ["All rights reserved."],
+    RESERVED: ["All rights reserved."],
 }
 _WORDS = re.compile(r"[^\W_]+")
 
 
+def lower(text: str) -> str:
+    """``text`` in lower case, with every character at its place."""
+    low = text.lower()
+    return low if len(low) == len(text) else "".join(c.lower() if len(c.lower()) == 1 else c for c in text)
+
+
+def _pairs(words: list[str]) -> frozenset[tuple[str, str]]:
+    return frozenset(zip(["", *words], [*words, ""])) if words else frozenset()
+
+
 def bigrams(text: str) -> frozenset[tuple[str, str]]:
     """Pairs of adjacent lower-case words, with a mark at both ends, so that one word has two."""
-    words = ["", *_WORDS.findall(text.lower()), ""]
-    return frozenset(zip(words, words[1:])) if len(words) > 2 else frozenset()
+    return _pairs(_WORDS.findall(lower(text)))
 
 
 class Matcher:
     def __init__(self, templates: Mapping[str, list[str]], threshold: float):
         self.threshold = threshold
-        found = sorted(((len(b), name, b) for name, texts in templates.items() for b in map(bigrams, texts) if b), key=lambda t: t[:2])
-        self.sizes = [size for size, _, _ in found]
-        self.templates = found
+        # Licences share some paragraphs, so a template may stand for several.
+        names: dict[frozenset, list[str]] = defaultdict(list)
+        words: dict[frozenset, list[str]] = {}
+        for name, texts in templates.items():
+            for text in texts:
+                if (b := bigrams(text)) and name not in names[b]:
+                    names[b].append(name)
+                    words.setdefault(b, _WORDS.findall(lower(text)))
+        self.templates = sorted(((len(b), tuple(n), b) for b, n in names.items()), key=lambda t: t[:2])
+        self.words = [words[b] for _, _, b in self.templates]
+        self.sizes = [size for size, _, _ in self.templates]
         # With Dice at least t, sizes differ at most by the factor t / (2 - t).
         self.factor = threshold / (2 - threshold)
-        self.first_pairs = frozenset().union(*(b for _, _, b in found)) if found else frozenset()
-
-    def best(self, text: str) -> tuple[str, float] | None:
-        """The licence whose template is most like ``text``, ties to the first by name."""
-        own = bigrams(text)
-        if own.isdisjoint(self.first_pairs):
-            return None
-        low, high = bisect_left(self.sizes, len(own) * self.factor), bisect_right(self.sizes, len(own) / self.factor)
-        scores = [(-2 * len(own & b) / (len(own) + size), name) for size, name, b in self.templates[low:high]]
-        score, name = min(scores, default=(0.0, ""))
-        return (name, -score) if -score >= self.threshold else None
-
-    def scan(self, text: str) -> Iterator[tuple[str, int, int, float]]:
-        """``licence, start, end, dice`` of the lines that match, and of paragraphs none of whose lines does."""
-        longest = self.sizes[-1] / self.factor if self.sizes else 0
-        start, paragraph, matched = 0, 0, False
-        for line in [*text.split("\n"), ""]:
-            if line.strip():
-                # A line of n spaces has at most n + 1 words.
-                if line.count(" ") <= 4 * longest and (found := self.best(line)):
-                    yield found[0], start, start + len(line), found[1]
-                    matched = True
-            else:
-                whole = text[paragraph:max(start - 1, paragraph)]
-                if not matched and "\n" in whole and whole.count(" ") <= 4 * longest and (found := self.best(whole)):
-                    yield found[0], paragraph, start - 1, found[1]
-                paragraph, matched = start + len(line) + 1, False
-            start += len(line) + 1
+        # Of n bigrams without the marks, a match holds ``needed`` or more, so it holds one of any n - needed + 1.
+        self.needed = [ceil(size * self.factor - 1e-9) - 2 for size in self.sizes]
+        self.anchors: dict[tuple[str, str], list[int]] = defaultdict(list)
+        self.always = [k for k, n in enumerate(self.needed) if n < 1]
+        for k, (_, _, b) in enumerate(self.templates):
+            inner = sorted((p for p in b if all(p)), key=lambda p: (-len(p[0]) - len(p[1]), p))
+            for p in inner[:len(inner) - self.needed[k] + 1] if self.needed[k] > 0 else ():
+                self.anchors[p].append(k)
+
+    def best(self, text: str) -> tuple[tuple[str, ...], float] | None:
+        """The licences whose template is most like ``text``, ties to the first by name."""
+        return self._best(bigrams(text))
+
+    def _best(self, own: frozenset[tuple[str, str]]) -> tuple[tuple[str, ...], float] | None:
+        low, high = bisect_left(self.sizes, len(own) * self.factor - 1e-9), bisect_right(self.sizes, len(own) / self.factor + 1e-9)
+        scores = [(-2 * len(own & b) / (len(own) + size), names) for size, names, b in self.templates[low:high]]
+        score, names = min(scores, default=(0.0, ()))
+        return (names, -score) if own and -score >= self.threshold else None
+
+    def _stretches(self, k: int, words: list[str], places: Mapping[tuple[str, str], list[int]]) -> Iterator[tuple[int, int, int]]:
+        """``-gain, first word, last word`` of the stretches most like template ``k``, where gain is what they share less what they don't."""
+        size, _, template = self.templates[k]
+        first, last, longest = self.words[k][0], self.words[k][-1], int(len(self.words[k]) / self.factor) + 1
+        hits = sorted(i for p in template if p in places for i in places[p])
+        starts = set(hits)
+        if self.needed[k] < 1:
+            starts.update(i for i, w in enumerate(words) if w in (first, last))
+        else:
+            reach = 0
+            for i in hits:
+                starts.update(j for j in range(max(reach, i - longest), i) if words[j] == first)
+                reach = i
+        found: tuple[float, int, int, int] | None = None
+        for a in sorted(starts):
+            if found and a > found[3]:
+                yield found[1:]
+                found = None
+            count = bisect_left(hits, a + longest) - bisect_left(hits, a)
+            # Neither the hits ahead nor the marks can make more of it than this.
+            most = min(count + 2, size)
+            if count < self.needed[k] or 2 * most / (most + size) <= (found[0] if found else 0):
+                continue
+            seen, shared = set(), 0
+            for b in range(a, min(a + longest, len(words))):
+                if b > a and (p := (words[b - 1], words[b])) not in seen:
+                    seen.add(p)
+                    shared += p in template
+                both = shared + (words[a] == first) + (words[b] == last)
+                dice = 2 * both / (len(seen) + 2 + size)
+                if dice >= self.threshold and (not found or dice > found[0]):
+                    found = dice, len(seen) + 2 + size - 3 * both, a, b
+        if found:
+            yield found[1:]
+
+    def scan(self, text: str) -> list[tuple[str, int, int, float]]:
+        """``licence, start, end, dice`` of all notices by place. Of stretches that overlap, the one that explains most text stays.
+
+        A paragraph that several licences share counts for the one that the text's other notices speak for."""
+        low = lower(text)
+        words = _WORDS.findall(low)
+        near = {k for p in self.anchors.keys() & zip(words, words[1:]) for k in self.anchors[p]}.union(self.always)
+        found = []
+        if near:
+            places = defaultdict(list)
+            for i, p in enumerate(zip(words, words[1:])):
+                places[p].append(i)
+            stretches = [s for k in sorted(near) if len(self.templates[k][2] & places.keys()) >= self.needed[k] for s in self._stretches(k, words, places)]
+            taken = bytearray(len(words))
+            for _, a, b in sorted(stretches):
+                if not any(taken[a:b + 1]):
+                    taken[a:b + 1] = b"\1" * (b + 1 - a)
+                    found.append((*self._best(_pairs(words[a:b + 1])), a, b))
+        notices = []
+        if found:
+            spans = [m.span() for m in _WORDS.finditer(low)]
+            told = Counter()
+            for names, dice, a, b in found:
+                told.update(dict.fromkeys(names, b + 1 - a))
+            notices += [(max(names, key=told.__getitem__), spans[a][0], spans[b][1], dice) for names, dice, a, b in found]
+        return sorted(notices, key=lambda n: n[1:3])
 
 
 def scan_licenses(docs: DataFrame, templates: Mapping[str, list[str]] = TEMPLATES, threshold: float = 0.8, id_col: str = "doc_id",
@@ -91,7 +164,8 @@ def scan_licenses(docs: DataFrame, templates: Mapping[str, list[str]] = TEMPLATE
 
     ``notices`` lists what was found as ``license, start, end, dice`` in code
     points, the end exclusive; ``license`` is the one most alike, the first of
-    equals, or NULL. NULL and empty texts have no notices. Repeated rows and
+    equals, or NULL. That all rights are reserved counts only where no licence
+    is given, because licensed works say so too. NULL and empty texts have no notices. Repeated rows and
     rows without an id are scanned like any other.
     """
     matcher = Matcher(templates, threshold)
@@ -100,8 +174,8 @@ def scan_licenses(docs: DataFrame, templates: Mapping[str, list[str]] = TEMPLATE
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [list(matcher.scan(t.as_py() or "")) for t in batch.column(1)]
-            best = [min(f, key=lambda n: (-n[3], n[1]))[0] if f else None for f in found]
+            found = [matcher.scan(t.as_py() or "") for t in batch.column(1)]
+            best = [min(f, key=lambda n: (n[0] == RESERVED, -n[3], n[1]))[0] if f else None for f in found]
             rows = [[dict(zip(("license", "start", "end", "dice"), n)) for n in f] for f in found]
             yield pa.record_batch([batch.column(0), pa.array(best, pa.string()), pa.array(rows, notice)], ["doc_id", "license", "notices"])
 

@@ -98,6 +98,23 @@ def test_dice_agrees_with_all_templates():
                 assert (found and found[1]) == (best if best >= 0.8 else None)
 
 
+# Works and holders are made up for the tests.
+@pytest.mark.parametrize("text, expected", [
+    ("Copyright 2024 Acme Inc. All rights reserved.", "Proprietary"),
+    ("(c) 2020 Foo. Released under the MIT License.", "MIT"),
+    ("Read this note before use. Licensed under the Apache License, Version 2.0.", "Apache-2.0"),
+    ("word " * 3000 + "Licensed under CC BY-SA 4.0. " + "word " * 3000, "CC-BY-SA-4.0"),
+])
+def test_notices_inside_lines(text, expected):
+    (name, start, end, dice), = licenses.Matcher(licenses.TEMPLATES, 0.8).scan(text)
+    assert name == expected and dice >= 0.8 and end - start < 50
+
+
+def test_reserved_rights_yield_to_a_licence(spark):
+    docs = spark.createDataFrame([(1, "(c) Acme. All rights reserved.\nReleased under the MIT License.")], "doc_id bigint, text string")
+    assert licenses.scan_licenses(docs).first().license == "MIT"
+
+
 PATTERNS = [r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", r"[0-9]([\x20-]?[0-9])+",
             r"\+[0-9][\x20().0-9-]+[0-9]"]
 
