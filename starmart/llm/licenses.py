@@ -12,6 +12,7 @@ import re
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
 from collections.abc import Iterator, Mapping
+from importlib.resources import files
 from math import ceil
 
 import pyarrow as pa
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 
 RESERVED = "Proprietary"
 # Notices by which works commonly declare their licence, by SPDX identifier.
-TEMPLATES: dict[str, list[str]] = {
+NOTICES: dict[str, list[str]] = {
     "Apache-2.0": ["Licensed under the Apache License, Version 2.0.",
                    "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License."],
     "MIT": ["Released under the MIT License.", "This project is licensed under the MIT License.",
@@ -29,8 +30,12 @@ TEMPLATES: dict[str, list[str]] = {
             "modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the "
             "Software is furnished to do so, subject to the following conditions:"],
     "GPL-3.0": ["This work is licensed under the GNU General Public License, version 3."],
-    "GPL-2.0": ["This work is licensed under the GNU General Public License, version 2."],
-    "LGPL-3.0": ["This work is licensed under the GNU Lesser General Public License, version 3."],
+    "GPL-2.0": ["This work is licensed under the GNU General Public License, version 2.",
+                "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License "
+                "version 2 as published by the Free Software Foundation."],
+    "LGPL-3.0": ["This work is licensed under the GNU Lesser General Public License, version 3.",
+                 "This library is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as "
+                 "published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."],
     "AGPL-3.0": ["This work is licensed under the GNU Affero General Public License, version 3."],
     "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."],
     "BSD-3-Clause": ["Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
@@ -42,7 +47,58 @@ TEMPLATES: dict[str, list[str]] = {
                      "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."],
     RESERVED: ["All rights reserved."],
 }
+# What stands after "under the" or "under the terms of the" where a work names its licence.
+NAMES: dict[str, list[str]] = {
+    "Apache-2.0": ["Apache License 2.0", "Apache 2.0 License", "Apache License, Version 2.0", "Apache-2.0 License"],
+    "MIT": ["MIT License", "MIT licence", "Expat License"],
+    "ISC": ["ISC License"],
+    "Unlicense": ["Unlicense"],
+    "BSD-2-Clause": ["BSD 2-Clause License", "2-Clause BSD License", "Simplified BSD License"],
+    "BSD-3-Clause": ["BSD 3-Clause License", "3-Clause BSD License", "New BSD License", "BSD License", "BSD-style license"],
+    "MPL-2.0": ["Mozilla Public License 2.0", "Mozilla Public License, version 2.0", "Mozilla Public License, v. 2.0", "MPL 2.0"],
+    "EPL-1.0": ["Eclipse Public License 1.0", "Eclipse Public License v1.0", "Eclipse Public License, version 1.0", "EPL 1.0"],
+    "EPL-2.0": ["Eclipse Public License 2.0", "Eclipse Public License v2.0", "Eclipse Public License v. 2.0",
+                "Eclipse Public License, version 2.0", "EPL 2.0"],
+    # Without a version, any version ever published may be chosen.
+    "GPL-1.0": ["GNU General Public License", "GNU GPL", "GPL"],
+    "LGPL-2.0": ["GNU Lesser General Public License", "GNU LGPL", "LGPL"],
+}
+# By identifier: full name, and versions as they are written.
+_GNU = {"GPL": ("GNU General Public License", ("2", "3")), "LGPL": ("GNU Lesser General Public License", ("2.1", "3")),
+        "AGPL": ("GNU Affero General Public License", ("3",))}
+_CREATIVE_COMMONS = {"BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-NC": "Attribution-NonCommercial", "BY-ND": "Attribution-NoDerivatives",
+                     "BY-NC-SA": "Attribution-NonCommercial-ShareAlike", "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives"}
+
+
+def _templates() -> dict[str, list[str]]:
+    """Notices first, then the paragraphs of the full text and, where it is short, the text as a whole."""
+    found = defaultdict(list, {name: list(texts) for name, texts in NOTICES.items()})
+    names = dict(NAMES)
+    for code, (title, versions) in _GNU.items():
+        for version in versions:
+            full = version if "." in version else f"{version}.0"
+            names[f"{code}-{full}"] = [f"{name}{link}{v}" for name in (title, title.removeprefix("GNU "), code, f"GNU {code}") for v in (version, full)
+                                       for link in (" version ", " v", " ", "v")]
+    for name, titles in names.items():
+        found[name] += [f"under the {rest}{title}" for title in titles for rest in ("", "terms of the ")]
+    for code, title in _CREATIVE_COMMONS.items():
+        for version, port in (("4.0", "International"), ("3.0", "Unported")):
+            found[f"CC-{code}-{version}"] += [
+                f"{start} {rest}" for start in ("under", "licensed under", "This work is licensed under")
+                for rest in (f"CC {code} {version}", f"a CC {code} {version} license", f"the CC {code} {version} license", f"Creative Commons {title} {version}",
+                             f"a Creative Commons {title} {version} {port} License", f"the Creative Commons {title} {version} {port} License",
+                             f"a Creative Commons {title} {version} License", f"the Creative Commons {title} {version} License")]
+    for file in sorted(files(__package__).joinpath("license_texts").iterdir(), key=lambda f: f.name):
+        paragraphs = file.read_text(encoding="utf-8").strip().split("\n\n")
+        found[file.name.removesuffix(".txt")] += paragraphs + ([" ".join(paragraphs)] if len(paragraphs) < 8 else [])
+    return dict(found)
+
+
+TEMPLATES = _templates()
 _WORDS = re.compile(r"[^\W_]+")
+_ID = r"[A-Za-z0-9](?:[A-Za-z0-9.+-]*[A-Za-z0-9+])?"
+_TAG = re.compile(rf"SPDX-License-Identifier:[ \t]*(\(*{_ID}\)*(?:[ \t]+(?:AND|OR|WITH)[ \t]+\(*{_ID}\)*)*)")
+_TAGGED = re.compile(rf"(WITH[ \t]+)?({_ID})")
 
 
 def lower(text: str) -> str:
@@ -60,6 +116,14 @@ def bigrams(text: str) -> frozenset[tuple[str, str]]:
     return _pairs(_WORDS.findall(lower(text)))
 
 
+def tagged(text: str) -> Iterator[tuple[str, int, int, float]]:
+    """``licence, start, end, 1`` of each licence that an SPDX tag names; how later versions are treated is left out of the name."""
+    for tag in _TAG.finditer(text):
+        for m in _TAGGED.finditer(text, *tag.span(1)):
+            if not m[1] and m[2] not in ("AND", "OR"):
+                yield re.sub(r"(-only|-or-later|\+)$", "", m[2]), m.start(2), m.end(2), 1.0
+
+
 class Matcher:
     def __init__(self, templates: Mapping[str, list[str]], threshold: float):
         self.threshold = threshold
@@ -148,7 +212,7 @@ class Matcher:
                 if not any(taken[a:b + 1]):
                     taken[a:b + 1] = b"\1" * (b + 1 - a)
                     found.append((*self._best(_pairs(words[a:b + 1])), a, b))
-        notices = []
+        notices = list(tagged(text))
         if found:
             spans = [m.span() for m in _WORDS.finditer(low)]
             told = Counter()

@@ -2,6 +2,7 @@
 
 import re
 import zlib
+from importlib.resources import files
 
 import numpy as np
 import pytest
@@ -98,6 +99,10 @@ def test_dice_agrees_with_all_templates():
                 assert (found and found[1]) == (best if best >= 0.8 else None)
 
 
+def licences(text):
+    return [n[0] for n in licenses.Matcher(licenses.TEMPLATES, 0.8).scan(text)]
+
+
 # Works and holders are made up for the tests.
 @pytest.mark.parametrize("text, expected", [
     ("Copyright 2024 Acme Inc. All rights reserved.", "Proprietary"),
@@ -110,6 +115,34 @@ def test_notices_inside_lines(text, expected):
     assert name == expected and dice >= 0.8 and end - start < 50
 
 
+@pytest.mark.parametrize("text, expected", [
+    ("# Frob is free software: you can redistribute it and/or modify\n# it under the terms of the GNU General Public License as published by\n"
+     "# the Free Software Foundation, either version 3 of the License, or\n# (at your option) any later version.", "GPL-3.0"),
+    ("Frob is free software; you may redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the "
+     "Free Software Foundation, either version 3 of the License, or (at your option) any later version.", "AGPL-3.0"),
+    ("Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted, provided that the above "
+     "copyright notice and this permission notice appear in all copies.", "ISC"),
+    ("This program and its materials are made available under the terms of the Eclipse Public License 2.0.", "EPL-2.0"),
+    ("This is free and unencumbered software released into the public domain.", "Unlicense"),
+    ("This work is licensed under CC BY 4.0.", "CC-BY-4.0"),
+    ("The photos are shared under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License.", "CC-BY-NC-SA-4.0"),
+    ("/* SPDX-License-Identifier: GPL-2.0-or-later */", "GPL-2.0"),
+])
+def test_common_notices(text, expected):
+    assert licences(text) == [expected]
+
+
+def test_tags_name_every_licence():
+    assert licences("// SPDX-License-Identifier: (GPL-2.0-only WITH Classpath-exception-2.0) OR Zlib") == ["GPL-2.0", "Zlib"]
+
+
+def test_shared_paragraphs_follow_the_rest():
+    """The two BSD licences differ in one clause, the GNU ones share whole paragraphs."""
+    for name in ("BSD-2-Clause", "BSD-3-Clause", "GPL-3.0", "AGPL-3.0"):
+        text = files(licenses.__package__).joinpath("license_texts", f"{name}.txt").read_text(encoding="utf-8")
+        assert set(licences(text)) == {name}
+
+
 def test_reserved_rights_yield_to_a_licence(spark):
     docs = spark.createDataFrame([(1, "(c) Acme. All rights reserved.\nReleased under the MIT License.")], "doc_id bigint, text string")
     assert licenses.scan_licenses(docs).first().license == "MIT"
