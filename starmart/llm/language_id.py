@@ -105,13 +105,14 @@ def train(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", p
     Texts are drawn by a hash of themselves, so the same rows give the same
     network, and a window is cut at a place that the hash names as well."""
     known = labelled.where(F.col(lang_col).isNotNull() & F.col(text_col).rlike(r"\p{L}"))
-    counts = {r[0]: r[1] for r in labelled.where(F.col(lang_col).isNotNull()).groupBy(lang_col).count().collect()}
+    hashed = F.xxhash64(text_col)
+    # Copies of a text give one window, so they count once.
+    counts = {r[0]: r[1] for r in known.groupBy(lang_col).agg(F.count_distinct(hashed)).collect()}
     if not counts:
         return None
     share = F.lit(0.0)
     for lang, n in counts.items():
         share = F.when(F.col(lang_col) == lang, per_language / n).otherwise(share)
-    hashed = F.xxhash64(text_col)
     start = F.pmod(hashed, F.greatest(F.char_length(text_col) - WINDOW, F.lit(1))) + 1
     drawn = known.where(F.pmod(F.shiftright(hashed, 8), F.lit(1 << 20)) < share * (1 << 20)) \
         .select(F.col(lang_col).alias("lang"), F.substring(F.col(text_col), start, F.lit(WINDOW)).cast("binary").alias("window")) \

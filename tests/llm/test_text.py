@@ -29,6 +29,14 @@ def test_without_labels_no_language_is_known(spark):
     assert language_id.identify(empty_documents(spark)).count() == 0
 
 
+def test_languages_with_many_copies_are_learned(spark):
+    rows = [(prose(lang, 60, n), lang) for lang, copies in (("en", 1), ("fr", 200)) for n in range(20) for _ in range(copies)]
+    model = language_id.train(spark.createDataFrame(rows, "text string, lang string"), per_language=20)
+    assert model.languages == ["en", "fr"]
+    texts = spark.createDataFrame([(prose("fr", 60, n), ) for n in range(30, 40)], "text string")
+    assert [r.lang_pred for r in language_id.predict(texts, model).collect()].count("fr") >= 9
+
+
 @pytest.fixture(scope="module")
 def pieces():
     return jobs.load_pieces()
