@@ -16,13 +16,13 @@ from starmart.sources.session import shared_dir
 from starmart.sources.tables import read_table
 
 # Below this, the network is not sure of any language.
-MIN_LANGUAGE_SCORE = 0.5
+MIN_LANGUAGE_CERTAINTY = 0.5
 
 
 def known_language(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
-    """Drops documents in no language that the labelled ones are in."""
+    """Drops documents in no language that the labelled ones are in. Those in several such languages stay."""
     judged = language_id.identify(docs)
-    return judged.where((F.col("lang_pred") != language_id.UNKNOWN) & (F.col("score") >= MIN_LANGUAGE_SCORE)).select(docs.columns)
+    return judged.where((F.col("lang_pred") != language_id.UNKNOWN) & (F.col("lang_certainty") >= MIN_LANGUAGE_CERTAINTY)).select(docs.columns)
 
 
 def without_exact_copies(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:

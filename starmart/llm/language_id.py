@@ -125,33 +125,37 @@ def train(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", p
 
 
 def predict(docs: DataFrame, model: ByteCNN | None, text_col: str = "text", keep: list[str] | None = None) -> DataFrame:
-    """``docs``, or only its columns ``keep``, with ``lang_pred`` and ``score``, the mean probability of that language over the whole text.
+    """``docs``, or only its columns ``keep``, with ``lang_pred``, ``score``, the mean probability of that language over the whole text,
+    and ``lang_certainty``, the mean over its windows of the highest probability, whichever language that is.
 
-    A NULL text, one without a letter, or any text when there is no model gives
-    ``und`` with score 0."""
-    kept = [c for c in keep or docs.columns if c not in ("lang_pred", "score")]
+    The two differ in texts of several languages. A NULL text, one without a
+    letter, or any text when there is no model gives ``und`` with 0 for both."""
+    kept = [c for c in keep or docs.columns if c not in ("lang_pred", "score", "lang_certainty")]
     source = docs.select(*[F.col(c).alias(f"c{n}") for n, c in enumerate(kept)],
                          F.when(F.col(text_col).rlike(r"\p{L}"), F.col(text_col).cast("binary")).alias("bytes"))
     sent = docs.sparkSession.sparkContext.broadcast(model)
 
-    def judge(text: bytes | None) -> tuple[str, float]:
+    def judge(text: bytes | None) -> tuple[str, float, float]:
         if text is None or sent.value is None:
-            return UNKNOWN, 0.0
+            return UNKNOWN, 0.0, 0.0
         windows = windows_of(text)
-        total = sum(sent.value.probabilities(windows[at:at + BATCH]).sum(axis=0, dtype=np.float64) for at in range(0, len(windows), BATCH))
+        total, highest = np.zeros(len(sent.value.languages)), 0.0
+        for at in range(0, len(windows), BATCH):
+            found = sent.value.probabilities(windows[at:at + BATCH])
+            total += found.sum(axis=0, dtype=np.float64)
+            highest += float(found.max(axis=1).sum(dtype=np.float64))
         mean = np.minimum(total / len(windows), 1.0)
-        return sent.value.languages[int(mean.argmax())], float(mean.max())
+        return sent.value.languages[int(mean.argmax())], float(mean.max()), min(highest / len(windows), 1.0)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [judge(t.as_py()) for t in batch.column(batch.num_columns - 1)]
-            languages, scores = pa.array([f[0] for f in found], pa.string()), pa.array([f[1] for f in found], pa.float64())
-            yield pa.record_batch([*batch.columns[:-1], languages, scores],
-                                  [*batch.schema.names[:-1], "lang_pred", "score"])
+            judged = [pa.array([f[n] for f in found], kind) for n, kind in enumerate((pa.string(), pa.float64(), pa.float64()))]
+            yield pa.record_batch([*batch.columns[:-1], *judged], [*batch.schema.names[:-1], "lang_pred", "score", "lang_certainty"])
 
     fields = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in source.schema.fields[:-1])
-    judged = source.mapInArrow(run, f"{fields}, lang_pred string, score double")
-    return judged.select(*[F.col(f"c{n}").alias(c) for n, c in enumerate(kept)], "lang_pred", "score")
+    judged = source.mapInArrow(run, f"{fields}, lang_pred string, score double, lang_certainty double")
+    return judged.select(*[F.col(f"c{n}").alias(c) for n, c in enumerate(kept)], "lang_pred", "score", "lang_certainty")
 
 
 def is_held_out(id_col: Column) -> Column:
@@ -161,7 +165,7 @@ def is_held_out(id_col: Column) -> Column:
 
 def identify(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
              keep: list[str] | None = None, **options) -> DataFrame:
-    """``docs``, or only its columns ``keep``, with ``held_out``, ``lang_pred`` and ``score``, predicted by a network trained on the rows not held out.
+    """``docs``, or only its columns ``keep``, with ``held_out`` and what predict() adds, by a network trained on the rows not held out.
 
     Rows without an id are predicted, but neither held out nor learned from."""
     held_out = F.coalesce(is_held_out(F.col(id_col)), F.lit(False))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from starmart.llm import jobs, mixing, topk, url_filter
 
-from .rows import empty_documents, odd_documents, texts_of
+from .rows import PROSE, empty_documents, odd_documents, prose, texts_of
 
 
 def test_targets_are_clamped_and_shared_again(spark):
@@ -95,3 +95,10 @@ def test_pipeline_keeps_clean_documents(spark, tmp_path):
     assert tokens.where("lossless and n_tokens > 0").count() == tokens.count() > 0
     for name, stage in corpus_pipeline.STAGES:
         assert stage(spark, docs.limit(0), str(tmp_path)).count() == 0, name
+
+
+def test_documents_in_several_languages_stay(spark):
+    docs = odd_documents(spark, plain=90)
+    mixed = "\n".join(prose(lang, 400, 1) for lang in PROSE)
+    both = docs.unionByName(spark.createDataFrame([(300, mixed, None, "s0", "c", "s", "d")], docs.schema))
+    assert corpus_pipeline.known_language(spark, both, "").where("doc_id = 300").count() == 1
