@@ -58,24 +58,24 @@ def url_tokens(host: Column, path: Column) -> Column:
     return F.array_distinct(F.filter(tokens, lambda x: (F.length(x) > 2) & ~x.rlike("^p=.*[0-9]")))
 
 
-def mine_rules(labelled: DataFrame, min_support: float, min_confidence: float, max_rules: int) -> list[list[str]]:
+def mine_rules(labelled: DataFrame, min_support: float, min_confidence: float) -> list[list[str]]:
     """Token sets that imply blocking, from rows ``tokens, blocked``.
 
-    At most ``max_rules``, the most confident and frequent first; a set that
-    contains another rule's set is redundant and goes. An empty list without
-    labels or without a blocked one."""
+    All that are frequent and confident enough, but a set that contains another
+    rule's set is redundant and goes. An empty list without labels or without a
+    blocked one."""
     items = F.when(F.col("blocked"), F.array_append("tokens", F.lit(BLOCKED))).otherwise(F.col("tokens"))
     baskets = labelled.where(F.size("tokens") > 0).select(items.alias("items"))
     if baskets.where(F.array_contains("items", BLOCKED)).isEmpty():
         return []
     model = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=min_confidence).fit(baskets)
-    found = model.associationRules.where(F.col("consequent") == F.array(F.lit(BLOCKED))) \
-        .select(F.array_sort("antecedent").alias("tokens"), "confidence", "support")
-    best = found.orderBy(F.size("tokens"), F.desc("confidence"), F.desc("support"), "tokens").limit(max_rules).collect()
+    found = materialize(model.associationRules.where(F.col("consequent") == F.array(F.lit(BLOCKED))).select(F.array_sort("antecedent").alias("tokens")))
     rules: list[list[str]] = []
-    for row in best:
-        if not any(set(r) <= set(row.tokens) for r in rules):
-            rules.append(row.tokens)
+    # The shortest sets left are never redundant; they rule out longer ones before those are collected.
+    while (size := found.agg(F.min(F.size("tokens"))).first()[0]) is not None:
+        shortest = sorted(r.tokens for r in found.where(F.size("tokens") == size).collect())
+        rules += shortest
+        found = found.where((F.size("tokens") > size) & ~matches_rules(F.col("tokens"), shortest))
     return rules
 
 
@@ -94,8 +94,7 @@ def matches_rules(tokens: Column, rules: list[list[str]]) -> Column:
 
 
 def filter_urls(pages: DataFrame, rules: Sequence[PrefixRule], id_col: str = "page_id", url_col: str = "url",
-                labelled: DataFrame | None = None, min_support: float = 0.01, min_confidence: float = 0.8,
-                max_rules: int = 500) -> DataFrame:
+                labelled: DataFrame | None = None, min_support: float = 0.01, min_confidence: float = 0.8) -> DataFrame:
     """One row per page: ``page_id, host, path, rule, verdict, mined``.
 
     The longest fitting prefix rule decides; where none fits, the mined rules
@@ -114,7 +113,7 @@ def filter_urls(pages: DataFrame, rules: Sequence[PrefixRule], id_col: str = "pa
         known = urls.where("found is not null").select(tokens.alias("tokens"), (F.col("found.verdict") == "block").alias("blocked"))
     else:
         known = parsed(labelled, F.coalesce("blocked", F.lit(False)).alias("blocked")).select(tokens.alias("tokens"), "blocked")
-    mined = matches_rules(tokens, mine_rules(known, min_support, min_confidence, max_rules))
+    mined = matches_rules(tokens, mine_rules(known, min_support, min_confidence))
     return urls.withColumn("mined", mined).select(
         "page_id", "host", "path", F.col("found.rule").alias("rule"),
         F.coalesce(F.col("found.verdict"), F.when(F.col("mined"), "block").otherwise("allow")).alias("verdict"), "mined")

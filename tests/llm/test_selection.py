@@ -61,6 +61,15 @@ def test_mined_rules_block_token_combinations(spark):
     assert {r.page_id: r.verdict for r in got} == {0: "block", 1: "allow", 2: "allow", 3: "allow"}
 
 
+def test_redundant_rules_displace_no_other(spark):
+    names = [a + b for a in "abcdefgh" for b in "klmnopqr"]
+    labelled = [(f"http://{n}.{n}x/{n}a/{n}b/{n}c", True) for n in names for _ in range(3)]
+    labelled += [("http://casino/play", True), ("http://casino/visit", False), ("http://museum/play", False)] * 2
+    pages = spark.createDataFrame([(0, "http://casino/play"), (1, "http://casino/visit"), (2, "http://hr.test/")], "page_id bigint, url string")
+    got = url_filter.filter_urls(pages, (), labelled=spark.createDataFrame(labelled, "url string, blocked boolean")).collect()
+    assert {r.page_id: r.verdict for r in got} == {0: "block", 1: "allow", 2: "block"}
+
+
 def nearest(vectors, k):
     """By comparing every pair."""
     whole = {i: [math.floor(256 * x) for x in v] for i, v in vectors if v is not None and all(x is not None and math.isfinite(x) for x in v)}
