@@ -50,12 +50,12 @@ def matching_rule(host: Column, path: Column, rules: Sequence[PrefixRule]) -> Co
 
 
 def url_tokens(host: Column, path: Column) -> Column:
-    """Distinct tokens: the host's labels and their hyphenated parts, and path segments without digits."""
+    """Distinct tokens: the host's labels and their hyphenated parts, and path segments but page numbers, with or without a file ending."""
     labels = F.split(host, r"[.]")
     tokens = F.flatten(F.array(F.transform(labels, lambda x: F.concat(F.lit("h="), x)),
                                F.transform(F.split(host, r"[.-]"), lambda x: F.concat(F.lit("h="), x)),
                                F.transform(F.split(F.lower(path), "/"), lambda x: F.concat(F.lit("p="), x))))
-    return F.array_distinct(F.filter(tokens, lambda x: (F.length(x) > 2) & ~x.rlike("^p=.*[0-9]")))
+    return F.array_distinct(F.filter(tokens, lambda x: (F.length(x) > 2) & ~x.rlike("^p=[0-9]+([.][a-z0-9]+)?$")))
 
 
 def mine_rules(labelled: DataFrame, min_support: float, min_confidence: float) -> list[list[str]]:

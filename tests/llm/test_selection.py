@@ -70,6 +70,13 @@ def test_redundant_rules_displace_no_other(spark):
     assert {r.page_id: r.verdict for r in got} == {0: "block", 1: "allow", 2: "block"}
 
 
+def test_segments_with_digits_can_tell(spark):
+    labelled = [(f"http://site/{part}/{n}.html", part == "mp3-download") for part in ("mp3-download", "top10") for n in range(9)]
+    pages = spark.createDataFrame([(0, "http://other/mp3-download/77"), (1, "http://other/top10/1.html")], "page_id bigint, url string")
+    got = url_filter.filter_urls(pages, (), labelled=spark.createDataFrame(labelled, "url string, blocked boolean")).collect()
+    assert {r.page_id: r.verdict for r in got} == {0: "block", 1: "allow"}
+
+
 def nearest(vectors, k):
     """By comparing every pair."""
     whole = {i: [math.floor(256 * x) for x in v] for i, v in vectors if v is not None and all(x is not None and math.isfinite(x) for x in v)}
