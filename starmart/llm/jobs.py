@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
-from . import exact_dedup, language_id, licenses, mixing, pii, sentencepiece, simhash, substring_dedup, topk, url_filter
+from . import exact_dedup, language_id, licenses, mixing, pii, sentencepiece, sharding, simhash, spelling, substring_dedup, topk, url_filter, whitening
 
 SOURCE_WEIGHTS = (5.0, 2.0, 1.0)
 MAX_EPOCHS = 3
@@ -19,6 +19,7 @@ URL_RULES = (
     url_filter.PrefixRule("allow", "com", "/fr/"),
     url_filter.PrefixRule("block", "com", "/de/"),
 )
+SHARDS = 24
 PIECE_MODEL = "piece_bpe_32k.model"
 
 
@@ -80,3 +81,19 @@ def nearest_vectors(spark: SparkSession, source: str) -> DataFrame:
     """The five nearest vectors of every fiftieth vector."""
     vectors = read_table(spark, source, "embeddings")
     return topk.top_k(vectors, vectors.where(F.col("vec_id") % 50 == 0))
+
+
+def document_shards(spark: SparkSession, source: str) -> DataFrame:
+    """The shard of each document and its place there; shards have about equal bytes."""
+    dealt = sharding.assign_shards(read_table(spark, source, "documents"), SHARDS)
+    return dealt.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def spelling_variants(spark: SparkSession, source: str) -> DataFrame:
+    """Which words of the documents are variants of a more frequent one, with some misspellings added."""
+    return spelling.spelling_variants(spelling.word_counts(read_table(spark, source, "documents"), min_length=6, min_count=5, typo_rate=199))
+
+
+def whitened_vectors(spark: SparkSession, source: str) -> DataFrame:
+    """Every vector along the 16 directions in which the vectors vary most, scaled to unit variance."""
+    return whitening.whiten(read_table(spark, source, "embeddings"))
