@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterable
+from itertools import chain
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.session import shared_dir
@@ -29,6 +31,14 @@ def materialize(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def materialize_each(spark: SparkSession, parts: Iterable[DataFrame], schema: str) -> DataFrame:
+    """Writes the parts one after another to a new folder and reads all of them as one table."""
+    path = f"{shared_dir(spark)}/corpus-steps/{uuid.uuid4().hex}"
+    for part in chain([spark.createDataFrame([], schema)], parts):
+        part.write.mode("append").parquet(path)
+    return spark.read.schema(schema).parquet(path)
+
+
 def skewed_join(rows: DataFrame, table: DataFrame, keys: list[str], size: str | None = None) -> DataFrame:
     """``rows`` INNER JOIN ``table`` on ``keys``, where ``table`` has one row per key.
 

@@ -2,23 +2,34 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from itertools import count
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .common import materialize, skewed_join
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """``node, component`` for every node of ``links`` (``a, b``); the component is its smallest node.
+    """``node, component`` for every node of ``links`` (``a, b``), whole numbers; the component is its smallest node.
 
-    In every round each node joins its smallest neighbour, and the links are
-    redrawn between what the nodes joined, until none is left. At least about
-    half of the nodes disappear in a round."""
+    In every round each node joins one of its neighbours or stays, whichever a
+    hash puts first, and the links are redrawn between what the nodes joined, until
+    none is left. The hash changes with the round, so the number of rounds grows
+    with the logarithm of the nodes, in whatever order they are linked."""
     links = materialize(links.where("a <> b").select("a", "b").distinct())
     labels = None
-    while not links.isEmpty():
+    for turn in count():
+        if links.isEmpty():
+            break
+
+        def ranked(node: str) -> Column:
+            # Neither hash nor node is NULL; the node decides between equal hashes.
+            return F.struct(F.xxhash64(F.lit(turn), node).alias("rank"), F.col(node).alias("node"))
+
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        joined = materialize(both.groupBy("a").agg(F.least("a", F.min("b")).alias("to")))
+        joined = materialize(both.groupBy("a").agg(F.min(ranked("b")).alias("first"))
+                             .select("a", F.least(ranked("a"), F.col("first"))["node"].alias("to")))
         if labels is None:
             labels = joined.select(F.col("a").alias("node"), F.col("to").alias("component"))
         else:
@@ -27,7 +38,10 @@ def connected_components(links: DataFrame) -> DataFrame:
         redrawn = skewed_join(links, joined, ["a"]).select(F.col("to").alias("b2"), F.col("b").alias("a"))
         redrawn = skewed_join(materialize(redrawn), joined, ["a"]).select(F.col("b2").alias("a"), F.col("to").alias("b"))
         links = materialize(redrawn.where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-    return labels if labels is not None else links.select(F.col("a").alias("node"), F.col("b").alias("component"))
+    if labels is None:
+        return links.select(F.col("a").alias("node"), F.col("b").alias("component"))
+    smallest = materialize(labels.groupBy("component").agg(F.min("node").alias("smallest")))
+    return skewed_join(labels, smallest, ["component"]).select("node", F.col("smallest").alias("component"))
 
 
 def _with_all(joined: DataFrame, labels: DataFrame) -> DataFrame:

@@ -36,7 +36,9 @@ NOTICES: dict[str, list[str]] = {
     "LGPL-3.0": ["This work is licensed under the GNU Lesser General Public License, version 3.",
                  "This library is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as "
                  "published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."],
-    "AGPL-3.0": ["This work is licensed under the GNU Affero General Public License, version 3."],
+    "AGPL-3.0": ["This work is licensed under the GNU Affero General Public License, version 3.",
+                 "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as "
+                 "published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."],
     "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."],
     "BSD-3-Clause": ["Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
                      "following conditions are met:", "Licensed under the BSD 3-Clause License."],

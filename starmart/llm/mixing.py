@@ -115,7 +115,8 @@ def mixed_documents(docs: DataFrame, weights: DataFrame | tuple[float, ...], id_
     """``docs`` with every document repeated as often as the mix takes it.
 
     Rows that share an id are taken equally often."""
-    copies = mix(docs, weights, id_col=id_col, **options).groupBy(F.col("doc_id").alias("_id")).agg(F.max("copies").alias("_copies")) \
-        .where("_copies > 0")
-    return docs.join(copies, docs[id_col].eqNullSafe(copies["_id"])) \
-        .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(*[docs[c] for c in docs.columns])
+    copies = mix(docs, weights, id_col=id_col, **options).groupBy("doc_id").agg(F.max("copies").alias("copies")).where("copies > 0")
+    # The rows are kept in a column of their own, as theirs may have any names.
+    rows = docs.select(F.col(id_col).alias("id"), F.struct(*docs.columns).alias("row"))
+    return rows.join(copies, F.col("id").eqNullSafe(F.col("doc_id"))) \
+        .select("row", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("row.*")

@@ -14,7 +14,7 @@ import math
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from .common import materialize
@@ -23,10 +23,12 @@ from .common import materialize
 # that the time stays in proportion to the text.
 EMAIL = r"(?:(?<![A-Za-z0-9._%+-])|\G)[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
 IP = r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"
-CARD = r"(?<![0-9])[0-9](?:[\x20-]?+[0-9])++"
+# Shorter numbers are no cards, and texts may consist of them.
+CARD = r"(?<![0-9])[0-9](?:[\x20-]?+[0-9]){11,}+"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
 KINDS = ("email", "ip", "card", "phone", "contact")
+CONTACT = 4  # the place of the last kind, which the classifier decides
 
 # Other numbers that may be a way to reach or to charge someone.
 CANDIDATE = r"(?<![0-9A-Za-z.,+@-])\(?+[0-9](?:[().\x20-]{0,2}+[0-9]){6,18}+(?![0-9A-Za-z@])"
@@ -42,58 +44,58 @@ def _digits(text: Column) -> Column:
     return F.regexp_replace(text, "[^0-9]", "")
 
 
-def _spans(text: Column, pattern: str, guard: Column) -> Column:
-    """Array of ``start, end, match, before``: leftmost matches that don't overlap, in code points, and up to 16 characters before each."""
+def _matches(text: Column, kind: int, pattern: str, guard: Column) -> Column:
+    """Array of ``kind, no, gap, match, before``: leftmost matches that don't overlap, how many code points lie before each, and the last 16 of these."""
     parts = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("match"))
-    none = F.array().cast("array<struct<start:int,end:int,match:string,before:string>>")
+    found = F.transform(F.filter(parts, lambda p: p["match"].isNotNull()), lambda p, no: F.struct(
+        F.lit(kind).alias("kind"), no.alias("no"), F.char_length(p["gap"]).alias("gap"), p["match"].alias("match"),
+        F.right(p["gap"], F.lit(16)).alias("before")))
+    return F.when(guard, found).otherwise(F.array())
 
-    def add(state: Column, part: Column) -> Column:
-        start = state["at"] + F.char_length(part["gap"])
-        end = start + F.char_length(part["match"])
-        span = F.struct(start.alias("start"), end.alias("end"), part["match"].alias("match"), F.right(part["gap"], F.lit(16)).alias("before"))
-        return F.struct(F.coalesce(end, start).alias("at"),
-                        F.when(part["match"].isNull(), state["spans"]).otherwise(F.concat(state["spans"], F.array(span))).alias("spans"))
 
-    start = F.struct(F.lit(0).alias("at"), none.alias("spans"))
-    return F.when(guard, F.aggregate(parts, start, add, lambda s: s["spans"])).otherwise(none)
+def _fits(kind: Column, match: Column) -> Column:
+    """Whether a match has the right numbers for its kind."""
+    digits = _digits(match)
+    return F.when(kind == 1, match.rlike(rf"^{BYTE}(?:\.{BYTE}){{3}}$")) \
+        .when(kind == 2, F.length(digits).between(12, 19) & F.call_function("luhn_check", digits)) \
+        .when(kind == 3, F.length(digits).between(9, 15)).otherwise(True)
 
 
-def _base_spans(text: Column) -> Column:
-    """Spans ``start, kind, end`` of the four patterns, in order; ``kind`` is its place in KINDS."""
-    def length(x: Column) -> Column:
-        return F.length(_digits(x["match"]))
-
+def _all_matches(text: Column) -> Column:
     has_digit = text.rlike("[0-9]")
-    kinds = [
-        _spans(text, EMAIL, F.contains(text, F.lit("@"))),
-        F.filter(_spans(text, IP, has_digit), lambda x: x["match"].rlike(rf"^{BYTE}(?:\.{BYTE}){{3}}$")),
-        F.filter(_spans(text, CARD, has_digit), lambda x: length(x).between(12, 19) & F.call_function("luhn_check", _digits(x["match"]))),
-        F.filter(_spans(text, PHONE, F.contains(text, F.lit("+"))), lambda x: length(x).between(9, 15)),
-    ]
-    return F.array_sort(F.concat(*[_of_kind(spans, n) for n, spans in enumerate(kinds)]))
+    patterns = [(EMAIL, F.contains(text, F.lit("@"))), (IP, has_digit), (CARD, has_digit), (PHONE, F.contains(text, F.lit("+"))), (CANDIDATE, has_digit)]
+    return F.concat(*[_matches(text, n, *p) for n, p in enumerate(patterns)])
+
 
+def _spans(matches: DataFrame) -> DataFrame:
+    """``row, kind, start, end, match, before, free`` for the right ones of ``row, kind, no, gap, match, before``.
 
-def _of_kind(spans: Column, kind: int) -> Column:
-    return F.transform(spans, lambda x: F.struct(x["start"].alias("start"), F.lit(kind).alias("kind"), x["end"].alias("end")))
+    ``free`` tells that none of the four patterns found anything there. Matches are
+    rows here, so the time stays in proportion to a text that has very many."""
+    length = F.char_length("match")
+    placed = matches.withColumn("end", F.sum(F.col("gap") + length).over(Window.partitionBy("row", "kind").orderBy("no")).cast("int")) \
+        .withColumn("start", F.col("end") - length).where(_fits(F.col("kind"), F.col("match")))
+    known = F.col("kind") < CONTACT
+    in_text = Window.partitionBy("row")
+    before = F.max(F.when(known, F.col("end"))).over(in_text.orderBy("start"))
+    after = F.min(F.when(known, F.col("start"))).over(in_text.orderBy(F.desc("start")))
+    free = (F.coalesce(before, F.lit(0)) <= F.col("start")) & (F.coalesce(after, F.col("end")) >= F.col("end"))
+    return placed.select("row", "kind", "start", "end", "match", "before", free.alias("free"))
 
 
 def _vote(yes: Column, no: Column) -> Column:
     return F.when(yes, 1).when(no, 0).otherwise(ABSTAIN)
 
 
-def _candidates(text: Column) -> Column:
-    """Other numbers, with the labelers' votes and what the classifier sees of them."""
-    def judge(x: Column) -> Column:
-        digits = F.length(_digits(x["match"]))
-        word = F.lower(F.regexp_extract(x["before"], r"(\p{L}+)[^\p{L}]*$", 1))
-        return F.struct(
-            x["start"].alias("start"), x["end"].alias("end"),
-            _vote(x["match"].rlike(LAYOUT), x["match"].rlike("^[0-9]+$")).alias("layout"),
-            _vote(word.isin(*ANNOUNCE), F.lit(False)).alias("gazetteer"),
-            _vote(x["before"].rlike(r"[:(]\s?$"), x["before"].rlike(r"[#$€£=\"/_|%]\s?$")).alias("context"),
-            digits.alias("digits"), (F.char_length(x["match"]) - digits).alias("marks"))
-
-    return F.transform(_spans(text, CANDIDATE, text.rlike("[0-9]")), judge)
+def _votes(spans: DataFrame) -> DataFrame:
+    """Spans with the labelers' votes and what the classifier sees of them."""
+    match, before, digits = F.col("match"), F.col("before"), F.length(_digits(F.col("match")))
+    word = F.lower(F.regexp_extract("before", r"(\p{L}+)[^\p{L}]*$", 1))
+    return spans.withColumns({
+        "layout": _vote(match.rlike(LAYOUT), match.rlike("^[0-9]+$")),
+        "gazetteer": _vote(word.isin(*ANNOUNCE), F.lit(False)),
+        "context": _vote(before.rlike(r"[:(]\s?$"), before.rlike(r"[#$€£=\"/_|%]\s?$")),
+        "digits": digits, "marks": F.char_length("match") - digits})
 
 
 def estimate_reliability(patterns: DataFrame, rounds: int = 20) -> Column:
@@ -130,8 +132,8 @@ def estimate_reliability(patterns: DataFrame, rounds: int = 20) -> Column:
     return 1 / (1 + F.exp(-odds))
 
 
-def train_classifier(candidates: DataFrame):
-    """A function from a candidate struct to its log-odds of being personal; None without candidates."""
+def train_classifier(candidates: DataFrame) -> Column | None:
+    """The log-odds of a candidate being personal, as a column; None without candidates."""
     seen = [*VOTES, "digits", "marks"]
     patterns = materialize(candidates.groupBy(*seen).count())
     if patterns.isEmpty():
@@ -142,10 +144,7 @@ def train_classifier(candidates: DataFrame):
         F.struct(F.lit(0.0).alias("label"), (F.col("count") * (1 - F.col("likely"))).alias("weight")))).alias("x")).select(*seen, "x.*")
     rows = VectorAssembler(inputCols=seen, outputCol="features").transform(labelled)
     model = LogisticRegression(weightCol="weight", regParam=0.001, maxIter=50).fit(rows)
-
-    def log_odds(x: Column) -> Column:
-        return sum((x[c] * w for c, w in zip(seen, model.coefficients.tolist())), F.lit(model.intercept))
-    return log_odds
+    return sum((F.col(c) * w for c, w in zip(seen, model.coefficients.toArray().tolist())), F.lit(model.intercept))
 
 
 def _written(spans: Column) -> Column:
@@ -163,12 +162,20 @@ def find_personal_data(docs: DataFrame, confidence: float = 0.9, id_col: str = "
     kind. NULL and empty texts have none. Repeated rows and rows without an id
     are searched like any other.
     """
-    text = F.coalesce(F.col(text_col), F.lit(""))
-    found = materialize(docs.select(F.col(id_col).alias("doc_id"), _base_spans(text).alias("base"), _candidates(text).alias("candidates")))
-    free = F.filter("candidates", lambda c: ~F.exists("base", lambda b: (b["start"] < c["end"]) & (c["start"] < b["end"])))
-    log_odds = train_classifier(found.select(F.explode("candidates").alias("c")).select("c.*"))
-    added = F.filter(free, lambda c: log_odds(c) >= math.log(confidence / (1 - confidence))) if log_odds else F.filter(free, lambda c: F.lit(False))
-    kinds = F.col("base.kind")
-    counts = [(F.size("base") - F.size(F.array_remove(kinds, n))).cast("bigint").alias(f"n_{k}") for n, k in enumerate(KINDS[:4])]
-    return found.select("doc_id", *counts, _written(F.col("base")).alias("base_spans"),
-                        _written(F.array_sort(F.concat("base", _of_kind(added, 4)))).alias("spans"))
+    # Stored, so that a row keeps its number; documents may share an id.
+    rows = materialize(docs.select(F.col(id_col).alias("doc_id"), F.monotonically_increasing_id().alias("row"),
+                                   _all_matches(F.coalesce(F.col(text_col), F.lit(""))).alias("matches")))
+    spans = materialize(_spans(rows.select("row", F.inline("matches"))))
+    candidates = _votes(spans.where(F.col("kind") == CONTACT))
+    log_odds = train_classifier(candidates)
+    found = spans.where(F.col("kind") < CONTACT).select("row", "kind", "start", "end")
+    if log_odds is not None:
+        sure = candidates.where(F.col("free") & (log_odds >= math.log(confidence / (1 - confidence))))
+        found = found.unionByName(sure.select("row", "kind", "start", "end"))
+    span = F.struct("start", "kind", "end")
+    by_row = found.groupBy("row").agg(F.array_sort(F.collect_list(span)).alias("all"),
+                                      *[F.count_if(F.col("kind") == n).alias(f"n_{k}") for n, k in enumerate(KINDS[:CONTACT])])
+    base = F.filter("all", lambda x: x["kind"] < CONTACT)
+    return rows.select("row", "doc_id").join(by_row, "row", "left").select(
+        "doc_id", *[F.coalesce(f"n_{k}", F.lit(0)).cast("bigint").alias(f"n_{k}") for k in KINDS[:CONTACT]],
+        F.coalesce(_written(base), F.lit("")).alias("base_spans"), F.coalesce(_written(F.col("all")), F.lit("")).alias("spans"))

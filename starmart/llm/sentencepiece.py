@@ -6,14 +6,15 @@ into chunks that are worked on in parallel. A piece may cross a chunk's end, so
 each chunk first yields a transfer matrix: the best score from every place where
 its first piece may start to every place in the next chunk where its last piece
 may end. In the max-plus algebra these matrices multiply associatively, their
-products give the best place at every chunk boundary, and with both ends known
-each chunk is encoded by itself.
+products, formed in a tree, give the best place at every chunk boundary, and with
+both ends known each chunk is encoded by itself.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
-from functools import cached_property
+from functools import cached_property, reduce
 from itertools import accumulate
 
 import numpy as np
@@ -31,6 +32,8 @@ GIANT = 1 << 16
 CHUNK = 1 << 13
 # Code points whose tokens are held at once.
 SLICE = 1 << 20
+# Transfer matrices that are multiplied in one task.
+FAN = 64
 SPACE_MARK = "▁"
 # Stands for a space mark that is itself part of a text; no vocabulary holds it.
 _NOT_A_SPACE = "￿"
@@ -134,13 +137,13 @@ def combine(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return (a[:, :, None] + b[None]).max(axis=1)
 
 
-def boundaries(matrices: list[np.ndarray]) -> list[int]:
-    """Where the best path crosses each chunk's start, and 0 for the end of the last chunk."""
-    reached = list(accumulate(matrices, combine))
-    places = [0]
+def boundaries(matrices: list[np.ndarray], first: int = 0, last: int = 0) -> list[int]:
+    """Where the best path from ``first`` to ``last`` crosses the ends of the chunks, both places included."""
+    reached = list(accumulate(matrices[1:], lambda best, m: (best[:, None] + m).max(axis=0), initial=matrices[0][first]))
+    places = [last]
     for k in range(len(matrices) - 1, 0, -1):
-        places.append(int((reached[k - 1][0] + matrices[k][:, places[-1]]).argmax()))
-    return [0, *places[::-1]]
+        places.append(int((reached[k - 1] + matrices[k][:, places[-1]]).argmax()))
+    return [first, *places[::-1]]
 
 
 def _token_batches(columns: list[pa.Array], texts: pa.Array, names: list[str], tokens, whole) -> Iterator[pa.RecordBatch]:
@@ -188,34 +191,37 @@ def encode(docs: DataFrame, pieces: Pieces, id_col: str = "doc_id", text_col: st
 
 
 def _encode_giants(docs: DataFrame, sent, chunk: int, longest: int) -> DataFrame:
-    count = F.floor(F.char_length("text") / chunk).cast("int")
-    at = F.col("no") * chunk
-    size = F.when(F.col("no") == F.col("count") - 1, F.char_length("text") - at).otherwise(F.lit(chunk)).cast("int")
-    chunks = materialize(
-        docs.withColumn("row", F.monotonically_increasing_id()).withColumn("count", count)
-        .withColumn("no", F.explode(F.sequence(F.lit(0), F.col("count") - 1))).repartition("row", "no")
-        .select("row", "no", "doc_id", size.alias("size"), F.substring(F.col("text"), at + 1, size + longest).alias("text")))
+    id_type = docs.schema["doc_id"].dataType.simpleString()
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Chunks with as much of what follows as their last piece may take."""
+        for batch in batches:
+            for n in range(batch.num_rows):
+                text = batch.column(2)[n].as_py()
+                starts = range(0, len(text) // chunk * chunk, chunk)
+                for some in range(0, len(starts), SLICE // chunk + 1):
+                    at = starts[some:some + SLICE // chunk + 1]
+                    sizes = [chunk if a != starts[-1] else len(text) - a for a in at]
+                    yield pa.record_batch([
+                        *(pa.repeat(c[n], len(at)) for c in batch.columns[:2]), pa.array([a // chunk for a in at], pa.int32()), pa.array(sizes, pa.int32()),
+                        pa.array([text[a:a + size + longest] for a, size in zip(at, sizes)])], ["row", "doc_id", "no", "size", "text"])
 
     def matrices(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
             found = [sent.value.transfer(t, s).tobytes() for t, s in zip(b["text"], b["size"])]
             yield b[["row", "no"]].assign(matrix=found)
 
-    def meet(group: pd.DataFrame) -> pd.DataFrame:
-        group = group.sort_values("no")
-        places = boundaries([np.frombuffer(m).reshape(longest, longest) for m in group["matrix"]])
-        return pd.DataFrame({"row": group["row"], "no": group["no"], "first": places[:-1], "last": places[1:]})
-
     def encode_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         p = sent.value
         for batch in batches:
             yield from _token_batches(batch.columns[:3], batch.column(3), ["row", "no", "doc_id"],
                                       lambda n, text: p.encode(text), lambda n, text, ids: p.decode(ids) == text)
 
-    ends = chunks.select("row", "no", "size", "text").mapInPandas(matrices, "row long, no int, matrix binary") \
-        .groupBy("row").applyInPandas(meet, "row long, no int, first int, last int")
+    numbered = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text")
+    chunks = materialize(numbered.mapInArrow(cut, f"row long, doc_id {id_type}, no int, size int, text string").repartition("row", "no"))
+    most = chunks.agg(F.max("no")).first()[0] or 0
+    ends = _meet(materialize(chunks.select("row", "no", "size", "text").mapInPandas(matrices, "row long, no int, matrix binary")), most + 1, longest)
     own = F.substring(F.col("text"), F.col("first") + 1, F.col("size") + F.col("last") - F.col("first"))
-    id_type = chunks.schema["doc_id"].dataType.simpleString()
     encoded = chunks.join(ends, ["row", "no"]).select("row", "no", "doc_id", own.alias("text")) \
         .mapInArrow(encode_chunks, f"row long, no int, doc_id {id_type}, token_ids array<int>, lossless boolean")
     parts = F.sort_array(F.collect_list(F.struct("no", "token_ids")))
@@ -223,6 +229,33 @@ def _encode_giants(docs: DataFrame, sent, chunk: int, longest: int) -> DataFrame
         .select("doc_id", F.flatten("parts.token_ids").alias("token_ids"), "lossless")
 
 
+def _meet(matrices: DataFrame, most: int, longest: int, fan: int = FAN) -> DataFrame:
+    """``row, no, first, last``: where the best path through a text enters and leaves each of its ``row, no, matrix``.
+
+    The matrices of ``fan`` chunks at a time are multiplied into one, and these
+    again, until at most ``fan`` are left of the text with the ``most``. Their
+    boundaries are those of the blocks below, and so on down to the chunks."""
+    def read(group: pd.DataFrame) -> list[np.ndarray]:
+        return [np.frombuffer(m).reshape(longest, longest) for m in group["matrix"]]
+
+    def multiply(group: pd.DataFrame) -> pd.DataFrame:
+        group = group.sort_values("no")
+        return pd.DataFrame({"row": group["row"][:1], "no": group["block"][:1], "matrix": [reduce(combine, read(group)).tobytes()]})
+
+    def split(group: pd.DataFrame) -> pd.DataFrame:
+        group = group.sort_values("no")
+        places = boundaries(read(group), group["first"].iloc[0], group["last"].iloc[0])
+        return pd.DataFrame({"row": group["row"], "no": group["no"], "first": places[:-1], "last": places[1:]})
+
+    placed = matrices.withColumn("block", F.floor(F.col("no") / fan).cast("int"))
+    if most > fan:
+        blocks = materialize(placed.groupBy("row", "block").applyInPandas(multiply, "row long, no int, matrix binary"))
+        placed = placed.join(_meet(blocks, math.ceil(most / fan), longest, fan).withColumnRenamed("no", "block"), ["row", "block"])
+    else:
+        placed = placed.withColumns({"first": F.lit(0), "last": F.lit(0)})
+    return placed.groupBy("row", "block").applyInPandas(split, "row long, no int, first int, last int")
+
+
 def decode(encoded: DataFrame, pieces: Pieces) -> DataFrame:
     """``encoded`` with ``text`` rebuilt from ``token_ids``; NULL where those are."""
     sent = encoded.sparkSession.sparkContext.broadcast(pieces)

@@ -5,8 +5,7 @@ lists, per query and slice, the vectors with the best partial scores; the k-th
 best full score among those listed is a level that the final results reach.
 A vector that reaches it has at least one slice with its even share of that
 level, so this share is sent out as the cutoff, and every task collects the
-vectors that some slice brings to it. Only for these are the full scores
-computed and compared.
+vectors that some slice brings to it. Only their full scores are compared.
 """
 
 from __future__ import annotations
@@ -19,12 +18,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from .common import materialize
+from .common import materialize, materialize_each
 
 SLICES = 2
 # Queries that are broadcast at once, and vectors compared with them at once.
 QUERY_BLOCK = 16384
-VECTOR_BLOCK = 2048
+VECTOR_BLOCK = 1024
 # Largest whole numbers that float32 and float64 add up exactly.
 EXACT = ((1 << 24, np.float32), (1 << 53, np.float64))
 
@@ -54,6 +53,14 @@ def _slices(queries: np.ndarray, vectors: np.ndarray) -> Iterator[tuple[np.ndarr
         yield queries[:, a:b].astype(kind), vectors[:, a:b].astype(kind)
 
 
+def _top(scores: np.ndarray, k: int) -> np.ndarray:
+    """A mask of each row's k largest scores, ties to the earlier column."""
+    k = min(k, scores.shape[1])
+    level = np.partition(scores, -k, axis=1)[:, [-k]]
+    above, tied = scores > level, scores == level
+    return above | tied & (np.cumsum(tied, axis=1) <= k - above.sum(axis=1, keepdims=True))
+
+
 def _best(query: np.ndarray, vec_id: np.ndarray, score: np.ndarray, k: int) -> np.ndarray:
     """Positions of each query's k best entries, ties to the smaller id."""
     order = np.lexsort((vec_id, -score, query))
@@ -67,34 +74,31 @@ def _search_block(vectors: DataFrame, query_ids: np.ndarray, queries: np.ndarray
     schema = "query_id bigint, vec_id bigint, score bigint"
 
     def run(batches: Iterator[pa.RecordBatch], pick) -> Iterator[pa.RecordBatch]:
-        """The k best of each query among the pairs that ``pick`` names, per task."""
+        """The k best of each query among the pairs that ``pick`` marks, per task.
+
+        However alike the vectors are, a block leaves k pairs per query."""
         ids, rows = sent.value
         held = np.zeros((3, 0), np.int64)
         for batch in batches:
             for at in range(0, batch.num_rows, VECTOR_BLOCK):
                 part = batch.slice(at, VECTOR_BLOCK)
+                part = part.take(pa.array(np.argsort(part.column(0).to_numpy())))
                 vec_id, block = part.column(0).to_numpy(), _matrix(part.column(1), width)
                 for start in range(0, len(ids), VECTOR_BLOCK):
                     some = slice(start, start + VECTOR_BLOCK)
-                    q, v = pick([a @ b.T for a, b in _slices(rows[some], block)], some)
-                    q = q + start
-                    other = ids[q] != vec_id[v]
-                    q, v = q[other], v[other]
-                    score = np.einsum("ij,ij->i", rows[q], block[v])
-                    held = np.concatenate([held, [q, vec_id[v], score]], axis=1)
+                    partial = [a @ b.T for a, b in _slices(rows[some], block)]
+                    score, other = sum(partial), ids[some][:, None] != vec_id
+                    lowest = -np.inf if score.dtype.kind == "f" else np.iinfo(score.dtype).min
+                    marked = pick(partial, some, other, lowest) & other
+                    q, v = np.nonzero(_top(np.where(marked, score, lowest), k) & marked)
+                    held = np.concatenate([held, [q + start, vec_id[v], score[q, v].astype(np.int64)]], axis=1)
                     if held.shape[1] > 4 * k * len(ids) + 100_000:
                         held = held[:, _best(*held, k)]
         held = held[:, _best(*held, k)]
         yield pa.record_batch([pa.array(ids[held[0]]), pa.array(held[1]), pa.array(held[2])], ["query_id", "vec_id", "score"])
 
     def leaders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def pick(partial: list[np.ndarray], _: slice) -> tuple[np.ndarray, np.ndarray]:
-            # One more than k, as the query's own vector may be among them.
-            n = min(k + 1, partial[0].shape[1])
-            top = np.unique(np.sort(np.concatenate([np.argpartition(-p, n - 1, axis=1)[:, :n] for p in partial], axis=1), axis=1)
-                            + np.arange(len(partial[0]))[:, None] * partial[0].shape[1])
-            return np.divmod(top, partial[0].shape[1])
-        return run(batches, pick)
+        return run(batches, lambda partial, some, other, lowest: np.logical_or.reduce([_top(np.where(other, p, lowest), k) for p in partial]))
 
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     listed = vectors.mapInArrow(leaders, schema).withColumn("rank", F.row_number().over(order))
@@ -103,10 +107,7 @@ def _search_block(vectors: DataFrame, query_ids: np.ndarray, queries: np.ndarray
     cutoff = spark.sparkContext.broadcast(np.array([levels.get(i, lowest) for i in query_ids.tolist()], np.float64))
 
     def sufficient(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def pick(partial: list[np.ndarray], some: slice) -> tuple[np.ndarray, np.ndarray]:
-            share = (cutoff.value[some] / SLICES)[:, None]
-            return np.nonzero(np.logical_or.reduce([p >= share for p in partial]))
-        return run(batches, pick)
+        return run(batches, lambda partial, some, other, lowest: np.logical_or.reduce([p >= cutoff.value[some, None] / SLICES for p in partial]))
 
     return vectors.mapInArrow(sufficient, schema).withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k) \
         .select("query_id", "rank", "vec_id", "score")
@@ -129,10 +130,12 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 5, scale: int = 256,
     count, width = asked.agg(F.count(F.lit(1)), F.max(F.size("vector"))).first()
     width = max(width or 0, stored.agg(F.max(F.size("vector"))).first()[0] or 0)
     blocks = math.ceil(count / query_block)
-    found = spark.createDataFrame([], "query_id bigint, rank int, vec_id bigint, score bigint")
-    for n in range(blocks):
-        block = asked.where(F.pmod(F.xxhash64("vec_id"), F.lit(blocks)) == n).toArrow().combine_chunks()
-        if block.num_rows:
-            ids, rows = block.column(0).to_numpy(), _matrix(pa.concat_arrays(block.column(1).chunks), width)
-            found = found.unionByName(_search_block(stored, ids, rows, k))
-    return found
+
+    def search() -> Iterator[DataFrame]:
+        for n in range(blocks):
+            block = asked.where(F.pmod(F.xxhash64("vec_id"), F.lit(blocks)) == n).toArrow().combine_chunks()
+            if block.num_rows:
+                ids, rows = block.column(0).to_numpy(), _matrix(pa.concat_arrays(block.column(1).chunks), width)
+                yield _search_block(stored, ids, rows, k)
+
+    return materialize_each(spark, search(), "query_id bigint, rank int, vec_id bigint, score bigint")

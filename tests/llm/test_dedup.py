@@ -1,6 +1,7 @@
 """Exact, near and passage deduplication against plain Python versions."""
 
 import hashlib
+import random
 import re
 from collections import defaultdict
 
@@ -8,8 +9,7 @@ import numpy as np
 import xxhash
 from pyspark.sql import functions as F
 
-from starmart.llm import exact_dedup, simhash, substring_dedup
-from starmart.llm.components import connected_components
+from starmart.llm import components, exact_dedup, simhash, substring_dedup
 
 from .rows import empty_documents, odd_documents, prose, texts_of
 
@@ -101,7 +101,7 @@ def test_links_differ_in_any_bits(spark):
         group = {v: min(group[w] for w in values if ((v ^ w) & (1 << 64) - 1).bit_count() <= 3) for v in values}
     prints = spark.createDataFrame([(v, v) for v in values], "fingerprint bigint, node bigint")
     for cell_size in (8, simhash.CELL_SIZE):
-        found = {r.node: r.component for r in connected_components(simhash.near_links(prints, 3, cell_size)).collect()}
+        found = {r.node: r.component for r in components.connected_components(simhash.near_links(prints, 3, cell_size)).collect()}
         assert {v: found.get(v, v) for v in values} == group
 
 
@@ -113,16 +113,25 @@ def test_rows_that_share_an_id_are_not_lost(spark):
 
 def test_blocks_of_a_crowded_cell_are_all_compared(spark):
     prints = spark.range(300).select(F.col("id").alias("fingerprint"), F.col("id").alias("node"))
-    found = connected_components(simhash.near_links(prints, 1, cell_size=40))
+    found = components.connected_components(simhash.near_links(prints, 1, cell_size=40))
     assert found.count() == 300 and found.agg(F.max("component")).first()[0] == 0
 
 
 def test_components_of_a_long_chain_and_a_star(spark):
     links = [(n, n + 1) for n in range(0, 40)] + [(100, 100 + n) for n in range(1, 60)] + [(200, 200)]
-    got = {r.node: r.component for r in connected_components(spark.createDataFrame(links, "a bigint, b bigint")).collect()}
+    got = {r.node: r.component for r in components.connected_components(spark.createDataFrame(links, "a bigint, b bigint")).collect()}
     assert got == {**{n: 0 for n in range(41)}, **{100 + n: 100 for n in range(60)}}
 
 
+def test_rounds_do_not_grow_with_an_ascending_chain(spark, monkeypatch):
+    rounds, whole = [], components._with_all
+    monkeypatch.setattr(components, "_with_all", lambda *tables: rounds.append(1) or whole(*tables))
+    links = [(n, n + 1) for n in range(1000)]
+    got = components.connected_components(spark.createDataFrame(links, "a bigint, b bigint")).collect()
+    assert {r.node: r.component for r in got} == dict.fromkeys(range(1001), 0)
+    assert len(rounds) < 16
+
+
 def test_repeated_passages(spark):
     passage, short = " ".join(f"w{n}" for n in range(60)), "a short line"
     split = "\n".join(f"part {n} of a passage that spans several lines" for n in range(8))
@@ -145,3 +154,45 @@ def test_passages_inside_lines(spark):
             (3, f"Only a part: {' '.join(clauses[2:4])} That is too short."), (4, f"Own words.\n{passage}\nMore. {passage}")]
     got = {r.doc_id: r.text for r in substring_dedup.drop_repeated_passages(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()}
     assert got == {1: rows[0][1], 2: f"Elsewhere. Another text says {clauses[0]} Then it ends.", 3: rows[2][1], 4: f"Own words.\n{clauses[0]} \nMore. "}
+
+
+def test_text_that_no_earlier_document_holds_stays(spark):
+    def words(name, n):
+        return " ".join(f"{name}{k}" for k in range(n)) + "."
+
+    quote, pieces = words("q", 20), [words(f"p{n}x", 9) for n in range(6)]
+    rows = [(1, f"{words('a', 30)} {quote} {words('b', 30)}"), (2, f"{words('c', 20)} {quote} {words('d', 20)}"),
+            *[(10 + n, f"{words(f'e{n}x', 40)} {p}") for n, p in enumerate(pieces)], (20, " ".join(pieces))]
+    got = substring_dedup.drop_repeated_passages(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert {r.doc_id: (r.text, r.removed) for r in got} == {i: (t, []) for i, t in rows}
+
+
+def test_cut_passages_stand_in_what_came_before(spark):
+    pick, clauses = random.Random(3), [" ".join(random.Random(n).choices("abcdefgh", k=3)) + ",;"[n % 2] for n in range(40)]
+    rows = []
+    for n in range(120):
+        text = " ".join(pick.choices(clauses, k=pick.randint(0, 25)))
+        if rows and n % 3:
+            old = pick.choice(rows)[1].split()
+            at = pick.randint(0, len(old))
+            text += " " + " ".join(old[at:at + pick.randint(0, 40)]).upper() + " " + pick.choice(clauses)
+        rows.append((n, text))
+    docs = spark.createDataFrame([(*r, "x") for r in rows], "doc_id bigint, text string, digests string").repartition(6)
+    got = {r.doc_id: r.removed for r in substring_dedup.drop_repeated_passages(docs, min_words=12).collect()}
+    seen, missed, cut = set(), 0, 0
+    for n, text in rows:
+        words = [(m[0].lower(), m.start(), m.end()) for m in re.finditer(r"\S+", text)]
+        own = [tuple(w for w, *_ in words[k:k + 12]) for k in range(len(words) - 11)]
+        for p in got[n]:
+            part = [k for k, (_, a, b) in enumerate(words) if p.start <= a and b <= p.end]
+            assert len(part) == p.words >= 12
+            # Every word lies in twelve that an earlier document or an earlier part of this one holds.
+            held = [k for k in part[:-11] if own[k] in seen or own[k] in own[:max(0, k - 11)]]
+            assert {j for k in held for j in range(k, k + 12)} == set(part)
+        # Copies of 18 words and more hold 12 in whole clauses of three.
+        for k in range(len(own) - 6):
+            if all(o in seen for o in own[k:k + 7]):
+                cut += any(p.start < words[k + 17][2] and words[k][1] < p.end for p in got[n])
+                missed += not any(p.start < words[k + 17][2] and words[k][1] < p.end for p in got[n])
+        seen |= set(own)
+    assert cut > 100 and not missed

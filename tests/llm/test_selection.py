@@ -4,6 +4,7 @@ import math
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -36,11 +37,30 @@ def test_mix_comes_near_its_targets(spark):
         assert abs(taken[source] - goal) <= max(0.05 * goal, 10)
     assert sorted(rows) == sorted(mixing.mix(docs, (5.0, 2.0, 1.0)).collect())
     assert mixing.mix(empty_documents(spark), (1.0,)).count() == 0
+    docs = docs.withColumnsRenamed({"size": "copies", "digest": "_copy", "content": "id"})
     again = mixing.mixed_documents(docs, (5.0, 2.0, 1.0))
     assert again.columns == docs.columns
     assert Counter(r.doc_id for r in again.select("doc_id").collect()) == Counter({r.doc_id: r.copies for r in rows if r.copies})
 
 
+def test_documents_are_taken_as_often_as_targets_need(spark):
+    sizes = {"a": [3, 5, 7, 11, 2, 9], "b": [40, 1, 60, 30, 0], None: [400, 300, 200, 100], "c": [0]}
+    rows = [(n, "w " * size, source) for n, (source, size) in enumerate((s, size) for s, own in sizes.items() for size in own)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string")
+    weights = {"a": 2.0, "b": 1.0, "c": 2.0, None: 1.0}
+    whole = {s: sum(own) for s, own in sizes.items()}
+    # Raises all targets together until every word is given out, by small steps.
+    level = 0.0
+    while sum(min(3 * whole[s], weights[s] * level) for s in sizes) < sum(whole.values()):
+        level += 0.01
+    got = mixing.mix(docs, (2.0, 1.0, 2.0, 1.0)).collect()
+    for s, own in sizes.items():
+        goal = min(3 * whole[s], weights[s] * level)
+        assert all(r.target == pytest.approx(goal, abs=0.1) for r in got if r.source == s)
+        # At most half a document away.
+        assert abs(sum(r.taken for r in got if r.source == s) - goal) <= max(own) / 2 + 0.1
+
+
 def test_url_rules(spark):
     urls = ["https://Blog.Example.ORG/es/1?x", "http://a.org", "http://a.org/", "x://example.org/en/1", "x://example.org/en/2", "http://forum.com/de/a#b",
             "http://forum.com/fr", "http://notorg/", None, "", "no scheme.org/", "://org/", "a\n://b.org/c\nd?"]
@@ -92,6 +112,9 @@ def test_nearest_vectors(spark):
     vectors = spark.createDataFrame(rows, "vec_id bigint, embedding array<double>").repartition(5)
     for block in (1000, 20):
         assert sorted(map(tuple, topk.top_k(vectors, vectors, k=4, query_block=block).collect())) == sorted(nearest(rows, 4))
+    same = [(n, [0.0, 0.0] if n % 3 else [1.0, -1.0]) for n in range(400)]
+    alike = spark.createDataFrame(same, vectors.schema).repartition(3)
+    assert sorted(map(tuple, topk.top_k(alike, alike, k=3).collect())) == sorted(nearest(same, 3))
     few = vectors.where("vec_id < 3")
     assert sorted(map(tuple, topk.top_k(few, few).collect())) == sorted(nearest(rows[:3], 5))
     assert topk.top_k(vectors.limit(0), vectors.limit(0)).count() == 0
@@ -118,3 +141,11 @@ def test_documents_in_several_languages_stay(spark):
     mixed = "\n".join(prose(lang, 400, 1) for lang in PROSE)
     both = docs.unionByName(spark.createDataFrame([(300, mixed, None, "s0", "c", "s", "d")], docs.schema))
     assert corpus_pipeline.known_language(spark, both, "").where("doc_id = 300").count() == 1
+
+
+def test_identical_vectors_leave_few_pairs():
+    scores = np.zeros((50, 1000))
+    scores[:, 7], scores[3, 5] = 1, 2
+    kept = topk._top(scores, 4)
+    assert [np.flatnonzero(row).tolist() for row in kept[:4]] == [[0, 1, 2, 7]] * 3 + [[0, 1, 5, 7]]
+    assert topk._top(scores[:, :2], 4).all()
