@@ -20,16 +20,20 @@ MIN_LANGUAGE_CERTAINTY = 0.5
 
 
 def known_language(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
-    """Drops documents in no language that the labelled ones are in. Those in several such languages stay."""
+    """Drops documents in no language that the labelled ones are in, and those without letters or with a NULL text.
+
+    Documents in several such languages stay."""
     judged = language_id.identify(docs)
     return judged.where((F.col("lang_pred") != language_id.UNKNOWN) & (F.col("lang_certainty") >= MIN_LANGUAGE_CERTAINTY)).select(docs.columns)
 
 
 def without_exact_copies(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
+    """Keeps the longest of the documents whose texts are equal but for white space; NULL and blank texts count as one."""
     return exact_dedup.drop_exact_duplicates(docs)
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
+    """Keeps the document with the smallest id of each group whose SimHash fingerprints are close."""
     return simhash.drop_near_duplicates(docs)
 
 
@@ -39,6 +43,7 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, source: str) -> DataFram
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
+    """Each document's piece ids; NULL for a NULL text."""
     return sentencepiece.encode(docs, jobs.load_pieces())
 
 
