@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 import uuid
 
 from . import streaming
-from .plans import analytics, changes, ingest, marts, merges, pipeline, quality, reports
+from .plans import analytics, behaviour, changes, discovery, ingest, marts, merges, pipeline, quality, reports
 from .schemas import BRONZE_TABLES
 from .sources import SnapshotStore, publish_views, read_table, warehouse_dir
+from .sources.csv_files import write_csv_files
 from .warehouse import Warehouse
 
 
@@ -329,6 +330,13 @@ def load_silver(spark: SparkSession, source_dir: str) -> DataFrame:
     return pipeline.load_silver(wh.bronze, _store(spark, source_dir), uuid.uuid4().hex[:16], wh.as_of)
 
 
+def load_delivered_files(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Writes the delivered lines out as CSV files and loads these into bronze."""
+    root = f"{warehouse_dir(spark, source_dir)}/incoming/{uuid.uuid4().hex}"
+    write_csv_files(read_table(spark, source_dir, "extract_lines"), root)
+    return load_csv_files(spark, root, source_dir)
+
+
 def build_gold(spark: SparkSession, source_dir: str) -> DataFrame:
     """Builds the star that the reports read, unless it is built from the source tables as they are, and publishes it."""
     wh = Warehouse(spark, source_dir)
@@ -507,3 +515,40 @@ def sales_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
 def product_lifecycle(spark: SparkSession, source_dir: str) -> DataFrame:
     wh = Warehouse(spark, source_dir)
     return reports.product_lifecycle(wh.bronze["crm_prd_info"], wh.silver["crm_sales_details"])
+
+
+# -- customers over time, and how tables hang together -------------------------
+
+def previous_price_paid(spark: SparkSession, source_dir: str) -> DataFrame:
+    return behaviour.previous_price_paid(Warehouse(spark, source_dir).silver["crm_sales_details"])
+
+
+def time_to_next_order(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = Warehouse(spark, source_dir)
+    return behaviour.time_to_next_order(wh.silver["crm_sales_details"], wh.as_of)
+
+
+def customers_in_any_period(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stores a summary of each day's customers and estimates from these how many bought in any span of months."""
+    wh, store = Warehouse(spark, source_dir), _store(spark, source_dir)
+    run_id = wh.run_id("daily-customers", BRONZE_TABLES)
+    path = store.committed_path("summaries", "daily_customers", run_id) or \
+        store.write(behaviour.daily_customers(wh.fact), "summaries", "daily_customers", run_id)
+    return behaviour.customers_in_any_period(store.open("summaries", "daily_customers", path))
+
+
+def category_sales_breaks(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = Warehouse(spark, source_dir)
+    return behaviour.category_sales_breaks(wh.fact, wh.dim_products)
+
+
+def purchase_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
+    return behaviour.purchase_sequences(Warehouse(spark, source_dir).silver["crm_sales_details"])
+
+
+def orphan_customer_matches(spark: SparkSession, source_dir: str) -> DataFrame:
+    return discovery.orphan_customer_matches(Warehouse(spark, source_dir).silver)
+
+
+def foreign_key_candidates(spark: SparkSession, source_dir: str) -> DataFrame:
+    return discovery.foreign_key_candidates(Warehouse(spark, source_dir).silver)

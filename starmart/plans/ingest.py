@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..schemas import BRONZE, MAX_TEXT_LENGTH, SOURCE_FOLDERS
+from ..schemas import BRONZE, BRONZE_TABLES, MAX_TEXT_LENGTH, SOURCE_FOLDERS
 from ..sources.csv_lines import accepted_rows, parse_lines, rejected_lines
 
 
@@ -120,3 +120,11 @@ def accepted_sql(table: str, *keep: str) -> str:
 
 def classified_cte() -> str:
     return _classified_sql()
+
+LOAD_DELIVERED_FILES_SQL = f"""WITH {classified_cte()},
+counts AS (SELECT table_name, count(*) FILTER (WHERE reason IS NULL) AS good, count(*) FILTER (WHERE reason IS NOT NULL) AS bad,
+  count(DISTINCT file_name) AS files FROM classified GROUP BY 1)
+SELECT t.table_name, coalesce(files, 0) AS files, CASE WHEN bad * 100 > good + bad THEN 0 ELSE coalesce(good, 0) END AS rows_loaded,
+  coalesce(bad, 0) AS rows_rejected, CASE WHEN bad * 100 > good + bad THEN 'refused' ELSE 'loaded' END AS status
+FROM (VALUES {', '.join(f"('{t}')" for t in BRONZE_TABLES)}) t(table_name) LEFT JOIN counts USING (table_name)
+"""

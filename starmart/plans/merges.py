@@ -1,7 +1,8 @@
 """Applying deliveries to the stored tables: upsert, version merge and append.
 
-Accepted lines go to a log per table that only grows and remembers each line's
-file and number, so a line that comes again is not applied again. The merged
+Accepted lines go to a log per table that remembers each line's file, number and
+content, so a line that comes again is not applied again, and one that comes again
+with other content replaces the one before. The merged
 tables follow from the source table and the log, and each is committed together
 with the log, so an interrupted merge changes neither.
 """
@@ -21,8 +22,9 @@ from ..sources.csv_lines import accepted_rows, parse_lines
 from ..sources.snapshots import PATH_SEPARATOR, Written
 from . import silver
 
-LOG = "delivered"
-LINE = ["file_name", "line_no"]
+LOG = "delivered_lines"
+PLACE = ["file_name", "line_no"]
+LINE = [*PLACE, "content"]
 
 
 def merged_customer_records(existing: DataFrame, delivered: DataFrame) -> DataFrame:
@@ -75,16 +77,24 @@ def log_delivery(lines: DataFrame, table: str, store: SnapshotStore, run_id: str
                  clean: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> Written:
     """Adds the accepted lines of ``table`` that are new to its log, as files of their own.
 
-    Returns all of the log's files, not committed yet. ``clean`` turns bronze
-    rows into the rows to keep and leaves the line's file and number."""
-    logged = store.current_path(LOG, table)
-    parts = logged.split(PATH_SEPARATOR) if logged else []
-    fresh = accepted_rows(parse_lines(lines), table, *LINE)
+    Logged lines whose place now holds other content, as in a corrected file, are
+    taken out, for which the log is written anew. Returns all of the log's files, not
+    committed yet. ``clean`` turns bronze rows into the rows to keep and leaves the
+    line's place and content."""
+    path = store.current_path(LOG, table)
+    parts, last = path.split(PATH_SEPARATOR) if path else [], 0
+    mine = parse_lines(lines).where(F.col("table_name") == table).withColumn("content", F.xxhash64("fields"))
+    fresh = accepted_rows(mine, table, *LINE)
     if parts:
-        fresh = fresh.join(store.spark.read.parquet(*parts).select(*LINE), LINE, "left_anti")
-        if fresh.isEmpty():
-            return Written(LOG, table, logged, 0.0)
-    part = store.write_files(clean(fresh).withColumn("delivery", F.lit(len(parts) + 1)), LOG, table, run_id)
+        log = store.spark.read.parquet(*parts)
+        fresh = fresh.join(log.select(*LINE), LINE, "left_anti")
+        last = log.agg(F.max("delivery")).first()[0] or 0
+        changed = log.select(*LINE).join(mine.select(*PLACE, F.col("content").alias("_now")), PLACE).where("content <> _now").select(*PLACE)
+        if not changed.isEmpty():
+            parts = [store.write_files(log.join(changed, PLACE, "left_anti").select(log.columns), LOG, table, run_id).path]
+        elif fresh.isEmpty():
+            return Written(LOG, table, path, 0.0)
+    part = store.write_files(clean(fresh).withColumn("delivery", F.lit(last + 1)), LOG, table, run_id)
     return part._replace(path=PATH_SEPARATOR.join([*parts, part.path]))
 
 

@@ -1,18 +1,12 @@
-"""Writes the delivered lines out as CSV files, then loads these into bronze."""
+"""Writing CSV lines out as files, for systems that load files."""
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
-
-from starmart import jobs
-from starmart.plans.ingest import classified_cte
-from starmart.schemas import BRONZE_TABLES
-from starmart.sources import read_table, warehouse_dir
+from pyspark.sql import DataFrame
 
 
 def write_csv_files(lines: DataFrame, root: str) -> None:
@@ -42,18 +36,3 @@ def write_csv_files(lines: DataFrame, root: str) -> None:
 
     ordered = lines.repartition("file_name").sortWithinPartitions("file_name", "line_no").select("file_name", "line")
     ordered.mapInArrow(write, "file_name string").count()
-
-
-def load_csv_files(spark: SparkSession, source_dir: str) -> DataFrame:
-    root = f"{warehouse_dir(spark, source_dir)}/incoming/{uuid.uuid4().hex}"
-    write_csv_files(read_table(spark, source_dir, "extract_lines"), root)
-    return jobs.load_csv_files(spark, root, source_dir)
-
-
-LOAD_CSV_FILES_SQL = f"""WITH {classified_cte()},
-counts AS (SELECT table_name, count(*) FILTER (WHERE reason IS NULL) AS good, count(*) FILTER (WHERE reason IS NOT NULL) AS bad,
-  count(DISTINCT file_name) AS files FROM classified GROUP BY 1)
-SELECT t.table_name, coalesce(files, 0) AS files, CASE WHEN bad * 100 > good + bad THEN 0 ELSE coalesce(good, 0) END AS rows_loaded,
-  coalesce(bad, 0) AS rows_rejected, CASE WHEN bad * 100 > good + bad THEN 'refused' ELSE 'loaded' END AS status
-FROM (VALUES {', '.join(f"('{t}')" for t in BRONZE_TABLES)}) t(table_name) LEFT JOIN counts USING (table_name)
-"""

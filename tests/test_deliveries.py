@@ -82,6 +82,19 @@ def test_sales_are_appended_once(spark, fresh_warehouse, monkeypatch):
     assert store.read("silver", "crm_sales_details").columns == silver.silver_sales(table, AS_OF).columns
 
 
+def test_corrected_files_replace_their_lines(spark, fresh_warehouse):
+    store = SnapshotStore(spark, fresh_warehouse)
+    customers = spark.createDataFrame([], BRONZE["crm_cust_info"])
+    first = lines_of(spark, "cust_info", [f"{n},CU{n},a,x,S,F,2020-01-01" for n in (1, 2, 3)])
+    corrected = lines_of(spark, "cust_info", ["1,CU1,a,x,S,F,2020-01-01", "5,CU5,b,x,S,F,2020-01-01", "no number,CU3", "6,CU6,c,x,S,F,2020-01-01"])
+    for lines, want in ((first, {1, 2, 3}), (corrected, {1, 5, 6}), (corrected, {1, 5, 6})):
+        assert {r.cst_id for r in merges.upsert_customers(customers, lines, store, "run", AS_OF).collect()} == want
+    sales = spark.createDataFrame([("SO0", "A", "1", 20240101, 20240101, 20240101, 5, 1, 5)], BRONZE["crm_sales_details"])
+    for amounts, want in (([6, 7], [5, 6, 7]), ([6, 8, 9], [5, 6, 8, 9]), ([6, 8, 9], [5, 6, 8, 9])):
+        lines = lines_of(spark, "sales_details", [f"SO1,A,1,20240101,20240101,20240101,{a},1,{a}" for a in amounts])
+        assert sorted(r.sls_sales for r in merges.append_sales(sales, "bulk", lines, store, "run", AS_OF).collect()) == want
+
+
 def test_two_deliveries_in_turn(spark, fresh_warehouse):
     folder = data_dir("sf0.001")
     got = {(r.delivery, r.layer, r.table_name): r.rows for r in jobs.apply_deliveries(spark, folder).collect()}
