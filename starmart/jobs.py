@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 import uuid
 
 from . import streaming
-from .plans import analytics, behaviour, changes, discovery, ingest, marts, merges, pipeline, quality, reports
+from .plans import analytics, behaviour, changes, discovery, ingest, marts, merges, pipeline, quality, reports, stable_keys
 from .schemas import BRONZE_TABLES
 from .sources import SnapshotStore, publish_views, read_table, warehouse_dir
 from .sources.csv_files import write_csv_files
@@ -370,6 +370,15 @@ def apply_deliveries(spark: SparkSession, source_dir: str) -> DataFrame:
     return pipeline.apply_deliveries(wh.bronze, lines, _store(spark, source_dir), run_id, wh.as_of)
 
 
+def stable_star_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Writes the star before and after each delivery with surrogate keys that don't change."""
+    wh = Warehouse(spark, source_dir)
+    apply_deliveries(spark, source_dir)
+    store, run_id = _store(spark, source_dir), wh.run_id("deliveries", [*BRONZE_TABLES, *DELIVERIES])
+    delivered = [{t: store.open("gold", t, store.committed_path("gold", t, f"{run_id}-{n}")) for t in wh.star} for n in range(1, len(DELIVERIES) + 1)]
+    return stable_keys.keep_keys([wh.star, *delivered], store, f"{run_id}-keys")
+
+
 # -- applying a delivery to stored tables -----------------------------------
 
 def customer_upsert(spark: SparkSession, source_dir: str, delivery: str = "extract_lines") -> DataFrame:

@@ -1,6 +1,7 @@
 """Deliveries that differ, repeat, arrive late or are cut off."""
 
 import datetime as dt
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -108,6 +109,34 @@ def test_two_deliveries_in_turn(spark, fresh_warehouse):
     assert got == {(r.delivery, r.layer, r.table_name): r.rows for r in jobs.apply_deliveries(spark, folder).collect()}
 
 
+def test_keys_stay_with_their_records(spark, fresh_warehouse):
+    folder = data_dir("sf0.001")
+    got = jobs.stable_star_keys(spark, folder).collect()
+    store, wh = SnapshotStore(spark, jobs.warehouse_dir(spark, folder)), jobs.Warehouse(spark, folder)
+    run = wh.run_id("deliveries", [*BRONZE_TABLES, *jobs.DELIVERIES])
+    stars = [wh.star, *[{t: store.open("gold", t, store.committed_path("gold", t, f"{run}-{n}")) for t in wh.star} for n in (1, 2)]]
+    identity = {"dim_customers": ("customer_key", lambda r: (r.customer_id,)),
+                "dim_products": ("product_key", lambda r: tuple(None if x is None else x.rstrip(" ").upper() for x in (r.category_id, r.product_number)))}
+    moved = {}
+    for table, (key, known_by) in identity.items():
+        given = {}
+        for n, star in enumerate(stars):
+            seen = Counter()
+            for r in sorted(star[table].collect(), key=lambda r: r[key]):
+                seen[known_by(r)] += 1
+                record = (known_by(r), seen[known_by(r)])
+                moved[n, table, r[key]] = given.setdefault(record, r[key] if n == 0 else max(given.values()) + 1)
+    assert Counter((r.delivery, r.table_name, r.surrogate_key) for r in got) == Counter((n, t, k) for (n, t, _), k in moved.items())
+    assert any(key != k for (_, _, key), k in moved.items())
+    assert sorted(map(str, got)) == sorted(map(str, jobs.stable_star_keys(spark, folder).collect()))
+
+    def lines(fact, n=None):
+        return Counter((r.order_number, *(r[k] if n is None else moved.get((n, t, r[k])) for t, (k, _) in identity.items())) for r in fact.collect())
+
+    assert lines(store.read("gold", "fact_sales")) == lines(stars[2]["fact_sales"], 2)
+    assert {r.customer_key for r in store.read("gold", "dim_customers").collect()} == {k for (n, t, _), k in moved.items() if (n, t) == (2, "dim_customers")}
+
+
 def test_a_failed_fact_leaves_the_old_star(spark, fresh_warehouse):
     folder = data_dir("sf0.001")
     jobs.build_gold(spark, folder)
