@@ -561,3 +561,7 @@ def orphan_customer_matches(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def foreign_key_candidates(spark: SparkSession, source_dir: str) -> DataFrame:
     return discovery.foreign_key_candidates(Warehouse(spark, source_dir).silver)
+
+
+def column_dependencies(spark: SparkSession, source_dir: str) -> DataFrame:
+    return discovery.column_dependencies(Warehouse(spark, source_dir).bronze)
