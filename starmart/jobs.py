@@ -465,6 +465,14 @@ def stream_extract_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.read.parquet(accepted).drop(streaming.sales.BATCH_COLUMN)
 
 
+def stream_silent_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Follows both deliveries as one stream and returns the orders whose lines have stopped arriving."""
+    sink, checkpoint = _stream_dirs(spark, source_dir, "silent_orders")
+    first, second = [_source_stream(spark, source_dir, t) for t in DELIVERIES]
+    streaming.order_arrivals(first.unionByName(second), sink, checkpoint).awaitTermination()
+    return streaming.silent_orders(spark, sink)
+
+
 # -- exploratory analytics ----------------------------------------------------
 
 def approx_distinct_customers_by_month(spark: SparkSession, source_dir: str) -> DataFrame:

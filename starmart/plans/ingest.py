@@ -121,6 +121,7 @@ def accepted_sql(table: str, *keep: str) -> str:
 def classified_cte() -> str:
     return _classified_sql()
 
+
 LOAD_DELIVERED_FILES_SQL = f"""WITH {classified_cte()},
 counts AS (SELECT table_name, count(*) FILTER (WHERE reason IS NULL) AS good, count(*) FILTER (WHERE reason IS NOT NULL) AS bad,
   count(DISTINCT file_name) AS files FROM classified GROUP BY 1)

@@ -28,7 +28,7 @@ QUERIES = [
     "csv_rejects", "rejects_by_reason", "load_bronze", "load_silver", "build_gold", "warehouse_refresh",
     "customer_upsert", "product_version_merge", "sales_incremental_append",
     "delivery_changes", "monthly_sales_mart",
-    "stream_silver_sales", "stream_daily_sales", "stream_arrival_counts", "stream_extract_ingest",
+    "stream_silver_sales", "stream_daily_sales", "stream_arrival_counts", "stream_extract_ingest", "stream_silent_orders",
     "heavy_hitter_products", "load_delivered_files",
     "previous_price_paid", "time_to_next_order", "orphan_customer_matches", "foreign_key_candidates",
 ]

@@ -82,3 +82,21 @@ def test_extract_ingest_and_arrival_counts_survive_restart(spark):
     counts = streaming.latest_per_key(spark, f"{work}/sink", ["source_file", "window_start"])
     assert counts.agg(F.sum("lines")).first()[0] == parse_lines(lines).count()
     assert counts.agg(F.sum("rejected")).first()[0] == rejects.count()
+
+
+def test_late_lines_reopen_silent_orders(spark, tmp_path):
+    def arrive(*lines):
+        rows = [(f"source_{'erp/loc_A101' if order is None else 'crm/sales_details'}/{day}-{n}.csv", 2, dt.datetime(2024, 1, day, hour),
+                 "CU1,DE" if order is None else f"{order},A,1,20240101,20240101,20240101,5,1,5") for n, (order, day, hour) in enumerate(lines)]
+        frame = spark.createDataFrame(rows, "file_name string, line_no bigint, received_at timestamp, line string")
+        frame.write.mode("append").parquet(f"{tmp_path}/inbox")
+        stream = streaming.stream_table(spark, f"{tmp_path}/inbox", frame.schema)
+        streaming.order_arrivals(stream, f"{tmp_path}/sink", f"{tmp_path}/ckpt").awaitTermination()
+        found = streaming.silent_orders(spark, f"{tmp_path}/sink").collect()
+        return sorted((r.sls_ord_num, r.silence, r.lines, r.first_received.day, r.last_received.day) for r in found)
+
+    assert arrive(("SO1", 1, 0), ("SO1", 1, 9), ("SO2", 2, 0), (None, 2, 9)) == []  # exactly a day is not silent yet
+    assert arrive((None, 2, 10)) == [("SO1", 1, 2, 1, 1)]
+    # SO1 goes on after its silence; a line of SO2 was received long ago but is read only now.
+    assert arrive(("SO1", 5, 0), ("SO2", 1, 1)) == [("SO1", 1, 2, 1, 1), ("SO2", 1, 2, 1, 2)]
+    assert arrive((None, 9, 0)) == [("SO1", 1, 2, 1, 1), ("SO1", 2, 1, 5, 5), ("SO2", 1, 2, 1, 2)]
