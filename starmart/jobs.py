@@ -370,6 +370,16 @@ def apply_deliveries(spark: SparkSession, source_dir: str) -> DataFrame:
     return pipeline.apply_deliveries(wh.bronze, lines, _store(spark, source_dir), run_id, wh.as_of)
 
 
+def withdraw_delivery(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Takes the first delivery back out of the warehouse and keeps the one after it; reports what changed per table."""
+    wh = Warehouse(spark, source_dir)
+    apply_deliveries(spark, source_dir)
+    first, *later = DELIVERIES
+    applied, run_id = wh.run_id("deliveries", [*BRONZE_TABLES, *DELIVERIES]), wh.run_id(f"without {first}", [*BRONZE_TABLES, *later])
+    return pipeline.withdraw_delivery(wh.bronze, [read_table(spark, source_dir, t) for t in later], _store(spark, source_dir),
+                                      f"{applied}-{len(DELIVERIES)}", run_id, wh.as_of)
+
+
 def stable_star_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     """Writes the star before and after each delivery with surrogate keys that don't change."""
     wh = Warehouse(spark, source_dir)

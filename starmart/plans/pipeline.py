@@ -258,6 +258,41 @@ def apply_deliveries(bronze: Mapping[str, DataFrame], deliveries: Sequence[DataF
     return union_all(reports)
 
 
+def _differences(before: DataFrame, after: DataFrame, ignored: set[str]) -> DataFrame:
+    """Rows of two states of a table, and how many are left over in either once equal rows are paired."""
+    columns = [c for c in before.columns if c not in ignored]
+    sides = before.select(*columns, F.lit(1).alias("_old"), F.lit(0).alias("_new")) \
+        .unionByName(after.select(*columns, F.lit(0).alias("_old"), F.lit(1).alias("_new")))
+    old, new = F.col("_old"), F.col("_new")
+    paired = sides.groupBy(*columns).agg(F.sum(old).alias("_old"), F.sum(new).alias("_new"))
+    counts = {"rows_before": old, "rows_after": new, "rows_removed": F.greatest(old - new, F.lit(0)), "rows_restored": F.greatest(new - old, F.lit(0))}
+    return paired.agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(name) for name, c in counts.items()])
+
+
+def withdraw_delivery(bronze: Mapping[str, DataFrame], remaining: Sequence[DataFrame], store: SnapshotStore, applied_run: str, run_id: str,
+                      as_of: dt.datetime) -> DataFrame:
+    """Rebuilds all layers from the given tables and the ``remaining`` deliveries, without a faulty one.
+
+    ``applied_run`` is the run that wrote the tables with all deliveries. Its
+    snapshots stay, so the report can tell how many rows went and how many came back;
+    gold rows are only counted, since their keys shift. Rerunning with the same
+    ``run_id`` resumes after the last committed table and then changes nothing."""
+    apply_deliveries(bronze, remaining, store, run_id, as_of)
+    run, spark, reports = f"{run_id}-{len(remaining)}", store.spark, []
+    publish_gold(spark, {t: store.committed_path("gold", t, run) for t in GOLD_TABLES})
+    for layer, tables in (("bronze", BRONZE_TABLES), ("silver", BRONZE_TABLES), ("gold", GOLD_TABLES)):
+        for table in tables:
+            before, after = [store.open(layer, table, store.committed_path(layer, table, r)) for r in (applied_run, run)]
+            if layer == "gold":
+                counts = [df.agg(F.count(F.lit(1)).alias(name)) for df, name in ((before, "rows_before"), (after, "rows_after"))]
+                found = counts[0].join(counts[1]).select("*", *[F.lit(None).cast("bigint").alias(c) for c in ("rows_removed", "rows_restored")])
+            else:
+                # A version's end follows from the versions around it.
+                found = _differences(before, after, {"dwh_create_date", *(["prd_end_dt"] if layer == "silver" else [])})
+            reports.append(found.select(F.lit(layer).alias("layer"), F.lit(table).alias("table_name"), "*"))
+    return union_all(reports)
+
+
 # Reference SQL (DuckDB) for the row-count reports, as used by the tests.
 def _counts_sql() -> tuple[str, str]:
     from .gold import star_sql

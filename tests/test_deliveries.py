@@ -109,6 +109,32 @@ def test_two_deliveries_in_turn(spark, fresh_warehouse):
     assert got == {(r.delivery, r.layer, r.table_name): r.rows for r in jobs.apply_deliveries(spark, folder).collect()}
 
 
+def test_a_withdrawn_delivery_leaves_no_trace(spark, fresh_warehouse):
+    folder = data_dir("sf0.001")
+    got = {(r.layer, r.table_name): tuple(r)[2:] for r in jobs.withdraw_delivery(spark, folder).collect()}
+    assert len(got) == 15
+    parsed = [parse_lines(read_table(spark, folder, t)) for t in jobs.DELIVERIES]
+    wanted = {}
+    for t in BRONZE_TABLES:
+        stored, (first, second) = read_table(spark, folder, t), [accepted_rows(p, t) for p in parsed]
+        both, wanted[t] = pipeline.merged_rows(t, pipeline.merged_rows(t, stored, first), second), pipeline.merged_rows(t, stored, second)
+        old, new = Counter(both.collect()), Counter(wanted[t].collect())
+        assert got["bronze", t] == (old.total(), new.total(), (old - new).total(), (new - old).total())
+        before, after, removed, restored = got["silver", t]
+        assert before - removed + restored == after
+    assert any(x[3] for x in got.values() if x[3] is not None)
+    # What is stored now is what the second delivery alone would have left.
+    store = SnapshotStore(spark, jobs.warehouse_dir(spark, folder))
+    for t, df in jobs.Warehouse(spark, folder, bronze=wanted).silver.items():
+        columns = [c for c in df.columns if c != "dwh_create_date"]
+        assert Counter(df.select(columns).collect()) == Counter(store.read("silver", t).select(columns).collect())
+    kept = {(r.file_name, r.line_no) for r in parsed[1].where("reason IS NOT NULL").collect()}
+    assert {(r.file_name, r.line_no) for r in store.read("bronze", pipeline.REJECTS).collect()} == kept
+    commits = store.commits().count()
+    assert got == {(r.layer, r.table_name): tuple(r)[2:] for r in jobs.withdraw_delivery(spark, folder).collect()}
+    assert store.commits().count() == commits
+
+
 def test_keys_stay_with_their_records(spark, fresh_warehouse):
     folder = data_dir("sf0.001")
     got = jobs.stable_star_keys(spark, folder).collect()
