@@ -1,8 +1,10 @@
 """Source mixing, URL filtering, nearest vectors and the whole pipeline."""
 
 import math
+import random
 import re
 from collections import Counter
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -81,6 +83,39 @@ def test_mined_rules_block_token_combinations(spark):
     assert {r.page_id: r.verdict for r in got} == {0: "block", 1: "allow", 2: "allow", 3: "allow"}
 
 
+def judged(url, rules, implied):
+    """Verdict of a URL by looking at every rule."""
+    host, path = re.match(r"(?s).*?://([^/?#]*)([^?#]*)", url).groups()
+    fitting = [r for r in rules if f".{host}".endswith(f".{r.host}") and path.startswith(r.path)]
+    if fitting:
+        return max(fitting, key=lambda r: len(r.text)).verdict
+    return "block" if any(r <= tokens_of(host, path) for r in implied) else "allow"
+
+
+def tokens_of(host, path):
+    found = {f"h={x}" for x in [*host.split("."), *re.split("[.-]", host)]} | {f"p={x}" for x in path.lower().split("/")}
+    return frozenset(x for x in found if len(x) > 2 and not re.fullmatch(r"p=[0-9]+([.][a-z0-9]+)?", x))
+
+
+def test_verdicts_equal_trying_every_token_set(spark):
+    pick = random.Random(6)
+    urls = [f"http://{pick.choice(['a-b', 'c', 'd'])}.{pick.choice(['org', 'com', 'net'])}/{pick.choice(['fr', 'de', 'x'])}/{pick.choice(['y', 'z', '7'])}"
+            for _ in range(300)]
+    labels = [(u, ("c." in u and "/de" in u) or "/x/z" in u or pick.random() < 0.05) for u in urls[:200]]
+    baskets = [(tokens_of(*re.match("http://([^/]*)(.*)", u).groups()), blocked) for u, blocked in labels]
+    implied = []
+    for size in range(1, 8):
+        for tokens in {frozenset(c) for basket, _ in baskets for c in combinations(sorted(basket), size)}:
+            holding = [blocked for basket, blocked in baskets if tokens <= basket]
+            if sum(holding) >= 0.03 * len(baskets) and sum(holding) >= 0.8 * len(holding):
+                implied.append(tokens)
+    rules = (url_filter.PrefixRule("allow", "org", "/"), url_filter.PrefixRule("block", "a-b.org", "/de/"), url_filter.PrefixRule("allow", "com", "/fr"))
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id bigint, url string")
+    got = url_filter.filter_urls(pages, rules, labelled=spark.createDataFrame(labels, "url string, blocked boolean"), min_support=0.03)
+    assert {r.page_id: r.verdict for r in got.collect()} == {n: judged(u, rules, implied) for n, u in enumerate(urls)}
+    assert len(implied) > 3
+
+
 def test_redundant_rules_displace_no_other(spark):
     names = [a + b for a in "abcdefgh" for b in "klmnopqr"]
     labelled = [(f"http://{n}.{n}x/{n}a/{n}b/{n}c", True) for n in names for _ in range(3)]

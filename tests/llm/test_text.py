@@ -1,5 +1,6 @@
 """Language identification, piece encoding, licence notices and personal data."""
 
+import random
 import re
 import time
 import zlib
@@ -166,6 +167,27 @@ def test_tags_name_every_licence():
     assert licences("// SPDX-License-Identifier: (GPL-2.0-only WITH Classpath-exception-2.0) OR Zlib") == ["GPL-2.0", "Zlib"]
 
 
+def test_notices_are_found_wherever_a_stretch_is_alike():
+    pick, templates = random.Random(9), {"A": ["one two three four five six seven"], "B": ["six five four one"], "C": ["two"]}
+    matcher = licenses.Matcher(templates, 0.8)
+    found = 0
+    for _ in range(400):
+        words = pick.choices("one two three four five six seven eight".split(), k=pick.randint(0, 6))
+        at = pick.randint(0, len(words))
+        words[at:at] = [w for w in pick.choice(templates["A"] + templates["B"]).split() if pick.random() < 0.93]
+        stretches = [licenses.bigrams(" ".join(words[a:b])) for a in range(len(words)) for b in range(a + 1, len(words) + 1)]
+        best = {name: max(2 * len(s & t) / (len(s) + len(t)) for s in stretches) for name, (text,) in templates.items()
+                for t in [licenses.bigrams(text)]} if stretches else {}
+        text = " ".join(words)
+        notices = matcher.scan(text)
+        assert bool(notices) == any(dice >= 0.8 for dice in best.values()), text
+        for name, start, end, dice in notices:
+            own, template = licenses.bigrams(text[start:end]), licenses.bigrams(templates[name][0])
+            assert 0.8 <= dice == 2 * len(own & template) / (len(own) + len(template)) <= best[name]
+        found += len(notices)
+    assert found > 100
+
+
 def test_shared_paragraphs_follow_the_rest():
     """The two BSD licences differ in one clause, the GNU ones share whole paragraphs."""
     for name in ("BSD-2-Clause", "BSD-3-Clause", "GPL-3.0"):
