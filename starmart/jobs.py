@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 import uuid
 
 from . import streaming
-from .plans import analytics, behaviour, changes, discovery, ingest, marts, merges, pipeline, quality, reports, stable_keys
+from .plans import analytics, behaviour, changes, discovery, ingest, lineage, marts, merges, pipeline, quality, reports, stable_keys
 from .schemas import BRONZE_TABLES
 from .sources import SnapshotStore, publish_views, read_table, warehouse_dir
 from .sources.csv_files import write_csv_files
@@ -389,6 +389,14 @@ def stable_star_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     return stable_keys.keep_keys([wh.star, *delivered], store, f"{run_id}-keys")
 
 
+def line_lineage(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Writes and returns what became of every delivered line once both deliveries are applied."""
+    wh, store = Warehouse(spark, source_dir), _store(spark, source_dir)
+    run_id = wh.run_id("deliveries", [*BRONZE_TABLES, *DELIVERIES])
+    parsed = [pipeline.staged_lines(read_table(spark, source_dir, t), store, f"{run_id}-{n}") for n, t in enumerate(DELIVERIES, start=1)]
+    return _written(spark, source_dir, lineage.line_lineage(wh.bronze, parsed), "history", "line_lineage")
+
+
 # -- applying a delivery to stored tables -----------------------------------
 
 def customer_upsert(spark: SparkSession, source_dir: str, delivery: str = "extract_lines") -> DataFrame:

@@ -3,12 +3,12 @@
 import pytest
 
 from starmart import jobs, streaming
-from starmart.plans import analytics, behaviour, changes, discovery, gold, ingest, marts, merges, pipeline, quality, reports, silver
+from starmart.plans import analytics, behaviour, changes, discovery, gold, ingest, lineage, marts, merges, pipeline, quality, reports, silver
 
 from .conftest import data_dir
 from .oracle import assert_same
 
-SQL_MODULES = (silver, gold, quality, reports, ingest, pipeline, merges, changes, marts, streaming, analytics, behaviour, discovery)
+SQL_MODULES = (silver, gold, quality, reports, ingest, pipeline, merges, changes, marts, streaming, analytics, behaviour, discovery, lineage)
 
 QUERIES = [
     "silver_customers", "silver_products", "silver_sales", "silver_demographics", "silver_locations",
@@ -27,7 +27,7 @@ QUERIES = [
     "pareto_customers", "sales_cube", "sales_reconciliation",
     "csv_rejects", "rejects_by_reason", "load_bronze", "load_silver", "build_gold", "warehouse_refresh",
     "customer_upsert", "product_version_merge", "sales_incremental_append",
-    "delivery_changes", "monthly_sales_mart",
+    "delivery_changes", "monthly_sales_mart", "line_lineage",
     "stream_silver_sales", "stream_daily_sales", "stream_arrival_counts", "stream_extract_ingest", "stream_silent_orders",
     "heavy_hitter_products", "load_delivered_files",
     "previous_price_paid", "time_to_next_order", "orphan_customer_matches", "foreign_key_candidates",
