@@ -30,10 +30,16 @@ from .session import ensure_checkpoint_dir
 
 REASONS = ("field_count", "bad_value", "too_long")
 
-_INT_PATTERN = r"^[+-]?[0-9]+\z"
-_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
-# Seconds may carry a fraction: deliveries write ``2014-08-26 00:00:00.000000``.
-_DATETIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](\.[0-9]{1,6})?\z"
+# What a non-empty field of a type looks like. Seconds may carry a fraction:
+# deliveries write ``2014-08-26 00:00:00.000000``.
+_NUMBER = " *[+-]?[0-9]+ *"
+_DATE = "[0-9]{4}-[0-9]{2}-[0-9]{2}"
+_FORMATS = {
+    T.IntegerType: _NUMBER,
+    T.LongType: _NUMBER,
+    T.DateType: _DATE,
+    T.TimestampNTZType: _DATE + r" (?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](?:\.[0-9]{1,6})?",
+}
 
 
 def source_folder(file_name: Column) -> Column:
@@ -41,17 +47,10 @@ def source_folder(file_name: Column) -> Column:
     return F.element_at(F.split(file_name, "/"), 2)
 
 
-def _by_table(table: Column, values: dict[str, Column]) -> Column:
-    out = None
-    for name, value in values.items():
-        out = F.when(table == name, value) if out is None else out.when(table == name, value)
-    return out
-
-
 def target_table(file_name: Column) -> Column:
     """Bronze table a delivered file feeds, NULL for an unknown folder."""
-    folder = source_folder(file_name)
-    return _by_table(folder, {name: F.lit(table) for name, table in SOURCE_FOLDERS.items()})
+    tables = F.create_map(*[F.lit(x) for pair in SOURCE_FOLDERS.items() for x in pair])
+    return F.try_element_at(tables, source_folder(file_name))
 
 
 def split_fields(line: Column) -> Column:
@@ -64,41 +63,31 @@ def _field(fields: Column, i: int) -> Column:
     return F.when(raw != "", raw)
 
 
-def valid_value(value: Column, data_type: T.DataType) -> Column:
-    """True when a non-empty field is acceptable for a column of ``data_type``."""
-    if isinstance(data_type, (T.IntegerType, T.LongType)):
-        trimmed = F.trim(value)
-        return trimmed.rlike(_INT_PATTERN) & trimmed.try_cast(data_type).isNotNull()
-    if isinstance(data_type, T.DateType):
-        return value.rlike(_DATE_PATTERN) & F.try_to_date(value, "yyyy-MM-dd").isNotNull()
-    if isinstance(data_type, T.TimestampNTZType):
-        return value.rlike(_DATETIME_PATTERN) & F.try_to_date(F.substring(value, 1, 10), "yyyy-MM-dd").isNotNull()
-    return F.length(value) <= MAX_TEXT_LENGTH
+def line_pattern(schema: T.StructType, text: str) -> str:
+    """Pattern of a line whose fields have the format of their column or are empty, before an
+    optional carriage return; ``text`` is the pattern of a text field."""
+    fields = [f"(?:{_FORMATS[type(f.dataType)]})?" if type(f.dataType) in _FORMATS else text for f in schema.fields]
+    return rf"\A{','.join(fields)}\r?\z"
 
 
-def reject_reason(fields: Column, schema: T.StructType) -> Column:
-    """First failing rule for a split line of ``schema``'s table, NULL when it loads.
+def _impossible(value: Column, data_type: T.DataType) -> Column:
+    """True when a well-formed field is a number out of range or no real date."""
+    whole_number = isinstance(data_type, (T.IntegerType, T.LongType))
+    return (value != "") & value.try_cast(data_type if whole_number else "date").isNull()
 
-    The field checks are only reached when the field count is right, and each
-    field is looked up once, which keeps the generated code small enough for
-    the JIT compiler."""
-    bad_value, too_long = [], []
-    for i, f in enumerate(schema.fields):
-        value = F.try_element_at(fields, F.lit(i + 1))
-        if isinstance(f.dataType, T.StringType):
-            too_long.append(F.length(value) > MAX_TEXT_LENGTH)
-        else:
-            bad_value.append((value != "") & ~valid_value(value, f.dataType))
-
-    def any_of(checks: list[Column]) -> Column:
-        out = F.lit(False)
-        for c in checks:
-            out = out | c
-        return out
 
+def reject_reason(line: Column, fields: Column, schema: T.StructType) -> Column:
+    """First failing rule for a line of ``schema``'s table, given whole and split, NULL when it loads.
+
+    One pattern checks the format of all fields. This keeps the generated code
+    small enough for the JIT compiler, which a check per field does not."""
+    bad_value = ~line.rlike(line_pattern(schema, "[^,]*"))
+    for i, f in enumerate(schema.fields):
+        if type(f.dataType) in _FORMATS:
+            bad_value = bad_value | _impossible(F.get(fields, F.lit(i)), f.dataType)
     return (F.when(F.size(fields) != len(schema.fields), F.lit("field_count"))
-            .when(any_of(bad_value), F.lit("bad_value"))
-            .when(any_of(too_long), F.lit("too_long")))
+            .when(bad_value, F.lit("bad_value"))
+            .when(~line.rlike(line_pattern(schema, f"[^,]{{0,{MAX_TEXT_LENGTH}}}")), F.lit("too_long")))
 
 
 def _typed(value: Column, data_type: T.DataType) -> Column:
@@ -118,33 +107,19 @@ def typed_columns(fields: Column, schema: T.StructType) -> list[Column]:
             for i, f in enumerate(schema.fields)]
 
 
-def route_lines(lines: DataFrame) -> DataFrame:
-    """Data lines of a delivery with their target table and split fields.
-
-    Returns ``table_name, file_name, line_no, received_at, fields``. Line 1 of
-    every file is its header and is dropped, whatever it says; so are lines of
-    unknown folders.
-    """
-    routed = lines.where(F.col("line_no") != 1).select(
-        target_table(F.col("file_name")).alias("table_name"), "file_name", "line_no", "received_at", split_fields(F.col("line")).alias("fields"))
-    return routed.where(F.col("table_name").isNotNull())
-
-
-def classify(routed: DataFrame, table: str) -> DataFrame:
-    """Routed lines of one table with their ``reason`` (NULL for lines that load)."""
-    mine = routed.where(F.col("table_name") == table)
-    return mine.withColumn("reason", reject_reason(F.col("fields"), BRONZE[table]))
-
-
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Every data line of a delivery classified in one pass: ``table_name,
     file_name, line_no, received_at, fields, reason``.
 
-    The per-table checks sit in the branches of one ``CASE`` on the table name,
-    which code generation compiles branch by branch."""
-    reason = _by_table(F.col("table_name"),
-                       {name: reject_reason(F.col("fields"), schema) for name, schema in BRONZE.items()})
-    return route_lines(lines).withColumn("reason", reason)
+    Line 1 of every file is its header and is dropped, whatever it says; so are
+    lines of unknown folders."""
+    routed = lines.where(F.col("line_no") != 1).select(
+        target_table(F.col("file_name")).alias("table_name"), "file_name", "line_no", "received_at", "line", split_fields(F.col("line")).alias("fields")) \
+        .where(F.col("table_name").isNotNull())
+    reason = F.lit(None).cast("string")
+    for table, schema in BRONZE.items():
+        reason = F.when(F.col("table_name") == table, reject_reason(F.col("line"), F.col("fields"), schema)).otherwise(reason)
+    return routed.select("table_name", "file_name", "line_no", "received_at", "fields", reason.alias("reason"))
 
 
 def accepted_rows(parsed: DataFrame, table: str, *keep: str) -> DataFrame:

@@ -57,6 +57,7 @@ class SnapshotStore:
         # Tables may be written from several threads at once; appends to the
         # commit log share one output folder, so they are made one at a time.
         self._commit_lock = threading.Lock()
+        self._waiting: list[list[tuple]] = []
 
     @property
     def log_path(self) -> str:
@@ -117,11 +118,22 @@ class SnapshotStore:
         return Written(layer, table, path, time.perf_counter() - started)
 
     def commit(self, run_id: str, *written: Written) -> None:
-        """Makes tables current, all at once: their records are one file of the log."""
+        """Makes tables current, all at once: their records are in one file of the log.
+
+        Commits that come while another is being written are then written together."""
         now = dt.datetime.now(dt.timezone.utc)
+        mine = [(w.layer, w.table, w.path, run_id, now, w.seconds) for w in written]
+        self._waiting.append(mine)
         with self._commit_lock:
-            records = self.spark.createDataFrame([(w.layer, w.table, w.path, run_id, now, w.seconds) for w in written], COMMIT_SCHEMA)
-            records.coalesce(1).write.mode("append").parquet(self.log_path)
+            together = list(self._waiting)
+            if mine in together:  # Else another thread has written it.
+                try:
+                    records = self.spark.createDataFrame([r for m in together for r in m], COMMIT_SCHEMA)
+                    records.coalesce(1).write.mode("append").parquet(self.log_path)
+                except Exception:
+                    self._waiting.remove(mine)
+                    raise
+                del self._waiting[:len(together)]
             if run_id in self._runs:
                 self._runs[run_id] |= {(w.layer, w.table): w.path for w in written}
 

@@ -22,7 +22,7 @@ def order_arrivals(lines: DataFrame, sink: str, checkpoint: str, available_now:
     the latest time. Each micro-batch writes the orders it changed, and a repeated
     batch rewrites them."""
     table, fields = "crm_sales_details", split_fields(F.col("line"))
-    loads = (target_table(F.col("file_name")) == table) & (F.col("line_no") != 1) & reject_reason(fields, BRONZE[table]).isNull()
+    loads = (target_table(F.col("file_name")) == table) & (F.col("line_no") != 1) & reject_reason(F.col("line"), fields, BRONZE[table]).isNull()
     arrivals = lines.select(F.when(loads, typed_columns(fields, BRONZE[table])[0]).alias("sls_ord_num"), "received_at") \
         .groupBy("sls_ord_num").agg(F.collect_list(F.when(F.col("sls_ord_num").isNotNull(), F.col("received_at"))).alias("arrivals"),
                                     F.max("received_at").alias("last_received"))

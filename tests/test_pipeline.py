@@ -1,6 +1,7 @@
 """Snapshot loads: failures keep the old table, restarts resume, merges are idempotent."""
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from starmart import jobs
 from starmart.plans import pipeline
 from starmart.sources import LoadError, SnapshotStore, read_bronze, read_table
+from starmart.sources.snapshots import Written
 
 from .conftest import data_dir
 
@@ -86,3 +88,13 @@ def test_load_timings_cover_every_written_table(spark, fresh_warehouse):
     per_table = [r for r in rows if r.table_name is not None]
     assert {r.layer for r in rows} == {"staging", "bronze", "silver", "gold", "reports"}
     assert len(per_table) == 1 + 7 + 6 + 3 + 1 and all(r.seconds >= 0 for r in per_table)
+
+
+def test_tables_committed_at_once_all_become_current(spark, tmp_path):
+    store = SnapshotStore(spark, str(tmp_path))
+    written = [Written("silver", f"t{n}", f"{tmp_path}/t{n}", 0.0) for n in range(12)]
+    with ThreadPoolExecutor(max_workers=12) as pool:
+        list(pool.map(lambda w: store.commit("run", w), written))
+    assert sorted(r.table_name for r in store.commits().collect()) == sorted(w.table for w in written)
+    assert all(SnapshotStore(spark, str(tmp_path)).committed_path("silver", w.table, "run") == w.path for w in written)
+    assert len(list((tmp_path / "_commits").glob("*.parquet"))) < 12

@@ -150,6 +150,10 @@ def test_csv_fields_are_typed_and_rejected_by_position(spark, ending):
         "x,b,2020-01-01": ("bad_value", None),
         "5,a,2020-02-30": ("bad_value", None),
         "5,a,2020/01/01": ("bad_value", None),
+        "5,a,2020-01-01 ": ("bad_value", None),
+        "\t5,a,2020-01-01": ("bad_value", None),
+        " ,a,2020-01-01": ("bad_value", None),
+        "9," + "y" * 50 + ",": (None, (9, "y" * 50, None)),
         "99999999999,a,2020-01-01": ("bad_value", None),
         "6,a,2020-01-01,extra": ("field_count", None),
         "7,a": ("field_count", None),
@@ -159,7 +163,7 @@ def test_csv_fields_are_typed_and_rejected_by_position(spark, ending):
     }
     df = spark.createDataFrame([(line + ending,) for line in cases], "line string")
     fields = split_fields(F.col("line"))
-    out = df.select("line", reject_reason(fields, CSV_SCHEMA).alias("reason"),
+    out = df.select("line", reject_reason(F.col("line"), fields, CSV_SCHEMA).alias("reason"),
                     F.struct(*typed_columns(fields, CSV_SCHEMA)).alias("row")).collect()
     for r in out:
         reason, row = cases[r.line.removesuffix("\r") if ending else r.line]
