@@ -11,6 +11,8 @@ narrow dimension projection to the fact through a size-checked lookup instead.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -420,18 +422,34 @@ def sales_cube(fact: DataFrame, customers: DataFrame, products: DataFrame) -> Da
     """Sales by order year, customer country and product category with every subtotal.
 
     ``all_years``, ``all_countries`` and ``all_categories`` tell a subtotal from
-    a missing value. Lines are first reduced to one row per order, customer and
-    combination, so the eight groupings copy that and not the fact."""
+    a missing value. Sums are added up from those of the finest combinations. For
+    the distinct counts, each order and each customer first gathers its own few
+    combinations and then counts once in every subtotal that these belong to, so
+    no line is copied for the eight groupings. Subtotals meet by a 64-bit hash."""
     country = customers.select("customer_key", "country")
     category = products.select("product_key", "category")
-    keyed = left_lookup(left_lookup(fact, country, F.col("customer_key"), "customer_key"), category, F.col("product_key"), "product_key")
-    dims = ["order_year", "country", "category"]
-    orders = keyed.withColumn("order_year", F.year("order_date")).groupBy(*dims, "order_number", "customer_key").agg(
-        F.count(F.lit(1)).alias("lines"), F.sum("sales_amount").alias("sales"), F.sum("quantity").alias("quantity"))
-    return orders.cube(*dims).agg(
-        *[(F.grouping(d) == 1).alias(a) for d, a in zip(dims, ("all_years", "all_countries", "all_categories"))],
-        F.sum("lines").alias("lines"), F.sum("sales").alias("total_sales"), F.sum("quantity").alias("total_quantity"),
-        F.count_distinct("order_number").alias("orders"), F.count_distinct("customer_key").alias("customers"))
+    keyed = left_lookup(left_lookup(fact, country, F.col("customer_key"), "customer_key"), category, F.col("product_key"), "product_key") \
+        .withColumn("order_year", F.year("order_date"))
+    totals = {"order_year": "all_years", "country": "all_countries", "category": "all_categories"}
+
+    def subtotal(value: Callable[[str], Column], over: Callable[[str], Column]) -> Column:
+        return F.xxhash64(*[c for d in totals for c in (over(d), ~over(d) & value(d).isNull(), F.when(~over(d), value(d)))])
+
+    def subtotals(own: Column) -> Column:
+        chosen = [c for n in range(len(totals) + 1) for c in combinations(totals, n)]
+        return F.array(*[subtotal(lambda d: own[d], lambda d, c=c: F.lit(d in c)) for c in chosen])
+
+    def holders(key: str, name: str) -> DataFrame:
+        own = keyed.where(F.col(key).isNotNull()).groupBy(key).agg(F.collect_set(F.struct(*totals)).alias("_own"))
+        return own.select(F.explode(F.array_distinct(F.flatten(F.transform("_own", subtotals)))).alias("_subtotal")) \
+            .groupBy("_subtotal").agg(_count().alias(name))
+
+    finest = keyed.groupBy(*totals).agg(_count().alias("lines"), F.sum("sales_amount").alias("sales"), F.sum("quantity").alias("quantity"))
+    sums = finest.cube(*totals).agg(*[(F.grouping(d) == 1).alias(a) for d, a in totals.items()],
+                                    F.sum("lines").alias("lines"), F.sum("sales").alias("total_sales"), F.sum("quantity").alias("total_quantity"))
+    found = sums.withColumn("_subtotal", subtotal(F.col, lambda d: F.col(totals[d])))
+    return found.join(holders("order_number", "orders"), "_subtotal", "left").join(holders("customer_key", "customers"), "_subtotal", "left") \
+        .drop("_subtotal").fillna(0, ["orders", "customers"])
 
 
 def sales_reconciliation(bronze_sales: DataFrame, fact: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ import io
 import re
 
 from starmart import jobs
-from starmart.plans import quality
+from starmart.plans import quality, reports
 from starmart.sources import read_bronze
 from starmart.warehouse import Warehouse
 
@@ -68,3 +68,10 @@ def test_customer_deduplication_combines_rows_before_the_shuffle(spark):
     partial = min(n for n, text in numbered.items() if "partial_min" in text)
     exchange = min(n for n, text in numbered.items() if text.startswith("Exchange"))
     assert partial < exchange
+
+
+def test_sales_cube_copies_no_order_for_its_subtotals(spark):
+    wh = unwritten(spark)
+    p = plan(reports.sales_cube(wh.fact, wh.dim_customers, wh.dim_products))
+    copying = re.findall(r"^\(\d+\) Expand.*?\n\n", p, re.M | re.S)
+    assert len(copying) == 1 and "order_number" not in copying[0] and "customer_key" not in copying[0]
