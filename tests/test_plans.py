@@ -3,6 +3,7 @@
 import contextlib
 import io
 import re
+import shutil
 
 from starmart import jobs
 from starmart.plans import quality, reports
@@ -75,3 +76,10 @@ def test_sales_cube_copies_no_order_for_its_subtotals(spark):
     p = plan(reports.sales_cube(wh.fact, wh.dim_customers, wh.dim_products))
     copying = re.findall(r"^\(\d+\) Expand.*?\n\n", p, re.M | re.S)
     assert len(copying) == 1 and "order_number" not in copying[0] and "customer_key" not in copying[0]
+
+
+def test_customers_by_country_needs_no_order_lines(spark, tmp_path):
+    for table in ("crm_cust_info", "erp_cust_az12", "erp_loc_a101"):
+        shutil.copy(f"{data_dir('sf0.001')}/{table}.parquet", tmp_path)
+    expected = reports.customers_by_country(unwritten(spark).dim_customers).collect()
+    assert sorted(map(str, jobs.customers_by_country(spark, str(tmp_path)).collect())) == sorted(map(str, expected))
