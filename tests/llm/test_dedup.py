@@ -141,9 +141,9 @@ def test_repeated_passages(spark):
     got = substring_dedup.drop_repeated_passages(docs).collect()
     text = {r.doc_id: r.text for r in got}
     assert len(got) == len(rows)
-    assert text == {1: rows[0][1], 2: f"{short}\nother\nrest", 3: rows[2][1], 4: f"é {short}\n", 5: rows[4][1], 6: None, 7: "", 8: "", None: passage}
+    assert text == {1: rows[0][1], 2: f"{short}\nother\nrest", 3: rows[2][1], 4: f"é {short}\n", 5: "inside ", 6: None, 7: "", 8: "", None: passage}
     cut = {r.doc_id: [rows[r.doc_id - 1][1][p.start:p.end] for p in r.removed] for r in got if r.removed}
-    assert cut == {2: [passage.upper()], 4: [split], 8: [passage]}
+    assert cut == {2: [passage.upper()], 4: [split], 5: [passage], 8: [passage]}
     assert substring_dedup.drop_repeated_passages(docs.limit(0)).count() == 0
 
 
@@ -153,7 +153,7 @@ def test_passages_inside_lines(spark):
     rows = [(1, f"It starts here {passage} and goes on."), (2, f"Elsewhere. Another text says {passage} Then it ends."),
             (3, f"Only a part: {' '.join(clauses[2:4])} That is too short."), (4, f"Own words.\n{passage}\nMore. {passage}")]
     got = {r.doc_id: r.text for r in substring_dedup.drop_repeated_passages(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()}
-    assert got == {1: rows[0][1], 2: f"Elsewhere. Another text says {clauses[0]} Then it ends.", 3: rows[2][1], 4: f"Own words.\n{clauses[0]} \nMore. "}
+    assert got == {1: rows[0][1], 2: "Elsewhere. Another text says Then it ends.", 3: rows[2][1], 4: "Own words.\nMore. "}
 
 
 def test_text_that_no_earlier_document_holds_stays(spark):
@@ -189,10 +189,19 @@ def test_cut_passages_stand_in_what_came_before(spark):
             # Every word lies in twelve that an earlier document or an earlier part of this one holds.
             held = [k for k in part[:-11] if own[k] in seen or own[k] in own[:max(0, k - 11)]]
             assert {j for k in held for j in range(k, k + 12)} == set(part)
-        # Copies of 18 words and more hold 12 in whole clauses of three.
+        # Every such word is cut.
+        held = [k for k, o in enumerate(own) if o in seen or o in own[:max(0, k - 11)]]
+        assert {j for k in held for j in range(k, k + 12)} == {k for p in got[n] for k, (_, a, b) in enumerate(words) if p.start <= a and b <= p.end}
         for k in range(len(own) - 6):
             if all(o in seen for o in own[k:k + 7]):
                 cut += any(p.start < words[k + 17][2] and words[k][1] < p.end for p in got[n])
                 missed += not any(p.start < words[k + 17][2] and words[k][1] < p.end for p in got[n])
         seen |= set(own)
     assert cut > 100 and not missed
+
+
+def test_passage_that_starts_and_ends_inside_sentences(spark):
+    passage = " ".join(f"w{n}" for n in range(51))
+    rows = [(1, f"One {passage} sentence."), (2, f"Another, {passage} longer sentence."), (3, f"Cut short: {passage[:-8]} here.")]
+    got = {r.doc_id: r.text for r in substring_dedup.drop_repeated_passages(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()}
+    assert got == {1: rows[0][1], 2: "Another, longer sentence.", 3: rows[2][1]}
