@@ -20,6 +20,7 @@ from ..functions import (
 )
 from ..operators import column_profile, distinct_values, duplicate_keys, key_counts, left_lookup, union_all
 from ..schemas import BRONZE_TABLES
+from ..sources import ensure_checkpoint_dir
 from .silver import clean_sales_expressions
 
 Layers = dict[str, DataFrame]
@@ -203,9 +204,16 @@ def join_fanout_keys(silver: Layers, bronze: Layers) -> DataFrame:
 
 
 def repeated_sales_lines(bronze: Layers) -> DataFrame:
-    """Raw order lines delivered more than once, identical in every column."""
+    """Raw order lines delivered more than once, identical in every column.
+
+    Lines are first counted by a digest, which takes far less memory than whole lines.
+    Those whose digest occurs again are then compared in full."""
     sales = bronze["crm_sales_details"]
-    counted = sales.groupBy(*sales.columns).agg(F.count(F.lit(1)).alias("copies"))
+    ensure_checkpoint_dir(sales.sparkSession)
+    digest = F.xxhash64(*sales.columns)
+    again = sales.groupBy(digest.alias("_digest")).agg(F.count(F.lit(1)).alias("_lines")).where(F.col("_lines") > 1)
+    counted = left_lookup(sales, again.checkpoint(), digest, "_digest").where(F.col("_lines").isNotNull()) \
+        .groupBy(*sales.columns).agg(F.count(F.lit(1)).alias("copies"))
     return counted.where(F.col("copies") > 1)
 
 

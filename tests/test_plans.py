@@ -83,3 +83,13 @@ def test_customers_by_country_needs_no_order_lines(spark, tmp_path):
         shutil.copy(f"{data_dir('sf0.001')}/{table}.parquet", tmp_path)
     expected = reports.customers_by_country(unwritten(spark).dim_customers).collect()
     assert sorted(map(str, jobs.customers_by_country(spark, str(tmp_path)).collect())) == sorted(map(str, expected))
+
+
+def test_lines_are_counted_by_digest_and_compared_in_full(spark):
+    from starmart.plans import quality
+
+    # Hashes skip NULLs, so the first two rows share a digest although they differ.
+    rows = spark.createDataFrame([("a", None), (None, "a"), ("b", "c"), ("b", "c")], "x string, y string")
+    found = quality.repeated_sales_lines({"crm_sales_details": rows})
+    assert [tuple(r) for r in found.collect()] == [("b", "c", 2)]
+    assert "xxhash64(x" in found._jdf.queryExecution().optimizedPlan().toString()
