@@ -156,18 +156,24 @@ def birthdate_out_of_range_rows(bronze: Layers, as_of: dt.datetime) -> DataFrame
 
 
 def unmatched_sales(silver: Layers, gold: Layers) -> DataFrame:
-    """Cleaned lines that match no current product or no customer of the star."""
-    products = gold["dim_products"].select(join_key("product_number").alias("_pn")).distinct() \
-        .withColumn("_has_product", F.lit(True))
-    customers = gold["dim_customers"].select(F.col("customer_id").alias("_cid")).distinct() \
-        .withColumn("_has_customer", F.lit(True))
-    sales = left_lookup(silver["crm_sales_details"], products, join_key("sls_prd_key"), "_pn")
-    sales = left_lookup(sales, customers, customer_id_from_text("sls_cust_id"), "_cid")
-    flagged = sales.select(
+    """Cleaned lines that match no current product or no customer of the star.
+
+    Each key is first looked for once. Only the keys that the dimensions lack, usually
+    few, then meet the lines, so these are not shuffled however large the dimensions are."""
+    sales = silver["crm_sales_details"].select(
+        "sls_ord_num", "sls_prd_key", "sls_cust_id", join_key("sls_prd_key").alias("_product"), customer_id_from_text("sls_cust_id").alias("_customer"))
+    ensure_checkpoint_dir(sales.sparkSession)
+    known = {"_product": gold["dim_products"].select(join_key("product_number").alias("_product")),
+             "_customer": gold["dim_customers"].select(F.col("customer_id").alias("_customer"))}
+    flagged = sales
+    for key, dimension in known.items():
+        lacking = sales.select(key).where(F.col(key).isNotNull()).distinct().join(dimension, key, "left_anti")
+        flagged = left_lookup(flagged, lacking.withColumn(f"{key}_lacks", F.lit(True)).checkpoint(), F.col(key), key)
+    return flagged.select(
         F.col("sls_ord_num").alias("order_number"), "sls_prd_key", "sls_cust_id",
-        F.col("_has_product").isNull().alias("missing_product"),
-        F.col("_has_customer").isNull().alias("missing_customer"))
-    return flagged.where(F.col("missing_product") | F.col("missing_customer"))
+        (F.col("_product").isNull() | F.col("_product_lacks").isNotNull()).alias("missing_product"),
+        (F.col("_customer").isNull() | F.col("_customer_lacks").isNotNull()).alias("missing_customer")) \
+        .where(F.col("missing_product") | F.col("missing_customer"))
 
 
 def orphan_erp_customers(silver: Layers) -> DataFrame:

@@ -93,3 +93,12 @@ def test_lines_are_counted_by_digest_and_compared_in_full(spark):
     found = quality.repeated_sales_lines({"crm_sales_details": rows})
     assert [tuple(r) for r in found.collect()] == [("b", "c", 2)]
     assert "xxhash64(x" in found._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_unmatched_sales_need_no_sales_fact(spark, fresh_warehouse):
+    from starmart import jobs
+    from starmart.sources import SnapshotStore, warehouse_dir
+
+    folder = data_dir("odd")
+    assert jobs.unmatched_sales(spark, folder).count() > 0
+    assert SnapshotStore(spark, warehouse_dir(spark, folder)).current_path("gold", "fact_sales") is None
