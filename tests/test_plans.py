@@ -102,3 +102,13 @@ def test_unmatched_sales_need_no_sales_fact(spark, fresh_warehouse):
     folder = data_dir("odd")
     assert jobs.unmatched_sales(spark, folder).count() > 0
     assert SnapshotStore(spark, warehouse_dir(spark, folder)).current_path("gold", "fact_sales") is None
+
+
+def test_differences_pair_whole_rows_by_digest(spark):
+    from starmart.plans.pipeline import _differences
+
+    before = spark.createDataFrame([("a", None), ("b", "c"), ("b", "c")], "x string, y string")
+    after = spark.createDataFrame([(None, "a"), ("b", "c")], "x string, y string")
+    found = _differences(before, after, set())
+    assert tuple(found.first()) == (3, 2, 2, 1)
+    assert "xxhash64" in found._jdf.queryExecution().optimizedPlan().toString()
