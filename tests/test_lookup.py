@@ -71,3 +71,19 @@ def test_salting_does_not_depend_on_reused_exchanges(spark):
     finally:
         spark.conf.unset("starmart.skew.hotRows")
         spark.conf.unset("spark.sql.exchange.reuse")
+
+
+def test_keys_that_stay_the_same_are_not_looked_up(spark):
+    from starmart.plans.stable_keys import _rekeyed
+
+    rows = spark.createDataFrame([(1, "a"), (2, "b"), (None, "c")], "customer_key long, v string")
+    keys = spark.createDataFrame([(1, 1), (2, 2)], "own_key long, surrogate_key long")
+    spark.conf.set("starmart.broadcast.maxRows", "0")
+    try:
+        same = _rekeyed(rows, "dim_customers", keys)
+        moved = _rekeyed(rows, "dim_customers", keys.replace(2, 7, "surrogate_key"))
+    finally:
+        spark.conf.unset("starmart.broadcast.maxRows")
+    assert "_salt" not in same._jdf.queryExecution().analyzed().toString()
+    assert sorted(map(str, same.collect())) == sorted(map(str, rows.collect()))
+    assert {(r.customer_key, r.v) for r in moved.collect()} == {(1, "a"), (7, "b"), (None, "c")}
