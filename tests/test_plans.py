@@ -112,3 +112,11 @@ def test_differences_pair_whole_rows_by_digest(spark):
     found = _differences(before, after, set())
     assert tuple(found.first()) == (3, 2, 2, 1)
     assert "xxhash64" in found._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_customer_age_bands_store_no_star(spark, fresh_warehouse):
+    from starmart.sources import SnapshotStore, warehouse_dir
+
+    folder = data_dir("odd")
+    assert jobs.customer_age_bands(spark, folder).count() > 0
+    assert SnapshotStore(spark, warehouse_dir(spark, folder)).current_path("gold", "fact_sales") is None
