@@ -490,12 +490,16 @@ def product_lifecycle(bronze_products: DataFrame, sales: DataFrame) -> DataFrame
         F.count(F.lit(1)).alias("_lines"), F.sum("sls_sales").alias("_sales"), F.sum("sls_quantity").alias("_quantity"))
     ensure_checkpoint_dir(sales.sparkSession)
     numbered = versions.withColumn("_version", F.monotonically_increasing_id()).checkpoint()
-    valid = (F.col("product_number") == F.col("_number")) & (F.col("start_date") <= F.col("_day")) \
-        & (F.col("end_date").isNull() | (F.col("end_date") >= F.col("_day")))
-    covered = numbered.select("_version", "product_number", "start_date", "end_date").join(days, valid)
-    sold = covered.groupBy("_version").agg(*[F.sum(c).alias(c) for c in ("_lines", "_sales", "_quantity")])
-    open_days = days.join(covered.select("_number", "_day").distinct(), ["_number", "_day"], "left_anti") \
-        .groupBy(F.col("_number").alias("product_number")).agg(F.sum("_lines").alias("_open"))
+    periods = numbered.select("_version", F.col("product_number").alias("_key"), "start_date", "end_date")
+
+    def valid(day: DataFrame, version: DataFrame) -> Column:
+        return (version["start_date"] <= day["_day"]) & (version["end_date"].isNull() | (version["end_date"] >= day["_day"]))
+
+    # A day that no version covers keeps a row without a version.
+    sums = left_lookup(days, periods, F.col("_number"), "_key", condition=valid).groupBy("_version", "_number") \
+        .agg(*[F.sum(c).alias(c) for c in ("_lines", "_sales", "_quantity")]).checkpoint()
+    sold = sums.where(F.col("_version").isNotNull()).drop("_number")
+    open_days = sums.where(F.col("_version").isNull()).select(F.col("_number").alias("product_number"), F.col("_lines").alias("_open"))
 
     def total(name: str, to: str) -> Column:
         return F.coalesce(name, F.lit(0)).cast("bigint").alias(to)

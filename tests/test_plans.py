@@ -120,3 +120,9 @@ def test_customer_age_bands_store_no_star(spark, fresh_warehouse):
     folder = data_dir("odd")
     assert jobs.customer_age_bands(spark, folder).count() > 0
     assert SnapshotStore(spark, warehouse_dir(spark, folder)).current_path("gold", "fact_sales") is None
+
+
+def test_product_lifecycle_reads_the_lines_once(spark):
+    found = jobs.product_lifecycle(spark, data_dir("odd"))
+    assert found.count() > 0
+    assert "sls_" not in found._jdf.queryExecution().optimizedPlan().toString()
