@@ -217,6 +217,22 @@ def top_customers_by_revenue(fact: DataFrame, customers: DataFrame, n: int = 10)
         F.col("rank").cast("int"), "customer_key", "first_name", "last_name", "total_sales", "orders")
 
 
+def _orders_and_partners(fact: DataFrame, key: str, partner: str, partners: str, first: str, last: str) -> DataFrame:
+    """Per ``key`` its orders, totals and first and last order date, and how many different ``partner`` keys it has.
+
+    Two distinct counts in one aggregate would copy every line for each of them.
+    Here the lines are reduced to one row per order, and apart from that to the
+    different pairs of keys."""
+    lines = fact.where(F.col(key).isNotNull())
+    orders = lines.groupBy(key, "order_number").agg(
+        F.sum("sales_amount").alias("_sales"), F.sum("quantity").alias("_quantity"),
+        F.min("order_date").alias("_first"), F.max("order_date").alias("_last"))
+    totals = orders.groupBy(key).agg(
+        F.count("order_number").alias("orders"), _sum("_sales").alias("total_sales"), _sum("_quantity").alias("total_quantity"),
+        F.min("_first").alias(first), F.max("_last").alias(last))
+    return totals.join(lines.select(key, partner).distinct().groupBy(key).agg(F.count(partner).alias(partners)), key)
+
+
 def customer_report(fact: DataFrame, customers: DataFrame) -> DataFrame:
     per_customer = fact.where(F.col("customer_key").isNotNull()).groupBy("customer_key").agg(
         F.count_distinct("order_number").alias("orders"),
@@ -306,14 +322,7 @@ def sales_by_category(fact: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def product_report(fact: DataFrame, products: DataFrame) -> DataFrame:
-    per_product = fact.where(F.col("product_key").isNotNull()).groupBy("product_key").agg(
-        F.count_distinct("order_number").alias("orders"),
-        F.count_distinct("customer_key").alias("customers"),
-        _sum("sales_amount").alias("total_sales"),
-        _sum("quantity").alias("total_quantity"),
-        F.min("order_date").alias("first_sale"),
-        F.max("order_date").alias("last_sale"),
-    )
+    per_product = _orders_and_partners(fact, "product_key", "customer_key", "customers", "first_sale", "last_sale")
     report = _with_product(per_product, products, "product_number", "product_name", "category")
     price = F.when(F.col("total_quantity") != 0, F.col("total_sales") / F.col("total_quantity"))
     return report.select("product_key", "product_number", "product_name", "category", "orders", "customers",

@@ -1,6 +1,7 @@
 """Physical plans: no Python in the hot path, no shuffle where none is needed, pruned scans."""
 
 import contextlib
+import datetime as dt
 import io
 import re
 import shutil
@@ -126,3 +127,15 @@ def test_product_lifecycle_reads_the_lines_once(spark):
     found = jobs.product_lifecycle(spark, data_dir("odd"))
     assert found.count() > 0
     assert "sls_" not in found._jdf.queryExecution().optimizedPlan().toString()
+
+
+FACT = "order_number string, product_key bigint, customer_key bigint, order_date date, sales_amount int, quantity int"
+
+
+def test_product_report_counts_without_copying_lines(spark):
+    day = dt.date(2024, 1, 31)
+    fact = spark.createDataFrame([("a", 1, 7, day, 6, 2), ("a", 1, 8, None, 4, None), ("b", 1, None, None, None, None)], FACT)
+    products = spark.createDataFrame([(1, "P", "Pedal", "Parts")], "product_key bigint, product_number string, product_name string, category string")
+    found = reports.product_report(fact, products)
+    assert [tuple(r) for r in found.collect()] == [(1, "P", "Pedal", "Parts", 2, 2, 10, 2, day, day, 5.0)]
+    assert "Expand" not in found._jdf.queryExecution().optimizedPlan().toString()
