@@ -227,13 +227,18 @@ def return_candidates(bronze: Layers) -> DataFrame:
     """Days on which a customer has lines that look like returns: the negative amount of an
     earlier or same-day line for the same product.
 
-    Lines are first counted per day, so that a customer who buys a product all the
+    Only lines that share customer, product and amount with a negative line are kept;
+    a digest tells them apart, and the few that share just the digest have no return.
+    They are then counted per day, so that a customer who buys a product all the
     time is a row per day to the window, however many lines there are."""
     lines = bronze["crm_sales_details"].where(F.col("sls_sales") != 0).select(
         "sls_cust_id", "sls_prd_key", F.abs(F.col("sls_sales").cast("bigint")).alias("amount"),
         int_to_date("sls_order_dt").alias("order_date"), (F.col("sls_sales") < 0).alias("returned")).dropna()
     key = ["sls_cust_id", "sls_prd_key", "amount"]
-    days = lines.groupBy(*key, "order_date").agg(
+    ensure_checkpoint_dir(lines.sparkSession)
+    digest = F.xxhash64(*key)
+    returned = lines.where("returned").select(digest.alias("_digest"), F.lit(True).alias("_matches")).distinct()
+    days = left_lookup(lines, returned.checkpoint(), digest, "_digest").where("_matches").groupBy(*key, "order_date").agg(
         F.count_if("returned").alias("returned_lines"), F.bool_or(~F.col("returned")).alias("sold"))
     so_far = Window.partitionBy(*key).orderBy("order_date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return days.withColumn("last_sale_date", F.max(F.when(F.col("sold"), F.col("order_date"))).over(so_far)) \

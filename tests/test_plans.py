@@ -139,3 +139,11 @@ def test_product_report_counts_without_copying_lines(spark):
     found = reports.product_report(fact, products)
     assert [tuple(r) for r in found.collect()] == [(1, "P", "Pedal", "Parts", 2, 2, 10, 2, day, day, 5.0)]
     assert "Expand" not in found._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_return_candidates_count_only_lines_with_a_return(spark):
+    rows = [("1", "A", 10, 20240101), ("1", "A", -10, 20240103), ("2", "A", 10, 20240101), ("3", "A", -10, 20240101)]
+    lines = spark.createDataFrame(rows, "sls_cust_id string, sls_prd_key string, sls_sales int, sls_order_dt int")
+    found = quality.return_candidates({"crm_sales_details": lines})
+    assert [(r.sls_cust_id, r.amount, r.returned_lines, str(r.last_sale_date)) for r in found.collect()] == [("1", 10, 1, "2024-01-01")]
+    assert "xxhash64(sls_cust_id" in found._jdf.queryExecution().optimizedPlan().toString()
