@@ -234,14 +234,7 @@ def _orders_and_partners(fact: DataFrame, key: str, partner: str, partners: str,
 
 
 def customer_report(fact: DataFrame, customers: DataFrame) -> DataFrame:
-    per_customer = fact.where(F.col("customer_key").isNotNull()).groupBy("customer_key").agg(
-        F.count_distinct("order_number").alias("orders"),
-        _sum("sales_amount").alias("total_sales"),
-        _sum("quantity").alias("total_quantity"),
-        F.count_distinct("product_key").alias("products"),
-        F.min("order_date").alias("first_order"),
-        F.max("order_date").alias("last_order"),
-    )
+    per_customer = _orders_and_partners(fact, "customer_key", "product_key", "products", "first_order", "last_order")
     lifespan = ((F.year("last_order") - F.year("first_order")) * 12
                 + F.month("last_order") - F.month("first_order")).cast("int")
     report = _with_customer(per_customer, customers, "customer_number")

@@ -147,3 +147,13 @@ def test_return_candidates_count_only_lines_with_a_return(spark):
     found = quality.return_candidates({"crm_sales_details": lines})
     assert [(r.sls_cust_id, r.amount, r.returned_lines, str(r.last_sale_date)) for r in found.collect()] == [("1", 10, 1, "2024-01-01")]
     assert "xxhash64(sls_cust_id" in found._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_customer_report_counts_without_copying_lines(spark):
+    day = dt.date(2024, 1, 31)
+    fact = spark.createDataFrame([("a", 1, 7, day, 5, 1), ("a", 2, 7, None, None, 1), (None, 1, 7, dt.date(2024, 3, 1), 5, None),
+                                  ("b", None, 8, None, None, None), ("b", 1, None, day, 5, 1)], FACT)
+    found = reports.customer_report(fact, spark.createDataFrame([(7, "C7"), (8, "C8")], "customer_key bigint, customer_number string"))
+    assert sorted(tuple(r) for r in found.collect()) == [
+        (7, "C7", 1, 10, 2, 2, day, dt.date(2024, 3, 1), 2), (8, "C8", 1, None, None, 0, None, None, None)]
+    assert "Expand" not in found._jdf.queryExecution().optimizedPlan().toString()
