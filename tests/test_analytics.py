@@ -6,6 +6,7 @@ import math
 from collections import Counter
 
 import numpy as np
+from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import functions as F
 
 from starmart import jobs
@@ -99,6 +100,19 @@ def test_frequent_sets_match_brute_force(spark):
     assert got == want
 
 
+def test_baskets_hold_what_can_be_frequent(spark, monkeypatch):
+    orders = [("O%d" % n, p) for n in range(40) for p in ("a", "B ", f"rare{n}")] + [("single", "A"), (None, "A"), ("none", None)]
+    sales = spark.createDataFrame(orders, "sls_ord_num string, sls_prd_key string")
+    seen, fit = [], FPGrowth.fit
+    monkeypatch.setattr(FPGrowth, "fit", lambda self, df: seen.append(df) or fit(self, df))
+    monkeypatch.setattr(analytics, "ORDERS_PER_TASK", 2)
+    assert [tuple(r) for r in analytics.frequent_product_sets(sales).collect()] == [(["A", "B"], 2, 40)]
+    assert [sorted(r.items) for r in seen[0].select("items").collect()] == [["A", "B"]] * 40
+    assert seen[0].rdd.getNumPartitions() == 21
+    for few in (sales.where("sls_ord_num IN ('O1', 'single')"), sales.where("sls_ord_num IS NULL")):
+        assert analytics.frequent_product_sets(few).count() == 0
+
+
 def test_forecast_matches_least_squares(spark):
     wh = Warehouse(spark, data_dir("sf0.001"))
     forecast = analytics.monthly_sales_forecast(wh.fact, wh.dim_products, horizon=2).collect()
